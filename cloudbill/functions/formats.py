@@ -56,3 +56,16 @@ def money_body(amount: str | Column) -> Column:
 def money_savings(amount: str | Column) -> Column:
     """'USD (1234.50)'."""
     return F.concat(F.lit("USD ("), two_places(col_(amount)), F.lit(")"))
+
+
+FORMAT_MONEY_SQL = """
+WITH t AS (
+  SELECT trim(line_item_usage_account_id, ' ') AS account_id, year || '-' || lpad(month, 2, '0') AS billing_period,
+         round(CAST(sum(coalesce(line_item_unblended_cost, 0)) AS DECIMAL(38,10)), 2) AS amount
+  FROM cost_ledger WHERE trim(line_item_usage_account_id, ' ') <> '' GROUP BY ALL)
+SELECT account_id, billing_period,
+       'USD ' || format('{:,.2f}', CAST(amount AS DOUBLE)) AS cover,
+       'USD ' || CAST(CAST(amount AS DECIMAL(38,2)) AS VARCHAR) AS body,
+       'USD (' || CAST(CAST(amount AS DECIMAL(38,2)) AS VARCHAR) || ')' AS savings
+FROM t
+"""

@@ -72,3 +72,11 @@ def negation_description(
         col_(item_type) == "SavingsPlanNegation",
         F.concat(_s(instance_type), F.lit(" "), _s(family), F.lit(" Covered by compute savings Plan")),
     ).otherwise(col_(description))
+
+
+OS_HEADING_SQL = """
+SELECT DISTINCT product_operating_system AS os,
+       'Amazon Elastic Compute Cloud running  '
+       || CASE WHEN product_operating_system = 'Linux' THEN 'Linux/UNIX' ELSE coalesce(product_operating_system, '') END AS heading
+FROM cost_ledger WHERE product_servicename = 'Amazon Elastic Compute Cloud'
+"""

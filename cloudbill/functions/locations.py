@@ -50,3 +50,22 @@ def cdn_location(
         .when(f & t & ~loc, col_(location))
         .otherwise(F.lit(None).cast("string"))
     )
+
+
+TRANSFER_REGION_KIND_SQL = """
+SELECT DISTINCT product_from_location, product_to_location, line_item_usage_type,
+       CASE WHEN product_from_location = 'External' THEN product_to_location ELSE product_from_location END AS transfer_region,
+       CASE WHEN contains(line_item_usage_type, 'DataTransfer') THEN 'bandwidth' ELSE 'Data Transfer' END AS transfer_kind
+FROM cost_ledger WHERE product_servicename = 'AWS Data Transfer'
+"""
+
+CDN_LOCATION_SQL = """
+WITH k AS (SELECT DISTINCT product_from_location AS f, product_to_location AS t, product_location AS l
+           FROM cost_ledger WHERE product_servicename = 'Amazon CloudFront')
+SELECT f AS product_from_location, t AS product_to_location, l AS product_location,
+       CASE WHEN coalesce(f, '') = '' AND coalesce(t, '') = '' AND coalesce(l, '') = '' THEN 'global'
+            WHEN coalesce(f, '') <> '' AND coalesce(t, '') <> '' AND coalesce(l, '') = '' THEN f
+            WHEN coalesce(f, '') = '' AND coalesce(t, '') = '' AND coalesce(l, '') <> '' THEN l
+       END AS cdn_location
+FROM k
+"""

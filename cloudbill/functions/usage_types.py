@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from .keys import col_
 
-NULL_S = F.lit(None).cast("string")
+def NULL_S() -> Column:
+    return F.lit(None).cast("string")
 
 
 def decompose(usage_type: str | Column = "line_item_usage_type") -> Column:
@@ -38,26 +39,26 @@ def decompose(usage_type: str | Column = "line_item_usage_type") -> Column:
     rest = F.array_join(F.slice(pieces, 3, F.greatest(n - 2, F.lit(0))), "-")
 
     region = (
-        F.when(ut.isNull(), NULL_S)
+        F.when(ut.isNull(), NULL_S())
         .when(nat, F.when(n == 3, p0))
-        .when(n == 1, NULL_S)
+        .when(n == 1, NULL_S())
         .otherwise(p0)
     )
     category = (
-        F.when(ut.isNull(), NULL_S)
+        F.when(ut.isNull(), NULL_S())
         .when(nat, F.when((n == 3) | (n == 2), F.lit("NatGateway")))
         .when(n == 1, F.get(head, 0))
         .otherwise(F.get(second, 0))
     )
     detail = (
-        F.when(ut.isNull(), NULL_S)
+        F.when(ut.isNull(), NULL_S())
         .when(nat, F.when(n == 3, p2).when(n == 2, p1))
         .when(n == 1, F.get(head, 1))
         .when(transfer, F.get(second, 1))
         .when(n >= 3, p2)
         .otherwise(F.get(second, 1))
     )
-    info = F.when(ut.isNull() | nat | (n == 1), NULL_S).when(transfer, rest)
+    info = F.when(ut.isNull() | nat | (n == 1), NULL_S()).when(transfer, rest)
     return F.struct(
         region.alias("region"),
         category.alias("usage_category"),
@@ -79,3 +80,36 @@ def compute_category(usage_type: str | Column = "line_item_usage_type") -> Colum
 def matches_regex(usage_type: str | Column, regex: str) -> Column:
     """Case-sensitive search anywhere in the usage type; NULL never matches."""
     return F.coalesce(col_(usage_type).rlike(regex), F.lit(False))
+
+
+def usage_category_sql(ut: str) -> str:
+    """DuckDB expression of the usage category of column ``ut`` (rules in the module doc)."""
+    p = f"string_split({ut}, '-')"
+    return (
+        f"CASE WHEN {ut} IS NULL THEN NULL "
+        f"WHEN contains({ut}, 'NatGateway') THEN CASE WHEN len({p}) IN (2, 3) THEN 'NatGateway' END "
+        f"WHEN len({p}) = 1 THEN string_split({p}[1], ':')[1] "
+        f"ELSE string_split({p}[2], ':')[1] END"
+    )
+
+
+def compute_category_sql(ut: str) -> str:
+    cat = usage_category_sql(ut)
+    return f"CASE WHEN coalesce({cat}, '') = '' THEN 'Other' WHEN {cat} = 'EBSOptimized' THEN 'EBS' ELSE {cat} END"
+
+
+DECOMPOSE_USAGE_TYPES_SQL = """
+WITH t AS (SELECT DISTINCT line_item_usage_type AS ut FROM cost_ledger),
+s AS (SELECT ut, string_split(ut, '-') AS p, len(string_split(ut, '-')) AS n,
+             contains(ut, 'NatGateway') AS nat, contains(ut, 'DataTransfer') AS dt FROM t)
+SELECT ut AS line_item_usage_type,
+       CASE WHEN ut IS NULL THEN NULL WHEN nat THEN CASE WHEN n = 3 THEN p[1] END
+            WHEN n = 1 THEN NULL ELSE p[1] END AS region,
+       CASE WHEN ut IS NULL THEN NULL WHEN nat THEN CASE WHEN n IN (2, 3) THEN 'NatGateway' END
+            WHEN n = 1 THEN string_split(p[1], ':')[1] ELSE string_split(p[2], ':')[1] END AS usage_category,
+       CASE WHEN ut IS NULL THEN NULL WHEN nat THEN CASE WHEN n = 3 THEN p[3] WHEN n = 2 THEN p[2] END
+            WHEN n = 1 THEN string_split(p[1], ':')[2] WHEN dt THEN string_split(p[2], ':')[2]
+            WHEN n >= 3 THEN p[3] ELSE string_split(p[2], ':')[2] END AS instance_type_or_detail,
+       CASE WHEN ut IS NULL OR nat OR n = 1 THEN NULL WHEN dt THEN array_to_string(p[3:], '-') END AS additional_info
+FROM s
+"""

@@ -63,7 +63,11 @@ def ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def standard(spark: SparkSession, root: str) -> DataFrame:
-    return TB.scan_standard_report(spark, _path(root, "standard_ledger"))
+    """Every standard-ledger row, with its two missing columns as NULL strings."""
+    df = TB.read_declared(spark, _path(root, "standard_ledger"), TB.S.STANDARD_SCHEMA, "standard ledger")
+    for name in TB.S.STANDARD_MISSING:
+        df = df.withColumn(name, F.lit(None).cast("string"))
+    return df
 
 
 def region_map(spark: SparkSession, root: str) -> DataFrame:

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from ..functions import labels as L
 from ..functions.locations import cdn_location, transfer_kind, transfer_region
-from ..functions.usage_types import compute_category, decompose
+from ..functions.usage_types import compute_category, compute_category_sql, decompose
 from ..schema import MONEY
-from .ledger import BILL_KEY, VIEW_KEY, money_sum, reduce_rows
-from .routing import BY_NAME, RouteRules, route_services, services_of_routes
+from .ledger import BILL_KEY, BILL_ROWS_SQL, VIEW_KEY, money_sum, reduce_rows
+from .routing import BY_NAME, ROUTED_ROWS_SQL, RouteRules, route_services, services_of_routes
 
-NULL_S = F.lit(None).cast("string")
+def NULL_S() -> F.Column:
+    return F.lit(None).cast("string")
 
 LEAF_KEYS = [
     "provider",
@@ -74,19 +75,19 @@ def _first_party_keys(routed: DataFrame, split_os: bool) -> DataFrame:
         F.when(r.isin("compute", "load_balancer", "regional"), loc)
         .when(r == "transfer", F.coalesce(transfer_region(), F.lit("Unknown")))
         .when(r == "cdn", F.coalesce(cdn_location(), F.lit("Unknown")))
-        .otherwise(NULL_S)
+        .otherwise(NULL_S())
         .alias("region"),
         F.when(os_split, L.os_heading())
         .when(r == "compute", category)
         .when(r == "transfer", transfer_kind())
         .when(r == "cdn", F.col("product_product_family"))
-        .otherwise(NULL_S)
+        .otherwise(NULL_S())
         .alias("pattern"),
         category.alias("category"),
-        F.when(os_split, F.col("product_operating_system")).otherwise(NULL_S).alias("os_key"),
-        F.when(r == "load_balancer", F.col("product_product_family")).otherwise(NULL_S).alias("product_product_family"),
+        F.when(os_split, F.col("product_operating_system")).otherwise(NULL_S()).alias("os_key"),
+        F.when(r == "load_balancer", F.col("product_product_family")).otherwise(NULL_S()).alias("product_product_family"),
         F.when(r.isin("load_balancer", "named_global", "transfer", "regional", "global"), F.col("line_item_line_item_type"))
-        .otherwise(NULL_S)
+        .otherwise(NULL_S())
         .alias("line_item_line_item_type"),
         F.when(r == "compute", L.negation_description())
         .otherwise(F.col("line_item_line_item_description"))
@@ -109,10 +110,10 @@ def _marketplace_keys(mkt: DataFrame, region_map: DataFrame) -> DataFrame:
         F.lit("region").alias("scope"),
         F.col("region_name").alias("region"),
         F.concat(F.coalesce(F.col("service"), F.lit("")), F.lit(" Usage")).alias("pattern"),
-        NULL_S.alias("category"),
-        NULL_S.alias("os_key"),
-        NULL_S.alias("product_product_family"),
-        NULL_S.alias("line_item_line_item_type"),
+        NULL_S().alias("category"),
+        NULL_S().alias("os_key"),
+        NULL_S().alias("product_product_family"),
+        NULL_S().alias("line_item_line_item_type"),
         "line_item_line_item_description",
         "line_item_usage_type",
         "pricing_unit",
@@ -183,7 +184,7 @@ def with_positions(leaves: DataFrame) -> DataFrame:
         expr = None
         for route, c in mapping.items():
             expr = F.when(r == route, c) if expr is None else expr.when(r == route, c)
-        return expr.otherwise(NULL_S)
+        return expr.otherwise(NULL_S())
 
     a1 = pick({"marketplace": d, "compute": reg, "load_balancer": reg, "named_global": d, "transfer": reg, "cdn": reg, "regional": reg, "global": d})
     a2 = pick({"marketplace": ut, "compute": F.col("category"), "named_global": ut, "cdn": F.col("pattern")})
@@ -342,3 +343,179 @@ def match_usage_categories(compute_rows: DataFrame, match: str = "exact") -> Dat
     )
     paired = own.drop("_cat").join(cats, BILL_KEY)
     return paired.where(F.instr(F.col("line_item_usage_type"), F.col("category")) > 0)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_CATEGORY = compute_category_sql("line_item_usage_type")
+_SUM = "CAST(sum(usage) AS DECIMAL(28,10)) AS usage, CAST(sum(cost) AS DECIMAL(28,10)) AS cost"
+
+REGION_NAMES_SQL = "SELECT regioncode, max(location) AS location FROM region_names WHERE regioncode IS NOT NULL GROUP BY regioncode"
+
+SCAN_REGION_MAP_SQL = REGION_NAMES_SQL
+
+LOOKUP_REGION_NAMES_SQL = f"""
+WITH m AS ({REGION_NAMES_SQL})
+SELECT DISTINCT c.product_region, coalesce(m.location, c.product_region, 'Unknown') AS region_name
+FROM cost_ledger c LEFT JOIN m ON c.product_region = m.regioncode
+WHERE c.bill_billing_entity = 'AWS Marketplace'
+"""
+
+MARKETPLACE_ITEMS_SQL = f"""
+WITH m AS ({REGION_NAMES_SQL}),
+r AS ({BILL_ROWS_SQL})
+SELECT account_id, billing_period, product_product_name AS product,
+       coalesce(m.location, r.product_region, 'Unknown') AS region_name,
+       coalesce(product_product_name, '') || ' Usage' AS pattern,
+       line_item_line_item_description, line_item_usage_type, pricing_unit, {_SUM}
+FROM r LEFT JOIN m ON r.product_region = m.regioncode
+WHERE provider = 'marketplace' GROUP BY ALL
+"""
+
+MARKETPLACE_BREAKDOWN_SQL = f"""
+SELECT *, CAST(row_number() OVER (PARTITION BY account_id, billing_period
+        ORDER BY line_item_line_item_description ASC NULLS LAST, line_item_usage_type ASC NULLS LAST,
+                 product ASC NULLS LAST, pricing_unit ASC NULLS LAST, region_name ASC NULLS LAST) AS INTEGER) AS position
+FROM ({MARKETPLACE_ITEMS_SQL})
+"""
+
+MARKETPLACE_FLAT_SQL = f"""
+SELECT account_id, billing_period, 'AWS Marketplace' AS service, 'global' AS scope,
+       line_item_line_item_description, pricing_unit, {_SUM}
+FROM ({BILL_ROWS_SQL}) WHERE provider = 'marketplace' GROUP BY ALL
+"""
+
+COMPUTE_BREAKDOWN_SQL = f"""
+WITH c AS (SELECT *, {_CATEGORY} AS category FROM ({ROUTED_ROWS_SQL}) WHERE route = 'compute')
+SELECT account_id, billing_period, coalesce(product_location, 'Unknown') AS region, category,
+       CASE WHEN category IN ('BoxUsage', 'SpotUsage') THEN product_operating_system END AS os_key,
+       CASE WHEN category IN ('BoxUsage', 'SpotUsage')
+            THEN 'Amazon Elastic Compute Cloud running  '
+                 || CASE WHEN product_operating_system = 'Linux' THEN 'Linux/UNIX' ELSE coalesce(product_operating_system, '') END
+            ELSE category END AS pattern,
+       CASE WHEN line_item_line_item_type = 'SavingsPlanNegation'
+            THEN coalesce(product_instance_type, '') || ' ' || coalesce(product_product_family, '') || ' Covered by compute savings Plan'
+            ELSE line_item_line_item_description END AS description,
+       line_item_usage_type, pricing_unit, 'AWS service ' || coalesce(line_item_usage_type, '') AS label, {_SUM}
+FROM c GROUP BY ALL
+"""
+
+COMPUTE_BY_OS_SQL = f"""
+SELECT account_id, billing_period, region, category, os_key AS os,
+       'Amazon Elastic Compute Cloud running  ' || CASE WHEN os_key = 'Linux' THEN 'Linux/UNIX' ELSE coalesce(os_key, '') END AS heading,
+       CAST(sum(cost) AS DECIMAL(28,10)) AS cost
+FROM ({COMPUTE_BREAKDOWN_SQL}) WHERE category IN ('BoxUsage', 'SpotUsage') GROUP BY ALL
+"""
+
+LOAD_BALANCER_BREAKDOWN_SQL = f"""
+SELECT account_id, billing_period, coalesce(product_location, 'Unknown') AS region, product_product_family,
+       line_item_line_item_type, line_item_line_item_description, line_item_usage_type, pricing_unit,
+       CASE WHEN contains(product_product_family, '-')
+            THEN 'Elastic Load Balancing-' || coalesce(string_split(product_product_family, '-')[2], '')
+            ELSE 'Elastic Load Balancing' END AS label, {_SUM}
+FROM ({ROUTED_ROWS_SQL}) WHERE route = 'load_balancer' GROUP BY ALL
+"""
+
+NAMED_GLOBAL_BREAKDOWN_SQL = f"""
+SELECT account_id, billing_period, service, 'global' AS scope, line_item_line_item_description, line_item_usage_type,
+       line_item_line_item_type, pricing_unit, 'AWS ' || service || ' ' || coalesce(line_item_usage_type, '') AS label, {_SUM}
+FROM ({ROUTED_ROWS_SQL}) WHERE route = 'named_global' GROUP BY ALL
+"""
+
+DATA_TRANSFER_BREAKDOWN_SQL = f"""
+SELECT account_id, billing_period,
+       coalesce(CASE WHEN product_from_location = 'External' THEN product_to_location ELSE product_from_location END, 'Unknown') AS region,
+       CASE WHEN contains(line_item_usage_type, 'DataTransfer') THEN 'bandwidth' ELSE 'Data Transfer' END AS pattern,
+       line_item_line_item_type, line_item_line_item_description, line_item_usage_type, pricing_unit,
+       service || ' ' || coalesce(line_item_usage_type, '') AS label, {_SUM}
+FROM ({ROUTED_ROWS_SQL}) WHERE route = 'transfer' GROUP BY ALL
+"""
+
+CDN_BREAKDOWN_SQL = f"""
+SELECT account_id, billing_period,
+       coalesce(CASE WHEN coalesce(product_from_location, '') = '' AND coalesce(product_to_location, '') = '' AND coalesce(product_location, '') = '' THEN 'global'
+                     WHEN coalesce(product_from_location, '') <> '' AND coalesce(product_to_location, '') <> '' AND coalesce(product_location, '') = '' THEN product_from_location
+                     WHEN coalesce(product_from_location, '') = '' AND coalesce(product_to_location, '') = '' AND coalesce(product_location, '') <> '' THEN product_location
+                END, 'Unknown') AS region,
+       product_product_family AS pattern, line_item_line_item_description, line_item_usage_type, pricing_unit,
+       'AWS  ' || coalesce(line_item_usage_type, '') AS label, {_SUM}
+FROM ({ROUTED_ROWS_SQL}) WHERE route = 'cdn' GROUP BY ALL
+"""
+
+REGIONAL_BREAKDOWN_SQL = f"""
+SELECT account_id, billing_period, service, coalesce(product_location, 'Unknown') AS region, line_item_line_item_type,
+       line_item_line_item_description, line_item_usage_type, pricing_unit,
+       'AWS ' || service || ' ' || coalesce(line_item_usage_type, '') AS label, {_SUM}
+FROM ({ROUTED_ROWS_SQL}) WHERE route = 'regional' GROUP BY ALL
+"""
+
+GLOBAL_FALLBACK_BREAKDOWN_SQL = f"""
+SELECT account_id, billing_period, service, 'global' AS scope, line_item_line_item_type,
+       line_item_line_item_description, line_item_usage_type, pricing_unit,
+       'AWS ' || service || ' ' || coalesce(line_item_usage_type, '') AS label, {_SUM}
+FROM ({ROUTED_ROWS_SQL}) WHERE route = 'global' GROUP BY ALL
+"""
+
+BILL_LINE_ITEMS_SQL = f"""
+SELECT account_id, billing_period, 'marketplace' AS provider, product AS service, 'marketplace' AS route, 'region' AS scope,
+       region_name AS region, pattern, line_item_line_item_description, line_item_usage_type, pricing_unit,
+       CAST(NULL AS VARCHAR) AS label, usage, cost FROM ({MARKETPLACE_ITEMS_SQL})
+UNION ALL
+SELECT account_id, billing_period, 'aws', 'Amazon Elastic Compute Cloud', 'compute', 'region', region, pattern, description,
+       line_item_usage_type, pricing_unit, label, usage, cost FROM ({COMPUTE_BREAKDOWN_SQL})
+UNION ALL
+SELECT account_id, billing_period, 'aws', 'Elastic Load Balancing', 'load_balancer', 'region', region, NULL,
+       line_item_line_item_description, line_item_usage_type, pricing_unit, label, usage, cost FROM ({LOAD_BALANCER_BREAKDOWN_SQL})
+UNION ALL
+SELECT account_id, billing_period, 'aws', service, 'named_global', 'global', NULL, NULL,
+       line_item_line_item_description, line_item_usage_type, pricing_unit, label, usage, cost FROM ({NAMED_GLOBAL_BREAKDOWN_SQL})
+UNION ALL
+SELECT account_id, billing_period, 'aws', 'AWS Data Transfer', 'transfer', 'region', region, pattern,
+       line_item_line_item_description, line_item_usage_type, pricing_unit, label, usage, cost FROM ({DATA_TRANSFER_BREAKDOWN_SQL})
+UNION ALL
+SELECT account_id, billing_period, 'aws', 'Amazon CloudFront', 'cdn', 'region', region, pattern,
+       line_item_line_item_description, line_item_usage_type, pricing_unit, label, usage, cost FROM ({CDN_BREAKDOWN_SQL})
+UNION ALL
+SELECT account_id, billing_period, 'aws', service, 'regional', 'region', region, NULL,
+       line_item_line_item_description, line_item_usage_type, pricing_unit, label, usage, cost FROM ({REGIONAL_BREAKDOWN_SQL})
+UNION ALL
+SELECT account_id, billing_period, 'aws', service, 'global', 'global', NULL, NULL,
+       line_item_line_item_description, line_item_usage_type, pricing_unit, label, usage, cost FROM ({GLOBAL_FALLBACK_BREAKDOWN_SQL})
+"""
+
+DENSIFY_TRANSFER_KINDS_SQL = f"""
+WITH t AS ({DATA_TRANSFER_BREAKDOWN_SQL}),
+g AS (SELECT DISTINCT a.account_id, a.billing_period, a.region, b.pattern AS kind
+      FROM t a JOIN t b ON a.account_id = b.account_id AND a.billing_period = b.billing_period),
+s AS (SELECT account_id, billing_period, region, pattern AS kind, sum(cost) AS cost, count(*) AS items FROM t GROUP BY ALL)
+SELECT g.account_id, g.billing_period, g.region, g.kind, CAST(coalesce(s.cost, 0) AS DECIMAL(28,10)) AS cost,
+       coalesce(s.items, 0) AS items
+FROM g LEFT JOIN s USING (account_id, billing_period, region, kind)
+"""
+
+USAGE_WITH_UNITS_SQL = f"""
+SELECT account_id, billing_period, service, line_item_line_item_description, line_item_usage_type, pricing_unit,
+       regexp_replace(regexp_replace(CAST(CAST(usage AS DECIMAL(38,10)) AS VARCHAR), '0+$', ''), '\\.$', '.0')
+       || ' ' || coalesce(pricing_unit, '') AS usage_text
+FROM ({BILL_LINE_ITEMS_SQL})
+"""
+
+FORMAT_USAGE_SQL = f"""
+WITH u AS (SELECT account_id, billing_period, service, line_item_line_item_description, usage_text FROM ({USAGE_WITH_UNITS_SQL}))
+SELECT *, CAST(CAST(round(TRY_CAST(split_part(usage_text, ' ', 1) AS DECIMAL(38,10)), 2) AS DECIMAL(38,2)) AS VARCHAR)
+          || ' ' || substr(usage_text, strpos(usage_text, ' ') + 1) AS shown
+FROM u
+"""
+
+USAGE_LABEL_SQL = f"""
+SELECT DISTINCT route, service, line_item_usage_type, product_product_family, label FROM (
+  SELECT 'marketplace' AS route, product AS service, line_item_usage_type, CAST(NULL AS VARCHAR) AS product_product_family,
+         CAST(NULL AS VARCHAR) AS label FROM ({MARKETPLACE_ITEMS_SQL})
+  UNION ALL SELECT 'compute', 'Amazon Elastic Compute Cloud', line_item_usage_type, NULL, label FROM ({COMPUTE_BREAKDOWN_SQL})
+  UNION ALL SELECT 'load_balancer', 'Elastic Load Balancing', line_item_usage_type, product_product_family, label FROM ({LOAD_BALANCER_BREAKDOWN_SQL})
+  UNION ALL SELECT 'named_global', service, line_item_usage_type, NULL, label FROM ({NAMED_GLOBAL_BREAKDOWN_SQL})
+  UNION ALL SELECT 'transfer', 'AWS Data Transfer', line_item_usage_type, NULL, label FROM ({DATA_TRANSFER_BREAKDOWN_SQL})
+  UNION ALL SELECT 'cdn', 'Amazon CloudFront', line_item_usage_type, NULL, label FROM ({CDN_BREAKDOWN_SQL})
+  UNION ALL SELECT 'regional', service, line_item_usage_type, NULL, label FROM ({REGIONAL_BREAKDOWN_SQL})
+  UNION ALL SELECT 'global', service, line_item_usage_type, NULL, label FROM ({GLOBAL_FALLBACK_BREAKDOWN_SQL}))
+"""

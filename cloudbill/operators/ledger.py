@@ -133,3 +133,72 @@ def restrict_to_accounts(ledger: DataFrame, worklist: DataFrame, account_col: st
     """Ledger rows of the listed accounts; a repeated listing never repeats rows."""
     listed = worklist.select(trimmed_account(account_col).alias("account_id")).distinct()
     return normalize_ledger(ledger).join(listed, "account_id", "left_semi")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the row-level jobs return, over the tables
+# registered as views under their names; tests compare the jobs with them.
+
+BILL_ROWS_SQL = """
+SELECT *,
+       trim(line_item_usage_account_id, ' ') AS account_id,
+       year || '-' || lpad(month, 2, '0') AS billing_period,
+       coalesce(line_item_unblended_cost, 0) AS cost,
+       coalesce(line_item_usage_amount, 0) AS usage,
+       CASE WHEN bill_billing_entity = 'AWS Marketplace' THEN 'marketplace' ELSE 'aws' END AS provider,
+       CASE WHEN product_servicename IS NULL OR product_servicename = '' THEN 'Unassigned'
+            ELSE product_servicename END AS service
+FROM cost_ledger
+WHERE trim(line_item_usage_account_id, ' ') <> ''
+"""
+
+NORMALIZE_LEDGER_SQL = """
+SELECT identity_line_item_id, trim(line_item_usage_account_id, ' ') AS account_id,
+       year || '-' || lpad(month, 2, '0') AS billing_period,
+       line_item_usage_start_date, line_item_usage_end_date, line_item_unblended_cost
+FROM cost_ledger
+"""
+
+SELECT_COST_VIEW_SQL = """
+SELECT identity_line_item_id, trim(line_item_usage_account_id, ' ') AS account_id,
+       year || '-' || lpad(month, 2, '0') AS billing_period, 'billing_group' AS cost_view,
+       line_item_unblended_cost AS cost
+FROM cost_ledger
+UNION ALL
+SELECT identity_line_item_id, trim(line_item_usage_account_id, ' '), billing_period, 'cur', line_item_blended_cost
+FROM standard_ledger
+"""
+
+SELECT_SERVICE_KEY_SQL = """
+SELECT DISTINCT product_servicecode, product_servicename,
+       CASE WHEN product_servicename IS NULL OR product_servicename = '' THEN 'Unassigned' ELSE product_servicename END AS service_by_name,
+       CASE WHEN product_servicecode IS NULL OR product_servicecode = '' THEN 'Unassigned' ELSE product_servicecode END AS service_by_code
+FROM cost_ledger
+"""
+
+SPLIT_PROVIDER_SQL = f"""
+WITH r AS ({BILL_ROWS_SQL})
+SELECT account_id, billing_period, provider, count(*) AS rows, CAST(sum(cost) AS DECIMAL(28,10)) AS cost
+FROM r GROUP BY account_id, billing_period, provider
+"""
+
+FILTER_INSTANCE_USAGE_SQL = """
+SELECT identity_line_item_id, trim(line_item_usage_account_id, ' ') AS account_id,
+       year || '-' || lpad(month, 2, '0') AS billing_period, line_item_usage_type
+FROM cost_ledger WHERE regexp_matches(line_item_usage_type, 'Box|Spot')
+"""
+
+RELABEL_PLAN_NEGATIONS_SQL = """
+SELECT identity_line_item_id, line_item_line_item_type,
+       CASE WHEN line_item_line_item_type = 'SavingsPlanNegation'
+            THEN coalesce(product_instance_type, '') || ' ' || coalesce(product_product_family, '') || ' Covered by compute savings Plan'
+            ELSE line_item_line_item_description END AS description
+FROM cost_ledger WHERE product_servicename = 'Amazon Elastic Compute Cloud'
+"""
+
+RESTRICT_TO_ACCOUNTS_SQL = """
+SELECT identity_line_item_id, trim(line_item_usage_account_id, ' ') AS account_id,
+       year || '-' || lpad(month, 2, '0') AS billing_period, line_item_unblended_cost
+FROM cost_ledger
+WHERE trim(line_item_usage_account_id, ' ') IN (SELECT trim(account_id, ' ') FROM account_worklist)
+"""

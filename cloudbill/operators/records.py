@@ -143,3 +143,57 @@ def ledger_quality_report(ledger: DataFrame) -> DataFrame:
         "blank_location",
     )
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# The jobs' default period: the latest record period of the billing log for
+# pending accounts, the latest ledger month for accounts without data.
+
+PENDING_ACCOUNTS_SQL = """
+WITH p AS (SELECT max(billing_period) AS rec FROM billing_log),
+w AS (SELECT trim(account_id, ' ') AS account_id, min(bill_payer_account_id) AS bill_payer_account_id
+      FROM account_worklist GROUP BY trim(account_id, ' '))
+SELECT w.* FROM w
+WHERE account_id NOT IN (
+  SELECT trim(account_num, ' ') FROM billing_log, p WHERE status = 'SUCCESS' AND billing_period = p.rec)
+"""
+
+ACCOUNTS_WITHOUT_DATA_SQL = """
+WITH p AS (SELECT max(year || '-' || lpad(month, 2, '0')) AS period FROM cost_ledger)
+SELECT DISTINCT trim(account_id, ' ') AS account_num, p.period || '-01' AS billing_period,
+       'No data found for the account' AS remarks
+FROM account_worklist, p
+WHERE trim(account_id, ' ') NOT IN (
+  SELECT trim(line_item_usage_account_id, ' ') FROM cost_ledger, p
+  WHERE year || '-' || lpad(month, 2, '0') = p.period AND line_item_usage_account_id IS NOT NULL)
+"""
+
+BILLING_RUN_STATUS_SQL = """
+WITH l AS (SELECT *, trim(account_num, ' ') AS acct,
+                  row_number() OVER (PARTITION BY trim(account_num, ' '), billing_period ORDER BY recorded_at DESC, log_id DESC) AS rn
+           FROM billing_log)
+SELECT acct AS account_num, billing_period,
+       CASE WHEN bool_or(status = 'SUCCESS') THEN 'SUCCESS' ELSE max(status) FILTER (WHERE rn = 1) END AS status,
+       count(*) AS attempts, max(recorded_at) AS last_recorded,
+       max(json_path) FILTER (WHERE status = 'SUCCESS') AS json_path
+FROM l GROUP BY acct, billing_period
+"""
+
+LEDGER_QUALITY_REPORT_SQL = """
+WITH base AS (SELECT *, year || '-' || lpad(month, 2, '0') AS billing_period FROM cost_ledger),
+counts AS (
+  SELECT billing_period, count(*) AS rows,
+         count(*) FILTER (WHERE line_item_usage_start_date < CAST(billing_period || '-01' AS TIMESTAMP)) AS late_rows,
+         count(*) FILTER (WHERE line_item_usage_account_id <> trim(line_item_usage_account_id, ' ')) AS untrimmed_accounts,
+         count(*) FILTER (WHERE line_item_usage_account_id IS NULL OR trim(line_item_usage_account_id, ' ') = '') AS missing_accounts,
+         count(*) FILTER (WHERE coalesce(bill_billing_entity, '') <> 'AWS Marketplace' AND product_servicename IS NULL) AS null_service,
+         count(*) FILTER (WHERE coalesce(bill_billing_entity, '') <> 'AWS Marketplace' AND product_servicename = '') AS empty_service,
+         count(*) FILTER (WHERE line_item_blended_cost IS NULL) AS null_cost,
+         count(*) FILTER (WHERE regexp_matches(product_location, '^\\s*$')) AS blank_location
+  FROM base GROUP BY billing_period),
+groups AS (SELECT *, count(*) AS c FROM base GROUP BY ALL),
+rep AS (SELECT billing_period, sum(c - 1) AS repeated_rows FROM groups GROUP BY billing_period)
+SELECT counts.billing_period, rows, CAST(coalesce(repeated_rows, 0) AS BIGINT) AS repeated_rows, late_rows,
+       untrimmed_accounts, missing_accounts, null_service, empty_service, null_cost, blank_location
+FROM counts LEFT JOIN rep USING (billing_period)
+"""

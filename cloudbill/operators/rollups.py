@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .ledger import BILL_KEY, VIEW_KEY, money_sum
+from .breakdowns import BILL_LINE_ITEMS_SQL, MARKETPLACE_ITEMS_SQL
+from .ledger import BILL_KEY, BILL_ROWS_SQL, VIEW_KEY, money_sum
+from .totals import SERVICE_TOTALS_SQL
 
 
 def hierarchy_subtotals(leaves: DataFrame) -> DataFrame:
@@ -102,3 +104,68 @@ def audit_unprocessed(rows: DataFrame, leaves: DataFrame) -> DataFrame:
         "leaf_total", F.coalesce(F.col("leaf_total"), F.lit(0)).cast("decimal(28,10)")
     )
     return joined.withColumn("gap", (F.col("account_total") - F.col("leaf_total")).cast("decimal(28,10)"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+TOP_SERVICE_SQL = f"""
+SELECT account_id, billing_period, service, service_total FROM (
+  SELECT *, row_number() OVER (PARTITION BY account_id, billing_period ORDER BY service_total DESC, service ASC) AS rn
+  FROM ({SERVICE_TOTALS_SQL})) WHERE rn = 1
+"""
+
+RANK_LATEST_MONTH_SQL = f"""
+SELECT account_id, billing_period, service, service_total,
+       CAST(row_number() OVER (PARTITION BY account_id, billing_period ORDER BY service_total DESC, service ASC) AS INTEGER) AS rank
+FROM ({SERVICE_TOTALS_SQL})
+WHERE billing_period = (SELECT max(year || '-' || lpad(month, 2, '0')) FROM cost_ledger)
+"""
+
+HIERARCHY_SUBTOTALS_SQL = f"""
+WITH l AS (SELECT *, CASE WHEN scope = 'global' THEN 'Global' ELSE region END AS region_key FROM ({BILL_LINE_ITEMS_SQL})),
+g AS (SELECT account_id, billing_period, provider, service, region_key, pattern,
+             grouping(region_key) AS gr, grouping(pattern) AS gp, CAST(sum(cost) AS DECIMAL(28,10)) AS cost
+      FROM l GROUP BY GROUPING SETS ((account_id, billing_period, provider, service),
+                                     (account_id, billing_period, provider, service, region_key),
+                                     (account_id, billing_period, provider, service, region_key, pattern)))
+SELECT account_id, billing_period,
+       CASE WHEN gr = 1 THEN 'service' WHEN gp = 1 THEN 'region' ELSE 'pattern' END AS level,
+       provider, service, region_key AS region, pattern, cost
+FROM g WHERE gr = 1 OR gp = 1 OR pattern IS NOT NULL
+"""
+
+TOP_REGION_SQL = f"""
+SELECT account_id, billing_period, service, region, region_total FROM (
+  SELECT account_id, billing_period, service, region, cost AS region_total,
+         row_number() OVER (PARTITION BY account_id, billing_period ORDER BY cost DESC, service ASC, region ASC) AS rn
+  FROM ({HIERARCHY_SUBTOTALS_SQL}) WHERE level = 'region' AND provider = 'aws' AND region <> 'Global') WHERE rn = 1
+"""
+
+TOP_MARKETPLACE_SQL = f"""
+WITH m AS ({MARKETPLACE_ITEMS_SQL}),
+b AS (SELECT DISTINCT account_id, billing_period FROM ({BILL_ROWS_SQL})),
+pt AS (SELECT account_id, billing_period, product, sum(cost) AS product_total FROM m GROUP BY account_id, billing_period, product),
+p AS (SELECT *, row_number() OVER (PARTITION BY account_id, billing_period ORDER BY product_total DESC, product ASC NULLS LAST) AS rn
+      FROM pt),
+qt AS (SELECT account_id, billing_period, product AS pair_product, region_name AS pair_region, sum(cost) AS pair_total
+       FROM m GROUP BY account_id, billing_period, product, region_name),
+q AS (SELECT *, row_number() OVER (PARTITION BY account_id, billing_period
+                                   ORDER BY pair_total DESC, pair_product ASC NULLS LAST, pair_region ASC NULLS LAST) AS rn
+      FROM qt)
+SELECT b.account_id, b.billing_period, p.product, CAST(p.product_total AS DECIMAL(28,10)) AS product_total,
+       q.pair_product, q.pair_region, CAST(q.pair_total AS DECIMAL(28,10)) AS pair_total
+FROM b LEFT JOIN p ON p.account_id = b.account_id AND p.billing_period = b.billing_period AND p.rn = 1
+       LEFT JOIN q ON q.account_id = b.account_id AND q.billing_period = b.billing_period AND q.rn = 1
+"""
+
+AUDIT_UNPROCESSED_SQL = f"""
+WITH a AS (SELECT account_id, billing_period,
+                  count(*) FILTER (WHERE provider = 'aws' AND product_servicename IS NULL) AS unclaimed_rows,
+                  CAST(coalesce(sum(cost) FILTER (WHERE provider = 'aws' AND product_servicename IS NULL), 0) AS DECIMAL(28,10)) AS unclaimed_cost,
+                  CAST(sum(cost) AS DECIMAL(28,10)) AS account_total
+           FROM ({BILL_ROWS_SQL}) GROUP BY ALL),
+l AS (SELECT account_id, billing_period, CAST(sum(cost) AS DECIMAL(28,10)) AS leaf_total FROM ({BILL_LINE_ITEMS_SQL}) GROUP BY ALL)
+SELECT a.*, CAST(coalesce(l.leaf_total, 0) AS DECIMAL(28,10)) AS leaf_total,
+       CAST(a.account_total - coalesce(l.leaf_total, 0) AS DECIMAL(28,10)) AS gap
+FROM a LEFT JOIN l USING (account_id, billing_period)
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import labels as L
 from ..functions.locations import is_blank_location
-from .ledger import VIEW_KEY
+from .ledger import BILL_ROWS_SQL, VIEW_KEY
 
 
 @dataclass(frozen=True)
@@ -85,3 +85,29 @@ def services_of_routes(routes: set[str], rules: RouteRules = BY_NAME) -> list[st
     if "cdn" in routes:
         names += rules.cdn
     return names
+
+
+# ---------------------------------------------------------------- reference SQL
+
+ROUTE_SERVICES_SQL = f"""
+WITH r AS ({BILL_ROWS_SQL}),
+s AS (SELECT account_id, billing_period, service,
+             bool_or(coalesce(regexp_matches(product_location, '^\\s*$'), false)) AS blank
+      FROM r WHERE provider = 'aws' GROUP BY account_id, billing_period, service)
+SELECT account_id, billing_period, service, blank,
+       CASE WHEN service = 'Amazon Elastic Compute Cloud' THEN 'compute'
+            WHEN service = 'Elastic Load Balancing' THEN 'load_balancer'
+            WHEN service IN ('AWS CodeCommit', 'Amazon Interactive Video Service') THEN 'named_global'
+            WHEN service = 'Amazon Route 53' AND blank THEN 'named_global'
+            WHEN service = 'AWS Data Transfer' AND blank THEN 'transfer'
+            WHEN service = 'Amazon CloudFront' THEN 'cdn'
+            WHEN blank THEN 'global'
+            ELSE 'regional' END AS route
+FROM s
+"""
+
+ROUTED_ROWS_SQL = f"""
+SELECT r.*, s.route FROM ({BILL_ROWS_SQL}) r
+JOIN ({ROUTE_SERVICES_SQL}) s USING (account_id, billing_period, service)
+WHERE r.provider = 'aws'
+"""

@@ -14,10 +14,14 @@ from ..functions.labels import FIRST_PARTY_PROVIDER, MARKETPLACE_PROVIDER
 from ..functions.locations import is_blank_location
 from ..functions.periods import is_month_boundary, period_label, span_label
 from ..schema import MONEY
-from .ledger import BILL_KEY, money_sum
+from .ledger import BILL_KEY, BILL_ROWS_SQL, money_sum
 
-AWS = F.col("provider") == "aws"
-MKT = F.col("provider") == "marketplace"
+def _aws() -> F.Column:
+    return F.col("provider") == "aws"
+
+
+def _mkt() -> F.Column:
+    return F.col("provider") == "marketplace"
 
 
 def _csum(cond: F.Column, c: str = "cost") -> F.Column:
@@ -32,7 +36,7 @@ def account_totals(rows: DataFrame) -> DataFrame:
 def provider_totals(rows: DataFrame) -> DataFrame:
     """The bill summary entries: marketplace first when present, first party always."""
     per_bill = rows.groupBy(*BILL_KEY).agg(
-        _csum(MKT).alias("mkt"), _csum(AWS).alias("aws"), F.max(MKT.cast("int")).alias("has_mkt")
+        _csum(_mkt()).alias("mkt"), _csum(_aws()).alias("aws"), F.max(_mkt().cast("int")).alias("has_mkt")
     )
     mkt = per_bill.where(F.col("has_mkt") == 1).select(
         *BILL_KEY,
@@ -52,7 +56,7 @@ def provider_totals(rows: DataFrame) -> DataFrame:
 def service_totals(rows: DataFrame) -> DataFrame:
     """First-party cost and row count per service, every line-item type included."""
     return (
-        rows.where(AWS)
+        rows.where(_aws())
         .groupBy(*BILL_KEY, "service")
         .agg(money_sum("cost").alias("service_total"), F.sum("n").alias("rows"))
     )
@@ -70,7 +74,7 @@ def bill_inventory(rows: DataFrame) -> DataFrame:
             F.sum("n").alias("rows"),
             sorted_set(F.col("bill_billing_entity")).alias("entities"),
             sorted_set(F.col("line_item_line_item_type")).alias("line_item_types"),
-            sorted_set(F.when(AWS, F.col("product_servicename"))).alias("services"),
+            sorted_set(F.when(_aws(), F.col("product_servicename"))).alias("services"),
         )
         .withColumn("service_count", F.size("services"))
     )
@@ -79,7 +83,7 @@ def bill_inventory(rows: DataFrame) -> DataFrame:
 def blank_location_counts(rows: DataFrame) -> DataFrame:
     """Rows per first-party service whose location is '' or white space; NULL does not count."""
     return (
-        rows.where(AWS)
+        rows.where(_aws())
         .groupBy(*BILL_KEY, "service")
         .agg(F.coalesce(F.sum(F.when(is_blank_location(), F.col("n"))), F.lit(0)).cast("long").alias("blank_rows"))
     )
@@ -163,3 +167,110 @@ def approx_bill_inventory(rows: DataFrame, lg_config_k: int = 14) -> DataFrame:
         estimate("line_item_line_item_description").alias("descriptions"),
         estimate("identity_line_item_id").alias("line_item_ids"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+ACCOUNT_TOTALS_SQL = f"""
+WITH r AS ({BILL_ROWS_SQL})
+SELECT account_id, billing_period, CAST(sum(cost) AS DECIMAL(28,10)) AS total_cost
+FROM r GROUP BY account_id, billing_period
+"""
+
+PROVIDER_TOTALS_SQL = f"""
+WITH r AS ({BILL_ROWS_SQL}),
+b AS (
+  SELECT account_id, billing_period,
+         sum(CASE WHEN provider = 'marketplace' THEN cost ELSE 0 END) AS mkt,
+         sum(CASE WHEN provider = 'aws' THEN cost ELSE 0 END) AS aws,
+         max(CASE WHEN provider = 'marketplace' THEN 1 ELSE 0 END) AS has_mkt
+  FROM r GROUP BY account_id, billing_period)
+SELECT account_id, billing_period, 1 AS position, 'Amazon Web Services,Inc. - Marketplace' AS service_provider,
+       CAST(mkt AS DECIMAL(28,10)) AS service_total
+FROM b WHERE has_mkt = 1
+UNION ALL
+SELECT account_id, billing_period, has_mkt + 1, 'Amazon Web Services India Private Limited', CAST(aws AS DECIMAL(28,10))
+FROM b
+"""
+
+SERVICE_TOTALS_SQL = f"""
+WITH r AS ({BILL_ROWS_SQL})
+SELECT account_id, billing_period, service, CAST(sum(cost) AS DECIMAL(28,10)) AS service_total, count(*) AS rows
+FROM r WHERE provider = 'aws' GROUP BY account_id, billing_period, service
+"""
+
+BILL_INVENTORY_SQL = f"""
+WITH r AS ({BILL_ROWS_SQL})
+SELECT account_id, billing_period, count(*) AS rows,
+       coalesce(list_sort(array_agg(DISTINCT bill_billing_entity) FILTER (WHERE bill_billing_entity IS NOT NULL)), []) AS entities,
+       coalesce(list_sort(array_agg(DISTINCT line_item_line_item_type) FILTER (WHERE line_item_line_item_type IS NOT NULL)), []) AS line_item_types,
+       coalesce(list_sort(array_agg(DISTINCT product_servicename) FILTER (WHERE provider = 'aws' AND product_servicename IS NOT NULL)), []) AS services,
+       CAST(len(coalesce(list_sort(array_agg(DISTINCT product_servicename) FILTER (WHERE provider = 'aws' AND product_servicename IS NOT NULL)), [])) AS INTEGER) AS service_count
+FROM r GROUP BY account_id, billing_period
+"""
+
+BLANK_LOCATION_COUNTS_SQL = f"""
+WITH r AS ({BILL_ROWS_SQL})
+SELECT account_id, billing_period, service,
+       count(*) FILTER (WHERE regexp_matches(product_location, '^\\s*$')) AS blank_rows
+FROM r WHERE provider = 'aws' GROUP BY account_id, billing_period, service
+"""
+
+OBSERVED_PERIOD_SQL = f"""
+WITH r AS ({BILL_ROWS_SQL}),
+s AS (
+  SELECT account_id, billing_period, min(line_item_usage_start_date) AS first_start,
+         max(line_item_usage_end_date) FILTER (
+           WHERE NOT (day(line_item_usage_end_date) = 1 AND line_item_usage_end_date = date_trunc('day', line_item_usage_end_date))
+         ) AS last_end
+  FROM r GROUP BY account_id, billing_period)
+SELECT account_id, billing_period, first_start, last_end,
+       CASE WHEN last_end IS NOT NULL AND first_start IS NOT NULL
+            THEN strftime(first_start, '%b %d') || ' - ' || strftime(last_end, '%b %d, %Y')
+            ELSE strftime(CAST(billing_period || '-01' AS DATE), '%b %d') || ' - '
+                 || strftime(last_day(CAST(billing_period || '-01' AS DATE)), '%b %d, %Y') END AS label
+FROM s
+"""
+
+SAVINGS_PLAN_DISCOUNTS_SQL = f"""
+WITH r AS ({BILL_ROWS_SQL})
+SELECT account_id, billing_period, line_item_product_code AS product_code,
+       grouping(line_item_product_code) = 1 AS is_total,
+       CAST(sum(cost) AS DECIMAL(28,10)) AS cost, CAST(sum(usage) AS DECIMAL(28,10)) AS usage
+FROM r WHERE line_item_line_item_type = 'SavingsPlanCoveredUsage'
+GROUP BY GROUPING SETS ((account_id, billing_period, line_item_product_code), (account_id, billing_period))
+"""
+
+SAVINGS_PLAN_FEES_SQL = f"""
+WITH r AS ({BILL_ROWS_SQL})
+SELECT account_id, billing_period, line_item_line_item_description AS description, product_location AS location,
+       'Any' AS region, 'Compute Savings Plan' AS pattern,
+       CAST(sum(cost) AS DECIMAL(28,10)) AS cost, CAST(sum(usage) AS DECIMAL(28,10)) AS usage
+FROM r WHERE line_item_line_item_type = 'SavingsPlanRecurringFee'
+GROUP BY account_id, billing_period, line_item_line_item_description, product_location
+"""
+
+STREAMING_ACCOUNT_TOTALS_SQL = f"""
+WITH r AS ({BILL_ROWS_SQL})
+SELECT account_id, billing_period, CAST(sum(cost) AS DECIMAL(28,10)) AS total_cost, count(*) AS rows
+FROM r GROUP BY account_id, billing_period
+"""
+
+STREAMING_SERVICE_TOTALS_SQL = f"""
+WITH r AS ({BILL_ROWS_SQL})
+SELECT account_id, billing_period, service, CAST(sum(cost) AS DECIMAL(28,10)) AS service_total
+FROM r WHERE provider = 'aws' GROUP BY account_id, billing_period, service
+"""
+
+STREAMING_UNCLAIMED_ROWS_SQL = f"""
+WITH r AS ({BILL_ROWS_SQL})
+SELECT account_id, billing_period, count(*) AS unclaimed_rows, CAST(sum(cost) AS DECIMAL(28,10)) AS unclaimed_cost
+FROM r WHERE provider = 'aws' AND product_servicename IS NULL GROUP BY account_id, billing_period
+"""
+
+APPROX_BILL_INVENTORY_EXACT_SQL = f"""
+WITH r AS ({BILL_ROWS_SQL})
+SELECT account_id, billing_period, count(*) AS rows, count(DISTINCT line_item_usage_type) AS usage_types,
+       count(DISTINCT line_item_line_item_description) AS descriptions, count(DISTINCT identity_line_item_id) AS line_item_ids
+FROM r GROUP BY account_id, billing_period
+"""

@@ -24,9 +24,11 @@ from ..functions.periods import period_label
 from ..operators import breakdowns as B
 from ..operators import rollups as R
 from ..operators import totals as TT
-from ..operators.ledger import BILL_KEY, COST_COLUMN, VIEW_KEY, money_sum, reduce_rows
+from ..operators.ledger import BILL_KEY, BILL_ROWS_SQL, COST_COLUMN, VIEW_KEY, money_sum, reduce_rows
+from ..operators.rollups import TOP_MARKETPLACE_SQL, TOP_REGION_SQL, TOP_SERVICE_SQL
 
-EMPTY = F.array().cast("array<string>")
+def EMPTY() -> F.Column:
+    return F.array().cast("array<string>")
 
 
 def _sorted_values(entries: F.Column) -> F.Column:
@@ -123,7 +125,7 @@ def savings_section(discounts: DataFrame) -> DataFrame:
                     F.struct(
                         F.col("product_code").alias("pattern"),
                         F.col("cost").alias("pattern_total"),
-                        EMPTY.alias("line_items"),
+                        EMPTY().alias("line_items"),
                     ).alias("v"),
                 )
             )
@@ -137,7 +139,7 @@ def savings_section(discounts: DataFrame) -> DataFrame:
             F.struct(
                 F.lit("Savings Plans Discounts").alias("service_name"),
                 F.col("total").alias("service_total"),
-                EMPTY.alias("regions"),
+                EMPTY().alias("regions"),
                 F.array(
                     F.struct(
                         F.col("total").alias("Global_total"),
@@ -345,3 +347,25 @@ def bill_summaries(bills: BillSet, statement_ext: str = "pdf") -> DataFrame:
         "market_highest_region_name",
         "market_highest_region_amount",
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+BILL_SUMMARIES_SQL = f"""
+WITH t AS (SELECT account_id, billing_period, CAST(sum(cost) AS DECIMAL(28,10)) AS aws_total_amount,
+                  CAST(coalesce(sum(cost) FILTER (WHERE provider = 'marketplace'), 0) AS DECIMAL(28,10)) AS marketplace_total_amount
+           FROM ({BILL_ROWS_SQL}) GROUP BY ALL),
+s AS ({TOP_SERVICE_SQL}),
+r AS ({TOP_REGION_SQL}),
+m AS ({TOP_MARKETPLACE_SQL})
+SELECT t.account_id AS account_num, t.billing_period || '-01' AS billing_period,
+       t.account_id || '/' || t.billing_period || '/' || t.account_id || '_' || t.billing_period || '.json' AS json_path,
+       t.account_id || '/' || t.billing_period || '/' || t.account_id || '_' || t.billing_period || '.pdf' AS statement_path,
+       aws_total_amount, marketplace_total_amount,
+       s.service AS aws_highest_service, s.service_total AS aws_highest_service_amount,
+       r.region AS aws_highest_region_name, r.region_total AS aws_highest_region_amount,
+       m.product AS market_highest_service, m.product_total AS market_highest_service_amount,
+       m.pair_region AS market_highest_region_name, m.pair_total AS market_highest_region_amount
+FROM t LEFT JOIN s USING (account_id, billing_period) LEFT JOIN r USING (account_id, billing_period)
+       LEFT JOIN m USING (account_id, billing_period)
+"""
