@@ -435,17 +435,17 @@ def artifact_paths(spark: SparkSession, root: str, base_url: str = DEFAULT_BASE_
 
 
 def nest_charges(spark: SparkSession, root: str) -> DataFrame:
-    bills = _bills(spark, root)
+    bills = _bills(spark, root).materialize()
     nested = D.nest_charges(bills.positioned)
     return nested.select("account_id", "billing_period", "provider", "services", F.to_json("services").alias("services_json"))
 
 
 def bill_documents(spark: SparkSession, root: str, layout: str = "current") -> DataFrame:
-    return D.bill_documents(_bills(spark, root), layout)
+    return D.bill_documents(_bills(spark, root).materialize(), layout)
 
 
 def bill_summaries(spark: SparkSession, root: str) -> DataFrame:
-    return D.bill_summaries(_bills(spark, root))
+    return D.bill_summaries(_bills(spark, root).materialize())
 
 
 def read_bill_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -483,7 +483,7 @@ def write_bill_json(spark: SparkSession, root: str, period: str | None = None, o
     period = period or latest_period(spark, root)
     out = out or new_run_dir(spark, "bills")
     rows = LG.bill_rows(TB.scan_billing_group(spark, _path(root, "cost_ledger"), [period]))
-    docs = D.bill_documents(D.BillSet(rows, region_map(spark, root)))
+    docs = D.bill_documents(D.BillSet(rows, region_map(spark, root)).materialize())
     publish_files(docs.select(F.col("json_path").alias("path"), F.col("body").alias("content")), out)
     listed = list_files(spark, out, "*.json")
     return (

@@ -19,7 +19,7 @@ from ..functions.locations import cdn_location, transfer_kind, transfer_region
 from ..functions.usage_types import compute_category, compute_category_sql, decompose
 from ..schema import MONEY
 from .ledger import BILL_KEY, BILL_ROWS_SQL, VIEW_KEY, money_sum, reduce_rows
-from .routing import BY_NAME, ROUTED_ROWS_SQL, RouteRules, route_services, services_of_routes
+from .routing import BY_NAME, ROUTED_ROWS_SQL, RouteRules, services_of_routes, with_routes
 
 def NULL_S() -> F.Column:
     return F.lit(None).cast("string")
@@ -147,7 +147,7 @@ def line_items(
         names = services_of_routes(first_party, rules)
         if names is not None:
             aws = aws.where(F.col("service").isin(names))
-        routed = aws.join(route_services(aws, rules).drop("blank"), [*VIEW_KEY, "service"])
+        routed = with_routes(aws, rules)
         if first_party != set(("compute", "load_balancer", "named_global", "transfer", "cdn", "regional", "global")):
             routed = routed.where(F.col("route").isin(sorted(first_party)))
         parts.append(_first_party_keys(routed, split_os))

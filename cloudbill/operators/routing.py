@@ -1,17 +1,17 @@
 """Routing: each first-party service of a bill takes exactly one breakdown.
 
 A route depends on the other rows of the same service in the same bill (one
-blank location sends a whole service to 'global'), so routes are computed
-per (bill, service) with an aggregate and joined back, never per row.  The
-route table has one row per bill and service; it is small next to the rows
-and adaptive execution broadcasts it or splits skewed partitions as needed.
+blank location sends a whole service to 'global'), so it is computed per
+(bill, service): as a table with one row per bill and service
+(``route_services``), or, inside the line-item plan, as a window over the
+pre-aggregated rows of each service, which needs no second ledger scan.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import labels as L
@@ -69,6 +69,18 @@ def route_services(rows: DataFrame, rules: RouteRules = BY_NAME) -> DataFrame:
     return per_service.withColumn("route", route_of(F.col("service"), F.col("blank"), rules))
 
 
+def with_routes(reduced_aws: DataFrame, rules: RouteRules = BY_NAME) -> DataFrame:
+    """Pre-aggregated first-party rows with the ``route`` of their (bill, service).
+
+    The blank flag is a window maximum over the service's reduced rows, so
+    the ledger is scanned once; a window partition holds one service's
+    distinct items of one bill, not its ledger rows.
+    """
+    w = Window.partitionBy(*VIEW_KEY, "service")
+    blank = F.max(is_blank_location()).over(w)
+    return reduced_aws.withColumn("route", route_of(F.col("service"), blank, rules))
+
+
 def services_of_routes(routes: set[str], rules: RouteRules = BY_NAME) -> list[str] | None:
     """Service names that can take one of ``routes``; None when any service can."""
     if routes & {"regional", "global"}:

@@ -155,10 +155,9 @@ def savings_section(discounts: DataFrame) -> DataFrame:
 class BillSet:
     """The shared intermediate tables of one set of bills (one cost view).
 
-    Built lazily from bill rows; ``persist`` keeps the pre-aggregated rows,
-    which every other table reads, so several outputs of one run share one
-    ledger scan.  On a lost executor the cached blocks are recomputed from
-    the scan.
+    Built lazily from bill rows; ``materialize`` checkpoints the
+    pre-aggregated rows and the line items, which every other table reads,
+    so several outputs of one run share one ledger scan.
     """
 
     rows: DataFrame
@@ -175,13 +174,16 @@ class BillSet:
     def reduced(self) -> DataFrame:
         return self._get("reduced", lambda: reduce_rows(self.rows))
 
-    def persist(self) -> "BillSet":
-        self._cache["reduced"] = self.reduced.persist()
-        return self
+    def materialize(self) -> "BillSet":
+        """Checkpoint the pre-aggregated rows and the line items into the shared checkpoint folder.
 
-    def unpersist(self) -> None:
-        if "reduced" in self._cache:
-            self._cache["reduced"].unpersist()
+        Every output of a bill set reads one of the two, so a run with
+        several outputs scans the ledger once; the checkpoint also survives
+        lost executors and cuts the lineage.
+        """
+        self._cache["reduced"] = self.reduced.checkpoint(eager=True)
+        self._cache["leaves"] = self.leaves.checkpoint(eager=True)
+        return self
 
     @property
     def leaves(self) -> DataFrame:

@@ -3,7 +3,7 @@
 from cloudbill import jobs
 from cloudbill.functions import formats, labels, locations, paths, periods, usage_types
 from cloudbill.operators import breakdowns, compare, ledger, records, rollups, routing, totals
-from cloudbill.plans import documents
+from cloudbill.plans import documents, month_close
 
 CASES = {
     "account_totals": (jobs.account_totals, totals.ACCOUNT_TOTALS_SQL),
@@ -64,4 +64,8 @@ CASES = {
     "top_marketplace": (jobs.top_marketplace, rollups.TOP_MARKETPLACE_SQL),
     "audit_unprocessed": (jobs.audit_unprocessed, rollups.AUDIT_UNPROCESSED_SQL),
     "bill_summaries": (jobs.bill_summaries, documents.BILL_SUMMARIES_SQL),
+    "month_close_billing": (jobs.month_close_billing, month_close.MONTH_CLOSE_OUTCOMES_SQL),
+    "resume_month_close": (jobs.resume_month_close, month_close.RESUME_OUTCOMES_SQL),
+    "record_bill_failures": (jobs.record_bill_failures, month_close.RECORDED_FAILURES_SQL),
+    "backfill_billing": (jobs.backfill_billing, month_close.BACKFILL_OUTCOMES_SQL),
 }
