@@ -26,30 +26,32 @@ from ..functions.labels import FIRST_PARTY_PROVIDER, STATEMENT_MARKETPLACE_PROVI
 from .document_schema import AMOUNT
 
 LINE_FIELDS = ("kind", "level", "description", "usage", "amount", "amount_text")
+RAW_LINE = "struct<kind:string,level:int,description:string,usage:string,amount:decimal(38,10),style:string>"
 
 
 def _line(kind: str, level: int, description: Column, usage: Column | None, amount: Column | None, style: str = "body") -> Column:
-    amt = amount.cast(AMOUNT) if amount is not None else F.lit(None).cast(AMOUNT)
-    text = F.lit(None).cast("string") if amount is None else (money_savings(amt) if style == "savings" else money_body(amt))
+    """A raw line; usage and money text are formatted once, after the lines are flattened."""
     return F.struct(
         F.lit(kind).alias("kind"),
         F.lit(level).alias("level"),
         description.cast("string").alias("description"),
-        (usage if usage is not None else F.lit(None).cast("string")).alias("usage"),
-        amt.alias("amount"),
-        text.alias("amount_text"),
+        (usage if usage is not None else F.lit(None)).cast("string").alias("usage"),
+        (amount if amount is not None else F.lit(None)).cast(AMOUNT).alias("amount"),
+        F.lit(style if amount is not None else None).cast("string").alias("style"),
     )
 
 
+def _no_lines() -> Column:
+    return F.array().cast(f"array<{RAW_LINE}>")
+
+
 def _item_cost(item: Column) -> Column:
     return F.coalesce(item["line_item_unblended_cost"], item["line_item_blended_cost"])
 
 
 def _item_lines(item: Column, with_label: bool) -> Column:
     cost = _item_cost(item)
-    body = _line(
-        "item", 5, item["line_item_line_item_description"], format_usage(item["line_item_usage_amount_with_units"]), cost
-    )
+    body = _line("item", 5, item["line_item_line_item_description"], item["line_item_usage_amount_with_units"], cost)
     if not with_label:
         return F.array(body)
     label = _line("label", 4, item["line_item_usage_type_customized"], None, cost)
@@ -68,6 +70,15 @@ def _patterns(patterns: Column, with_label: bool, colon: bool) -> Column:
     return F.flatten(F.transform(F.coalesce(patterns, F.array()), one))
 
 
+def _global_patterns(g: Column, first_party: bool) -> Column:
+    if not first_party:
+        return _no_lines()
+    return F.transform(
+        F.coalesce(g["patterns"], F.array()),
+        lambda p: _line("pattern", 3, F.concat(p["pattern"], F.lit(":")), None, p["pattern_total"]),
+    )
+
+
 def _service_lines(s: Column, first_party: bool) -> Column:
     head = F.array(_line("service", 1, s["service_name"], None, s["service_total"]))
     glob = F.flatten(
@@ -88,28 +99,13 @@ def _service_lines(s: Column, first_party: bool) -> Column:
     return F.concat(head, glob, regions)
 
 
-def _global_patterns(g: Column, first_party: bool) -> Column:
-    if not first_party:
-        return F.array().cast("array<struct<kind:string,level:int,description:string,usage:string,amount:decimal(38,10),amount_text:string>>")
-    return F.transform(
-        F.coalesce(g["patterns"], F.array()),
-        lambda p: _line("pattern", 3, F.concat(p["pattern"], F.lit(":")), None, p["pattern_total"]),
-    )
-
-
 def by_cost_desc(services: Column) -> Column:
     """Services sorted by total descending, then name ascending."""
-
-    def cmp(a: Column, b: Column) -> Column:
-        return (
-            F.when(a["service_total"] > b["service_total"], -1)
-            .when(a["service_total"] < b["service_total"], 1)
-            .when(a["service_name"] < b["service_name"], -1)
-            .when(a["service_name"] > b["service_name"], 1)
-            .otherwise(0)
-        )
-
-    return F.array_sort(F.coalesce(services, F.array()), cmp)
+    keyed = F.transform(
+        F.coalesce(services, F.array()),
+        lambda s: F.struct((-s["service_total"]).alias("t"), s["service_name"].alias("n"), s.alias("s")),
+    )
+    return F.transform(F.sort_array(keyed), lambda k: k["s"])
 
 
 def _savings_lines(savings: Column) -> Column:
@@ -118,14 +114,9 @@ def _savings_lines(savings: Column) -> Column:
         pats = F.flatten(
             F.transform(
                 F.coalesce(s["Global"], F.array()),
-                lambda g: F.flatten(
-                    F.transform(
-                        F.coalesce(g["patterns"], F.array()),
-                        lambda p: F.concat(
-                            F.array(_line("savings_pattern", 3, F.concat(p["pattern"], F.lit(":")), None, p["pattern_total"], "savings")),
-                            _items(p["line_items"], False),
-                        ),
-                    )
+                lambda g: F.transform(
+                    F.coalesce(g["patterns"], F.array()),
+                    lambda p: _line("savings_pattern", 3, F.concat(p["pattern"], F.lit(":")), None, p["pattern_total"], "savings"),
                 ),
             )
         )
@@ -135,8 +126,8 @@ def _savings_lines(savings: Column) -> Column:
     return F.when(F.size(body) > 0, F.concat(F.array(_line("heading", 0, F.lit("Savings"), None, None)), body)).otherwise(body)
 
 
-def line_array(bill: Column) -> Column:
-    """The ordered statement lines of one bill struct (current layout)."""
+def raw_line_array(bill: Column) -> Column:
+    """The ordered raw statement lines of one bill struct (current layout)."""
     charges = bill["Charges_by_service"]
     mkt = charges["marketplace"]
     mkt_lines = F.when(
@@ -145,7 +136,7 @@ def line_array(bill: Column) -> Column:
             F.array(_line("heading", 0, F.lit(STATEMENT_MARKETPLACE_PROVIDER), None, None)),
             F.flatten(F.transform(mkt, lambda s: _service_lines(s, False))),
         ),
-    ).otherwise(F.array().cast("array<struct<kind:string,level:int,description:string,usage:string,amount:decimal(38,10),amount_text:string>>"))
+    ).otherwise(_no_lines())
     aws_lines = F.concat(
         F.array(_line("heading", 0, F.lit(FIRST_PARTY_PROVIDER), None, None)),
         F.flatten(F.transform(by_cost_desc(charges["aws"]), lambda s: _service_lines(s, True))),
@@ -153,9 +144,37 @@ def line_array(bill: Column) -> Column:
     return F.concat(mkt_lines, aws_lines, _savings_lines(bill["Savings"]))
 
 
+def formatted_lines(raw: Column) -> Column:
+    """Raw lines with the usage shown to two decimals and the amount in its money style."""
+    return F.transform(
+        raw,
+        lambda ln: F.struct(
+            ln["kind"].alias("kind"),
+            ln["level"].alias("level"),
+            ln["description"].alias("description"),
+            F.when(ln["usage"].isNotNull(), format_usage(ln["usage"])).alias("usage"),
+            ln["amount"].alias("amount"),
+            F.when(ln["style"] == "savings", money_savings(ln["amount"]))
+            .when(ln["style"].isNotNull(), money_body(ln["amount"]))
+            .alias("amount_text"),
+        ),
+    )
+
+
+def line_array(bill: Column) -> Column:
+    """The ordered, formatted statement lines of one bill struct."""
+    return formatted_lines(raw_line_array(bill))
+
+
+def with_lines(docs: DataFrame) -> DataFrame:
+    """Adds ``lines``, built once per bill, so later steps refer to the column."""
+    raw = docs.select("*", raw_line_array(F.col("bill")).alias("_raw"))
+    return raw.select(*docs.columns, formatted_lines(F.col("_raw")).alias("lines"))
+
+
 def statement_lines(docs: DataFrame) -> DataFrame:
     """One row per statement line: object_key, line_no (from 1), section fields and amount."""
-    exploded = docs.select("object_key", F.posexplode(line_array(F.col("bill"))).alias("pos", "line"))
+    exploded = with_lines(docs).select("object_key", F.posexplode("lines").alias("pos", "line"))
     return exploded.select(
         "object_key", (F.col("pos") + 1).alias("line_no"), *[F.col("line")[f].alias(f) for f in LINE_FIELDS]
     )
@@ -173,8 +192,8 @@ def grand_total(bill: Column) -> Column:
     return (_sum_totals(charges["aws"]) + _sum_totals(charges["marketplace"])).cast("decimal(28,10)")
 
 
-def statement_headers(docs: DataFrame, printed_on: _dt.date | str) -> DataFrame:
-    """Cover facts of each statement, recomputed from the document's service lists."""
+def header_columns(printed_on: _dt.date | str) -> list[Column]:
+    """Cover facts of a ``bill`` column, recomputed from its service lists."""
     bill = F.col("bill")
     details = bill["account_details"]
     aws = bill["Charges_by_service"]["aws"]
@@ -185,30 +204,15 @@ def statement_headers(docs: DataFrame, printed_on: _dt.date | str) -> DataFrame:
             F.coalesce(aws, F.array()),
             lambda s: F.transform(
                 F.coalesce(s["regions"], F.array()),
-                lambda r: F.struct(
-                    r["region_total"].alias("t"), s["service_name"].alias("s"), r["region"].alias("r")
-                ),
+                lambda r: F.struct((-r["region_total"]).alias("t"), s["service_name"].alias("s"), r["region"].alias("r")),
             ),
         )
     )
-
-    def region_cmp(a: Column, b: Column) -> Column:
-        return (
-            F.when(a["t"] > b["t"], -1)
-            .when(a["t"] < b["t"], 1)
-            .when(a["s"] < b["s"], -1)
-            .when(a["s"] > b["s"], 1)
-            .when(a["r"] < b["r"], -1)
-            .when(a["r"] > b["r"], 1)
-            .otherwise(0)
-        )
-
-    top_region = F.get(F.array_sort(regions, region_cmp), 0)
+    top_region = F.get(F.sort_array(regions), 0)
     top_mkt = F.get(by_cost_desc(mkt), 0)
     printed = printed_on if isinstance(printed_on, str) else printed_on.isoformat()
     money = "decimal(28,10)"
-    return docs.select(
-        "object_key",
+    return [
         F.coalesce(details["Account_id"], F.lit("N/A")).alias("account_id"),
         F.coalesce(details["billing_period"], F.lit("N/A")).alias("period_label"),
         F.to_date(F.lit(printed)).alias("printed_on"),
@@ -216,10 +220,15 @@ def statement_headers(docs: DataFrame, printed_on: _dt.date | str) -> DataFrame:
         top["service_name"].alias("top_service"),
         top["service_total"].cast(money).alias("top_service_amount"),
         top_region["r"].alias("top_region"),
-        top_region["t"].cast(money).alias("top_region_amount"),
+        (-top_region["t"]).cast(money).alias("top_region_amount"),
         top_mkt["service_name"].alias("top_marketplace_product"),
         top_mkt["service_total"].cast(money).alias("top_marketplace_amount"),
-    )
+    ]
+
+
+def statement_headers(docs: DataFrame, printed_on: _dt.date | str) -> DataFrame:
+    """Cover facts of each statement: account, period, print date, grand total and leaders."""
+    return docs.select("object_key", *header_columns(printed_on))
 
 
 def _text_line(line: Column, width: int) -> Column:
@@ -243,19 +252,23 @@ def render_statements(docs: DataFrame, printed_on: _dt.date | str, page_size: in
     Long descriptions are cut to the description column; the full text stays
     in the bill document.
     """
-    headers = statement_headers(docs, printed_on)
     heading = F.concat(
         F.rpad(F.lit(COLUMN_HEADINGS[0]), width - 44, " "),
         F.lpad(F.lit(COLUMN_HEADINGS[1]), 24, " "),
         F.lpad(F.lit(COLUMN_HEADINGS[2]), 20, " "),
     )
     rule = F.repeat(F.lit("-"), width)
-    body = docs.select("object_key", F.transform(line_array(F.col("bill")), lambda ln: _text_line(ln, width)).alias("_lines"))
+    facts = with_lines(docs).select("object_key", "lines", *header_columns(printed_on))
+    body = facts.select("*", F.transform(F.col("lines"), lambda ln: _text_line(ln, width)).alias("_lines")).drop("lines")
     n_pages = F.greatest(F.ceil(F.size("_lines") / F.lit(page_size)), F.lit(1)).cast("int")
     pages = F.transform(
         F.sequence(F.lit(0), n_pages - 1),
         lambda p: F.array_join(F.concat(F.array(heading, rule), F.slice(F.col("_lines"), p * page_size + 1, page_size)), "\n"),
     )
+
+    def fact(label: str, name: Column, amount: Column) -> Column:
+        return F.concat(F.lit(label), F.coalesce(name, F.lit("N/A")), F.lit("  "), F.coalesce(money_cover(amount), F.lit("")))
+
     cover = F.array_join(
         F.array(
             F.lit("AWS Estimated Bill Summary"),
@@ -264,19 +277,13 @@ def render_statements(docs: DataFrame, printed_on: _dt.date | str, page_size: in
             F.concat(F.lit("Date printed: "), F.date_format(F.col("printed_on"), "MMM dd, yyyy")),
             F.lit(""),
             F.concat(F.lit("Total: "), money_cover(F.col("grand_total"))),
-            F.concat(F.lit("Highest service: "), F.coalesce(F.col("top_service"), F.lit("N/A")), F.lit("  "), F.coalesce(money_cover(F.col("top_service_amount")), F.lit(""))),
-            F.concat(F.lit("Highest region: "), F.coalesce(F.col("top_region"), F.lit("N/A")), F.lit("  "), F.coalesce(money_cover(F.col("top_region_amount")), F.lit(""))),
-            F.concat(
-                F.lit("Highest marketplace product: "),
-                F.coalesce(F.col("top_marketplace_product"), F.lit("N/A")),
-                F.lit("  "),
-                F.coalesce(money_cover(F.col("top_marketplace_amount")), F.lit("")),
-            ),
+            fact("Highest service: ", F.col("top_service"), F.col("top_service_amount")),
+            fact("Highest region: ", F.col("top_region"), F.col("top_region_amount")),
+            fact("Highest marketplace product: ", F.col("top_marketplace_product"), F.col("top_marketplace_amount")),
         ),
         "\n",
     )
-    joined = headers.join(body, "object_key")
-    return joined.select(
+    return body.select(
         "object_key",
         "account_id",
         "period_label",
