@@ -508,21 +508,32 @@ def write_statements(spark: SparkSession, root: str, out: str | None = None, pri
 def write_compute_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Compute items as CSV with a header, one folder per period, read back with the declared types.
 
-    NULL is written as ``\\N`` and '' as a quoted empty field, so they stay apart.
+    NULL is written as ``\\N`` and '' as a quoted empty field, so they stay apart;
+    surrounding white space is kept exactly.
     """
     out = out or new_run_dir(spark, "compute-csv")
     rows = compute_breakdown(spark, root).select(
         "account_id", "billing_period", "region", "pattern", F.col("description").alias("line_item_line_item_description"),
         "line_item_usage_type", "pricing_unit", F.col("usage").alias("usage_amount"), "cost",
     )
-    options = {"header": "true", "nullValue": "\\N", "emptyValue": '""', "quoteAll": "false"}
+    options = {
+        "header": "true",
+        "nullValue": "\\N",
+        "emptyValue": '""',
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    }
     rows.write.mode("overwrite").partitionBy("billing_period").options(**options).csv(out)
     schema = (
         "account_id string, region string, pattern string, line_item_line_item_description string, "
         "line_item_usage_type string, pricing_unit string, usage_amount decimal(28,10), cost decimal(28,10), "
         "billing_period string"
     )
-    back = spark.read.schema(schema).options(header="true", nullValue="\\N", emptyValue="").csv(out)
+    back = (
+        spark.read.schema(schema)
+        .options(header="true", nullValue="\\N", emptyValue="", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+        .csv(out)
+    )
     return back.select(
         "account_id", "billing_period", "region", "pattern", "line_item_line_item_description",
         "line_item_usage_type", "pricing_unit", "usage_amount", "cost",
