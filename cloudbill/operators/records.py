@@ -100,9 +100,12 @@ def billing_run_status(billing_log: DataFrame) -> DataFrame:
 def ledger_quality_report(ledger: DataFrame) -> DataFrame:
     """Per period, counts of ledger rows that affect billing.
 
-    Repeats are rows beyond the first of groups equal in every column; they
-    are counted with a group-by on all columns, which spreads hot accounts
-    over many keys and combines map-side.
+    Repeats are rows beyond the first of groups equal in every column.  They
+    are counted by grouping on the period and a 96-bit fingerprint of the
+    whole row (xxhash64 and Murmur3 together), so the shuffle carries a few
+    bytes per row instead of the row, combines map-side and spreads hot
+    accounts over many keys; two different rows share a fingerprint with a
+    probability near n^2 / 2^97, negligible even for 10^12 rows.
     """
     cols = ledger.columns
     period = period_of()
@@ -123,8 +126,9 @@ def ledger_quality_report(ledger: DataFrame) -> DataFrame:
     counts = per_row.groupBy("billing_period").agg(
         *[F.sum(F.coalesce(F.col(c), F.lit(0))).cast("long").alias(c) for c in per_row.columns if c != "billing_period"]
     )
+    fingerprint = [F.xxhash64(*[F.col(c) for c in cols]).alias("_h1"), F.hash(*[F.col(c) for c in cols]).alias("_h2")]
     repeats = (
-        ledger.groupBy(*cols)
+        ledger.groupBy(F.col("year"), F.col("month"), *fingerprint)
         .agg(F.count("*").alias("_c"))
         .groupBy(period_of().alias("billing_period"))
         .agg(F.sum(F.col("_c") - 1).cast("long").alias("repeated_rows"))
