@@ -74,6 +74,41 @@ def negation_description(
     ).otherwise(col_(description))
 
 
+def os_heading_sql(os: str = "product_operating_system") -> str:
+    """Spark SQL text of ``os_heading``."""
+    return f"concat('{OS_HEADING_PREFIX}  ', CASE WHEN {os} = 'Linux' THEN 'Linux/UNIX' ELSE coalesce({os}, '') END)"
+
+
+def usage_label_sql(route: str, service: str, usage_type: str, family: str) -> str:
+    """Spark SQL text of ``usage_label``."""
+    ut, svc = f"coalesce({usage_type}, '')", f"coalesce({service}, '')"
+    lb = (
+        f"CASE WHEN contains({family}, '-') THEN concat('{LOAD_BALANCER_SERVICE}-', coalesce(get(split({family}, '-'), 1), '')) "
+        f"ELSE '{LOAD_BALANCER_SERVICE}' END"
+    )
+    return (
+        f"CASE WHEN {route} = 'compute' THEN concat('AWS service ', {ut}) "
+        f"WHEN {route} = 'load_balancer' THEN {lb} "
+        f"WHEN {route} IN ('named_global', 'regional', 'global') THEN concat('AWS ', {svc}, ' ', {ut}) "
+        f"WHEN {route} = 'transfer' THEN concat({svc}, ' ', {ut}) "
+        f"WHEN {route} = 'cdn' THEN concat('AWS  ', {ut}) END"
+    )
+
+
+def negation_description_sql(
+    item_type: str = "line_item_line_item_type",
+    instance_type: str = "product_instance_type",
+    family: str = "product_product_family",
+    description: str = "line_item_line_item_description",
+) -> str:
+    """Spark SQL text of ``negation_description``."""
+    return (
+        f"CASE WHEN {item_type} = 'SavingsPlanNegation' "
+        f"THEN concat(coalesce({instance_type}, ''), ' ', coalesce({family}, ''), ' Covered by compute savings Plan') "
+        f"ELSE {description} END"
+    )
+
+
 OS_HEADING_SQL = """
 SELECT DISTINCT product_operating_system AS os,
        'Amazon Elastic Compute Cloud running  '

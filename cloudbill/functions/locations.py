@@ -52,6 +52,35 @@ def cdn_location(
     )
 
 
+def blank_location_sql(location: str = "product_location") -> str:
+    """Spark SQL text of ``is_blank_location``."""
+    return f"coalesce({location} RLIKE '(?U)^\\\\s*$', false)"
+
+
+def transfer_region_sql(from_location: str = "product_from_location", to_location: str = "product_to_location") -> str:
+    """Spark SQL text of ``transfer_region``."""
+    return f"CASE WHEN {from_location} = 'External' THEN {to_location} ELSE {from_location} END"
+
+
+def transfer_kind_sql(usage_type: str = "line_item_usage_type") -> str:
+    """Spark SQL text of ``transfer_kind``."""
+    return f"CASE WHEN contains({usage_type}, 'DataTransfer') THEN 'bandwidth' ELSE 'Data Transfer' END"
+
+
+def cdn_location_sql(
+    from_location: str = "product_from_location",
+    to_location: str = "product_to_location",
+    location: str = "product_location",
+) -> str:
+    """Spark SQL text of ``cdn_location``."""
+    f, t, loc = (f"({c} IS NULL OR {c} = '')" for c in (from_location, to_location, location))
+    return (
+        f"CASE WHEN {f} AND {t} AND {loc} THEN 'global' "
+        f"WHEN NOT {f} AND NOT {t} AND {loc} THEN {from_location} "
+        f"WHEN {f} AND {t} AND NOT {loc} THEN {location} END"
+    )
+
+
 TRANSFER_REGION_KIND_SQL = """
 SELECT DISTINCT product_from_location, product_to_location, line_item_usage_type,
        CASE WHEN product_from_location = 'External' THEN product_to_location ELSE product_from_location END AS transfer_region,

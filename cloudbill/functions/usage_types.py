@@ -67,9 +67,22 @@ def decompose(usage_type: str | Column = "line_item_usage_type") -> Column:
     )
 
 
+def usage_category(usage_type: str | Column = "line_item_usage_type") -> Column:
+    """The ``usage_category`` field of ``decompose`` alone, as a small expression."""
+    ut = col_(usage_type)
+    pieces = F.split(ut, "-")
+    n = F.size(pieces)
+    return (
+        F.when(ut.isNull(), NULL_S())
+        .when(ut.contains("NatGateway"), F.when(n.isin(2, 3), F.lit("NatGateway")))
+        .when(n == 1, F.get(F.split(F.get(pieces, 0), ":"), 0))
+        .otherwise(F.get(F.split(F.get(pieces, 1), ":"), 0))
+    )
+
+
 def compute_category(usage_type: str | Column = "line_item_usage_type") -> Column:
     """The row's own compute category: EBSOptimized counts as EBS, none as Other."""
-    cat = decompose(usage_type)["usage_category"]
+    cat = usage_category(usage_type)
     return (
         F.when(cat.isNull() | (cat == ""), F.lit("Other"))
         .when(cat == "EBSOptimized", F.lit("EBS"))
@@ -77,6 +90,18 @@ def compute_category(usage_type: str | Column = "line_item_usage_type") -> Colum
     )
 
 
+def compute_category_spark_sql(ut: str = "line_item_usage_type") -> str:
+    """Spark SQL text of ``compute_category``."""
+    pieces = f"split({ut}, '-')"
+    cat = (
+        f"CASE WHEN {ut} IS NULL THEN NULL "
+        f"WHEN contains({ut}, 'NatGateway') THEN CASE WHEN size({pieces}) IN (2, 3) THEN 'NatGateway' END "
+        f"WHEN size({pieces}) = 1 THEN get(split(get({pieces}, 0), ':'), 0) "
+        f"ELSE get(split(get({pieces}, 1), ':'), 0) END"
+    )
+    return f"CASE WHEN coalesce({cat}, '') = '' THEN 'Other' WHEN {cat} = 'EBSOptimized' THEN 'EBS' ELSE {cat} END"
+
+
 def matches_regex(usage_type: str | Column, regex: str) -> Column:
     """Case-sensitive search anywhere in the usage type; NULL never matches."""
     return F.coalesce(col_(usage_type).rlike(regex), F.lit(False))

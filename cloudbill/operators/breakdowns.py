@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import labels as L
-from ..functions.locations import cdn_location, transfer_kind, transfer_region
-from ..functions.usage_types import compute_category, compute_category_sql, decompose
+from ..functions.locations import cdn_location_sql, transfer_kind_sql, transfer_region_sql
+from ..functions.usage_types import compute_category, compute_category_spark_sql, compute_category_sql, usage_category
 from ..schema import MONEY
-from .ledger import BILL_KEY, BILL_ROWS_SQL, VIEW_KEY, money_sum, reduce_rows
+from ..sql import in_list, names, query
+from .ledger import BILL_KEY, BILL_ROWS_SQL, VIEW_KEY, money_sum, money_sum_sql, reduce_rows
 from .routing import BY_NAME, ROUTED_ROWS_SQL, RouteRules, services_of_routes, with_routes
 
 def NULL_S() -> F.Column:
@@ -61,68 +62,70 @@ def lookup_region_names(rows: DataFrame, region_map: DataFrame) -> DataFrame:
     )
 
 
+def _typed_null(name: str) -> str:
+    return f"CAST(NULL AS STRING) AS {name}"
+
+
 def _first_party_keys(routed: DataFrame, split_os: bool) -> DataFrame:
-    r = F.col("route")
-    loc = F.coalesce(F.col("product_location"), F.lit("Unknown"))
-    category = F.when(r == "compute", compute_category())
-    os_split = (r == "compute") & category.isin(*L.OS_SPLIT_CATEGORIES) if split_os else F.lit(False)
-    return routed.select(
-        *VIEW_KEY,
-        "provider",
-        "service",
-        "route",
-        F.when(r.isin("named_global", "global"), F.lit("global")).otherwise(F.lit("region")).alias("scope"),
-        F.when(r.isin("compute", "load_balancer", "regional"), loc)
-        .when(r == "transfer", F.coalesce(transfer_region(), F.lit("Unknown")))
-        .when(r == "cdn", F.coalesce(cdn_location(), F.lit("Unknown")))
-        .otherwise(NULL_S())
-        .alias("region"),
-        F.when(os_split, L.os_heading())
-        .when(r == "compute", category)
-        .when(r == "transfer", transfer_kind())
-        .when(r == "cdn", F.col("product_product_family"))
-        .otherwise(NULL_S())
-        .alias("pattern"),
-        category.alias("category"),
-        F.when(os_split, F.col("product_operating_system")).otherwise(NULL_S()).alias("os_key"),
-        F.when(r == "load_balancer", F.col("product_product_family")).otherwise(NULL_S()).alias("product_product_family"),
-        F.when(r.isin("load_balancer", "named_global", "transfer", "regional", "global"), F.col("line_item_line_item_type"))
-        .otherwise(NULL_S())
-        .alias("line_item_line_item_type"),
-        F.when(r == "compute", L.negation_description())
-        .otherwise(F.col("line_item_line_item_description"))
-        .alias("line_item_line_item_description"),
-        "line_item_usage_type",
-        "pricing_unit",
-        "cost",
-        "usage",
-        "n",
+    """Keys of every routed first-party row; keys a route does not use are NULL.
+
+    The compute category is projected once in the inner query and referenced
+    by name, so the usage-type parsing is evaluated once per row.
+    """
+    os_split = f"(route = 'compute' AND category IN {in_list(L.OS_SPLIT_CATEGORIES)})" if split_os else "false"
+    return query(
+        f"""
+        SELECT {names(VIEW_KEY)}, provider, service, route,
+               CASE WHEN route IN ('named_global', 'global') THEN 'global' ELSE 'region' END AS scope,
+               CASE WHEN route IN ('compute', 'load_balancer', 'regional') THEN coalesce(product_location, 'Unknown')
+                    WHEN route = 'transfer' THEN coalesce({transfer_region_sql()}, 'Unknown')
+                    WHEN route = 'cdn' THEN coalesce({cdn_location_sql()}, 'Unknown') END AS region,
+               CASE WHEN {os_split} THEN {L.os_heading_sql()}
+                    WHEN route = 'compute' THEN category
+                    WHEN route = 'transfer' THEN {transfer_kind_sql()}
+                    WHEN route = 'cdn' THEN product_product_family END AS pattern,
+               category,
+               CASE WHEN {os_split} THEN product_operating_system END AS os_key,
+               CASE WHEN route = 'load_balancer' THEN product_product_family END AS product_product_family,
+               CASE WHEN route IN ('load_balancer', 'named_global', 'transfer', 'regional', 'global')
+                    THEN line_item_line_item_type END AS line_item_line_item_type,
+               CASE WHEN route = 'compute' THEN {L.negation_description_sql()}
+                    ELSE line_item_line_item_description END AS line_item_line_item_description,
+               line_item_usage_type, pricing_unit, cost, usage, n
+        FROM (SELECT *, CASE WHEN route = 'compute' THEN {compute_category_spark_sql()} END AS category FROM {{routed}}) k
+        """,
+        routed=routed,
     )
 
 
 def _marketplace_keys(mkt: DataFrame, region_map: DataFrame) -> DataFrame:
-    named = lookup_region_names(mkt, region_map)
-    return named.select(
-        *VIEW_KEY,
-        "provider",
-        "service",
-        F.lit("marketplace").alias("route"),
-        F.lit("region").alias("scope"),
-        F.col("region_name").alias("region"),
-        F.concat(F.coalesce(F.col("service"), F.lit("")), F.lit(" Usage")).alias("pattern"),
-        NULL_S().alias("category"),
-        NULL_S().alias("os_key"),
-        NULL_S().alias("product_product_family"),
-        NULL_S().alias("line_item_line_item_type"),
-        "line_item_line_item_description",
-        "line_item_usage_type",
-        "pricing_unit",
-        "cost",
-        "usage",
-        "n",
+    """Keys of marketplace rows: region by the region map (else the code, else 'Unknown'), pattern by product.
+
+    The region dimension is a fixed, small table; the planner broadcasts it
+    by its size estimate and falls back to a shuffle join beyond the threshold.
+    """
+    return query(
+        f"""
+        SELECT {", ".join("m." + c for c in VIEW_KEY)}, m.provider, m.service,
+               'marketplace' AS route, 'region' AS scope,
+               coalesce(r.region_name, m.product_region, 'Unknown') AS region,
+               concat(coalesce(m.service, ''), ' Usage') AS pattern,
+               {_typed_null("category")}, {_typed_null("os_key")}, {_typed_null("product_product_family")},
+               {_typed_null("line_item_line_item_type")},
+               m.line_item_line_item_description, m.line_item_usage_type, m.pricing_unit, m.cost, m.usage, m.n
+        FROM {{mkt}} m
+        LEFT JOIN (SELECT regioncode, max(location) AS region_name FROM {{region_map}}
+                   WHERE regioncode IS NOT NULL GROUP BY regioncode) r
+          ON m.product_region = r.regioncode
+        """,
+        mkt=mkt,
+        region_map=region_map,
     )
 
 
+ALL_ROUTES = ("marketplace", "compute", "load_balancer", "named_global", "transfer", "cdn", "regional", "global")
+
+
 def line_items(
     rows: DataFrame,
     region_map: DataFrame,
@@ -137,29 +140,32 @@ def line_items(
     because a route depends only on its own service's rows in the bill.
     """
     red = rows if reduced else reduce_rows(rows)
-    want = set(routes) if routes else {"marketplace", "compute", "load_balancer", "named_global", "transfer", "cdn", "regional", "global"}
+    want = set(routes) if routes else set(ALL_ROUTES)
     parts = []
     if "marketplace" in want:
-        parts.append(_marketplace_keys(red.where(F.col("provider") == "marketplace"), region_map))
+        parts.append(_marketplace_keys(red.where("provider = 'marketplace'"), region_map))
     first_party = want - {"marketplace"}
     if first_party:
-        aws = red.where(F.col("provider") == "aws")
-        names = services_of_routes(first_party, rules)
-        if names is not None:
-            aws = aws.where(F.col("service").isin(names))
+        aws = red.where("provider = 'aws'")
+        services = services_of_routes(first_party, rules)
+        if services is not None:
+            aws = aws.where(f"service IN {in_list(services)}")
         routed = with_routes(aws, rules)
-        if first_party != set(("compute", "load_balancer", "named_global", "transfer", "cdn", "regional", "global")):
-            routed = routed.where(F.col("route").isin(sorted(first_party)))
+        if first_party != set(ALL_ROUTES) - {"marketplace"}:
+            routed = routed.where(f"route IN {in_list(sorted(first_party))}")
         parts.append(_first_party_keys(routed, split_os))
     keyed = parts[0]
     for p in parts[1:]:
         keyed = keyed.unionByName(p)
-    leaves = keyed.groupBy(*VIEW_KEY, *LEAF_KEYS).agg(
-        money_sum("cost").alias("cost"), money_sum("usage").alias("usage"), F.sum("n").alias("rows")
-    )
-    return leaves.withColumn(
-        "label",
-        L.usage_label(F.col("route"), F.col("service"), F.col("line_item_usage_type"), F.col("product_product_family")),
+    keys = VIEW_KEY + LEAF_KEYS
+    label = L.usage_label_sql("route", "service", "line_item_usage_type", "product_product_family")
+    return query(
+        f"""
+        SELECT *, {label} AS label FROM (
+            SELECT {names(keys)}, {money_sum_sql("cost")} AS cost, {money_sum_sql("usage")} AS usage, sum(n) AS rows
+            FROM {{keyed}} GROUP BY {names(keys)}) g
+        """,
+        keyed=keyed,
     )
 
 
@@ -177,26 +183,26 @@ def with_positions(leaves: DataFrame) -> DataFrame:
     CDN: region, pattern.  Global: description, then usage type descending.
     Remaining ties break on the other keys ascending, NULLs last.
     """
-    r = F.col("route")
-    d, ut, reg = F.col("line_item_line_item_description"), F.col("line_item_usage_type"), F.col("region")
-
-    def pick(mapping: dict[str, F.Column]) -> F.Column:
-        expr = None
-        for route, c in mapping.items():
-            expr = F.when(r == route, c) if expr is None else expr.when(r == route, c)
-        return expr.otherwise(NULL_S())
-
-    a1 = pick({"marketplace": d, "compute": reg, "load_balancer": reg, "named_global": d, "transfer": reg, "cdn": reg, "regional": reg, "global": d})
-    a2 = pick({"marketplace": ut, "compute": F.col("category"), "named_global": ut, "cdn": F.col("pattern")})
-    a3 = pick({"marketplace": F.col("service"), "compute": d, "named_global": F.col("line_item_line_item_type")})
-    a4 = pick({"marketplace": F.col("pricing_unit"), "named_global": F.col("pricing_unit")})
-    a5 = pick({"marketplace": reg})
-    d1 = pick({"load_balancer": d, "transfer": F.col("pattern"), "regional": d, "global": ut})
+    d, ut = "line_item_line_item_description", "line_item_usage_type"
+
+    def pick(mapping: dict[str, str]) -> str:
+        return "CASE " + " ".join(f"WHEN route = '{r}' THEN {c}" for r, c in mapping.items()) + " END"
+
+    a1 = pick({"marketplace": d, "compute": "region", "load_balancer": "region", "named_global": d, "transfer": "region", "cdn": "region", "regional": "region", "global": d})
+    a2 = pick({"marketplace": ut, "compute": "category", "named_global": ut, "cdn": "pattern"})
+    a3 = pick({"marketplace": "service", "compute": d, "named_global": "line_item_line_item_type"})
+    a4 = pick({"marketplace": "pricing_unit", "named_global": "pricing_unit"})
+    a5 = pick({"marketplace": "region"})
+    d1 = pick({"load_balancer": d, "transfer": "pattern", "regional": d, "global": ut})
     d2 = pick({"transfer": d})
-    ties = [F.col(c) for c in ("region", "pattern", "category", "os_key", "product_product_family", "line_item_line_item_type", "line_item_line_item_description", "line_item_usage_type", "pricing_unit")]
-    order = [_asc(a1), _asc(a2), _asc(a3), _asc(a4), _asc(a5), d1.desc_nulls_last(), d2.desc_nulls_last()] + [_asc(c) for c in ties]
-    w = Window.partitionBy(*VIEW_KEY, "provider", "service").orderBy(*order)
-    return leaves.withColumn("position", F.row_number().over(w))
+    ties = ("region", "pattern", "category", "os_key", "product_product_family", "line_item_line_item_type", d, ut, "pricing_unit")
+    order = [f"{e} ASC NULLS LAST" for e in (a1, a2, a3, a4, a5)] + [f"{e} DESC NULLS LAST" for e in (d1, d2)]
+    order += [f"{c} ASC NULLS LAST" for c in ties]
+    return query(
+        f"SELECT *, row_number() OVER (PARTITION BY {names(VIEW_KEY)}, provider, service ORDER BY {', '.join(order)}) AS position "
+        "FROM {leaves}",
+        leaves=leaves,
+    )
 
 
 def marketplace_breakdown(leaves: DataFrame) -> DataFrame:
@@ -236,10 +242,10 @@ def marketplace_flat(rows: DataFrame) -> DataFrame:
 
 
 def compute_breakdown(leaves: DataFrame) -> DataFrame:
-    c = leaves.where(F.col("route") == "compute")
-    return c.select(
+    c = leaves.where("route = 'compute'")
+    return c.selectExpr(
         *BILL_KEY, "region", "category", "os_key", "pattern",
-        F.col("line_item_line_item_description").alias("description"),
+        "line_item_line_item_description AS description",
         "line_item_usage_type", "pricing_unit", "label", "usage", "cost",
     )
 
@@ -255,48 +261,48 @@ def compute_by_os(leaves: DataFrame) -> DataFrame:
 
 
 def load_balancer_breakdown(leaves: DataFrame) -> DataFrame:
-    c = leaves.where(F.col("route") == "load_balancer")
-    return c.select(
+    c = leaves.where("route = 'load_balancer'")
+    return c.selectExpr(
         *BILL_KEY, "region", "product_product_family", "line_item_line_item_type",
         "line_item_line_item_description", "line_item_usage_type", "pricing_unit", "label", "usage", "cost",
     )
 
 
 def named_global_breakdown(leaves: DataFrame) -> DataFrame:
-    c = leaves.where(F.col("route") == "named_global")
-    return c.select(
+    c = leaves.where("route = 'named_global'")
+    return c.selectExpr(
         *BILL_KEY, "service", "scope", "line_item_line_item_description", "line_item_usage_type",
         "line_item_line_item_type", "pricing_unit", "label", "usage", "cost",
     )
 
 
 def data_transfer_breakdown(leaves: DataFrame) -> DataFrame:
-    c = leaves.where(F.col("route") == "transfer")
-    return c.select(
+    c = leaves.where("route = 'transfer'")
+    return c.selectExpr(
         *BILL_KEY, "region", "pattern", "line_item_line_item_type", "line_item_line_item_description",
         "line_item_usage_type", "pricing_unit", "label", "usage", "cost",
     )
 
 
 def cdn_breakdown(leaves: DataFrame) -> DataFrame:
-    c = leaves.where(F.col("route") == "cdn")
-    return c.select(
+    c = leaves.where("route = 'cdn'")
+    return c.selectExpr(
         *BILL_KEY, "region", "pattern", "line_item_line_item_description", "line_item_usage_type",
         "pricing_unit", "label", "usage", "cost",
     )
 
 
 def regional_breakdown(leaves: DataFrame) -> DataFrame:
-    c = leaves.where(F.col("route") == "regional")
-    return c.select(
+    c = leaves.where("route = 'regional'")
+    return c.selectExpr(
         *BILL_KEY, "service", "region", "line_item_line_item_type", "line_item_line_item_description",
         "line_item_usage_type", "pricing_unit", "label", "usage", "cost",
     )
 
 
 def global_fallback_breakdown(leaves: DataFrame) -> DataFrame:
-    c = leaves.where(F.col("route") == "global")
-    return c.select(
+    c = leaves.where("route = 'global'")
+    return c.selectExpr(
         *BILL_KEY, "service", "scope", "line_item_line_item_type", "line_item_line_item_description",
         "line_item_usage_type", "pricing_unit", "label", "usage", "cost",
     )
@@ -335,7 +341,7 @@ def match_usage_categories(compute_rows: DataFrame, match: str = "exact") -> Dat
         return compute_rows.withColumn("category", compute_category())
     if match != "contains":
         raise ValueError(f"unknown match {match!r}")
-    own = compute_rows.withColumn("_cat", decompose()["usage_category"])
+    own = compute_rows.withColumn("_cat", usage_category())
     cats = (
         own.where(F.col("_cat").isNotNull() & (F.col("_cat") != "") & (F.col("_cat") != "EBSOptimized"))
         .select(*BILL_KEY, F.col("_cat").alias("category"))

@@ -21,10 +21,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.keys import named_or_unassigned, period_of, provider_of, trimmed_account
+from ..functions.keys import MARKETPLACE_ENTITY, UNASSIGNED, named_or_unassigned, period_of, trimmed_account
 from ..functions.labels import negation_description
 from ..functions.usage_types import matches_regex
 from ..schema import MONEY
+from ..sql import ident, names, query, text_literal
+
+MONEY_SQL = MONEY.simpleString()
 
 BILL_KEY = ["account_id", "billing_period"]
 VIEW_KEY = ["account_id", "billing_period", "cost_view"]
@@ -75,19 +78,31 @@ def service_key(by: str = "name") -> F.Column:
 
 def bill_rows(ledger: DataFrame, view: str = "billing_group", service_by: str = "name") -> DataFrame:
     """Ledger rows keyed by bill, with one cost column and provider and service (see module doc)."""
-    df = select_cost_view(normalize_ledger(ledger), view)
-    df = df.where(F.col("account_id").isNotNull() & (F.col("account_id") != ""))
-    provider = provider_of()
-    return df.select(
-        "*",
-        F.coalesce(F.col("cost"), F.lit(0)).cast(MONEY).alias("_cost"),
-        F.coalesce(F.col("line_item_usage_amount"), F.lit(0)).cast(MONEY).alias("usage"),
-        F.lit(1).cast("long").alias("n"),
-        provider.alias("provider"),
-        F.when(provider == "marketplace", F.col("product_product_name"))
-        .otherwise(service_key(service_by))
-        .alias("service"),
-    ).drop("cost").withColumnRenamed("_cost", "cost")
+    if view not in COST_COLUMN:
+        raise ValueError(f"unknown cost view {view!r}")
+    stored = ledger.columns
+    has_period = "billing_period" in stored
+    period = "billing_period" if has_period else "concat(year, '-', lpad(month, 2, '0'))"
+    svc = ident(SERVICE_COLUMN[service_by])
+    market = f"coalesce(bill_billing_entity = {text_literal(MARKETPLACE_ENTITY)}, false)"
+    return query(
+        f"""
+        SELECT {names(stored)},
+               trim(line_item_usage_account_id) AS account_id,
+               {"" if has_period else f"{period} AS billing_period,"}
+               {text_literal(view)} AS cost_view,
+               CAST(coalesce(CAST({ident(COST_COLUMN[view])} AS {MONEY_SQL}), 0) AS {MONEY_SQL}) AS cost,
+               CAST(coalesce(line_item_usage_amount, 0) AS {MONEY_SQL}) AS usage,
+               CAST(1 AS BIGINT) AS n,
+               CASE WHEN {market} THEN 'marketplace' ELSE 'aws' END AS provider,
+               CASE WHEN {market} THEN product_product_name
+                    WHEN {svc} IS NULL OR {svc} = '' THEN {text_literal(UNASSIGNED)}
+                    ELSE {svc} END AS service
+        FROM {{ledger}}
+        WHERE trim(line_item_usage_account_id) IS NOT NULL AND trim(line_item_usage_account_id) <> ''
+        """,
+        ledger=ledger,
+    )
 
 
 def money_sum(c: str) -> F.Column:
@@ -95,11 +110,21 @@ def money_sum(c: str) -> F.Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast(MONEY)
 
 
+def money_sum_sql(c: str) -> str:
+    """SQL text of ``money_sum``."""
+    return f"CAST(coalesce(sum({ident(c)}), 0) AS {MONEY_SQL})"
+
+
 def reduce_rows(rows: DataFrame) -> DataFrame:
     """Pre-aggregate bill rows by bill and every billing dimension (cost, usage and n summed)."""
-    dims = [d for d in DIMENSIONS if d in rows.columns]
-    return rows.groupBy(*VIEW_KEY, *dims).agg(
-        money_sum("cost").alias("cost"), money_sum("usage").alias("usage"), F.sum("n").alias("n")
+    present = set(rows.columns)
+    keys = VIEW_KEY + [d for d in DIMENSIONS if d in present]
+    return query(
+        f"""
+        SELECT {names(keys)}, {money_sum_sql("cost")} AS cost, {money_sum_sql("usage")} AS usage, sum(n) AS n
+        FROM {{rows}} GROUP BY {names(keys)}
+        """,
+        rows=rows,
     )
 
 

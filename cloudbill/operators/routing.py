@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import labels as L
-from ..functions.locations import is_blank_location
+from ..functions.locations import blank_location_sql, is_blank_location
+from ..sql import in_list, names, query
 from .ledger import BILL_ROWS_SQL, VIEW_KEY
 
 
@@ -69,6 +70,19 @@ def route_services(rows: DataFrame, rules: RouteRules = BY_NAME) -> DataFrame:
     return per_service.withColumn("route", route_of(F.col("service"), F.col("blank"), rules))
 
 
+def route_of_sql(service: str, blank: str, rules: RouteRules = BY_NAME) -> str:
+    """Spark SQL text of ``route_of``."""
+    return (
+        f"CASE WHEN {service} IN {in_list(rules.compute)} THEN 'compute' "
+        f"WHEN {service} IN {in_list(rules.load_balancer)} THEN 'load_balancer' "
+        f"WHEN {service} IN {in_list(rules.always_global)} THEN 'named_global' "
+        f"WHEN {service} IN {in_list(rules.global_when_blank)} AND {blank} THEN 'named_global' "
+        f"WHEN {service} IN {in_list(rules.transfer_when_blank)} AND {blank} THEN 'transfer' "
+        f"WHEN {service} IN {in_list(rules.cdn)} THEN 'cdn' "
+        f"WHEN {blank} THEN 'global' ELSE 'regional' END"
+    )
+
+
 def with_routes(reduced_aws: DataFrame, rules: RouteRules = BY_NAME) -> DataFrame:
     """Pre-aggregated first-party rows with the ``route`` of their (bill, service).
 
@@ -76,9 +90,12 @@ def with_routes(reduced_aws: DataFrame, rules: RouteRules = BY_NAME) -> DataFram
     the ledger is scanned once; a window partition holds one service's
     distinct items of one bill, not its ledger rows.
     """
-    w = Window.partitionBy(*VIEW_KEY, "service")
-    blank = F.max(is_blank_location()).over(w)
-    return reduced_aws.withColumn("route", route_of(F.col("service"), blank, rules))
+    blank = f"max({blank_location_sql()}) OVER (PARTITION BY {names(VIEW_KEY)}, service)"
+    return query(
+        f"SELECT *, {route_of_sql('service', 'blank', rules)} AS route "
+        f"FROM (SELECT *, {blank} AS blank FROM {{rows}}) r",
+        rows=reduced_aws,
+    ).drop("blank")
 
 
 def services_of_routes(routes: set[str], rules: RouteRules = BY_NAME) -> list[str] | None:

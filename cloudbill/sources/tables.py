@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from .. import schema as S
 from ..functions.keys import period_of, period_predicate, trimmed_account
+from ..sql import ident
 
 
 def table_path(root: str, name: str) -> str:
@@ -29,10 +30,10 @@ def read_declared(spark: SparkSession, path: str, declared: T.StructType, what:
     S.check_columns(raw.schema, declared, what)
     stored = {f.name: f.dataType for f in raw.schema.fields}
     cols = [
-        F.col(f.name) if stored[f.name] == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name)
+        ident(f.name) if stored[f.name] == f.dataType else f"CAST({ident(f.name)} AS {f.dataType.simpleString()}) AS {ident(f.name)}"
         for f in declared.fields
     ]
-    return raw.select(cols)
+    return raw.selectExpr(*cols)
 
 
 def _keep_accounts(df: DataFrame, accounts) -> DataFrame:
