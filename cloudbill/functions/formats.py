@@ -58,6 +58,37 @@ def money_savings(amount: str | Column) -> Column:
     return F.concat(F.lit("USD ("), two_places(col_(amount)), F.lit(")"))
 
 
+def two_places_sql(amount: str) -> str:
+    """Spark SQL text of ``two_places``."""
+    return f"CAST(CAST(round(CAST({amount} AS {WIDE}), 2) AS decimal(38,2)) AS STRING)"
+
+
+def format_usage_sql(text: str) -> str:
+    """Spark SQL text of ``format_usage``."""
+    number = f"try_cast(substring_index({text}, ' ', 1) AS {WIDE})"
+    unit = f"regexp_extract({text}, '^[^ ]* (.*)$', 1)"
+    shown = (
+        f"CASE WHEN instr({text}, ' ') > 0 THEN concat({two_places_sql(number)}, ' ', {unit}) "
+        f"ELSE {two_places_sql(number)} END"
+    )
+    return f"CASE WHEN {number} IS NOT NULL THEN {shown} ELSE {text} END"
+
+
+def money_cover_sql(amount: str) -> str:
+    """Spark SQL text of ``money_cover``."""
+    return f"concat('USD ', format_number(round(CAST({amount} AS {WIDE}), 2), 2))"
+
+
+def money_body_sql(amount: str) -> str:
+    """Spark SQL text of ``money_body``."""
+    return f"concat('USD ', {two_places_sql(amount)})"
+
+
+def money_savings_sql(amount: str) -> str:
+    """Spark SQL text of ``money_savings``."""
+    return f"concat('USD (', {two_places_sql(amount)}, ')')"
+
+
 FORMAT_MONEY_SQL = """
 WITH t AS (
   SELECT trim(line_item_usage_account_id, ' ') AS account_id, year || '-' || lpad(month, 2, '0') AS billing_period,

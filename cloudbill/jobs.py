@@ -456,7 +456,7 @@ def statement_grand_total(spark: SparkSession, root: str) -> DataFrame:
     docs = SD.current_bills(stored_bills(spark, root))
     return docs.select(
         "object_key",
-        ST.grand_total(F.col("bill")).alias("grand_total"),
+        ST.grand_total("bill").alias("grand_total"),
         F.col("bill.account_details.total_cost").cast("decimal(28,10)").alias("stated_total"),
     )
 

@@ -21,225 +21,191 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.formats import format_usage, money_body, money_cover, money_savings
+from ..functions.formats import format_usage_sql, money_body_sql, money_cover_sql, money_savings_sql
 from ..functions.labels import FIRST_PARTY_PROVIDER, STATEMENT_MARKETPLACE_PROVIDER
+from ..sql import names, query, text_literal
 from .document_schema import AMOUNT
 
 LINE_FIELDS = ("kind", "level", "description", "usage", "amount", "amount_text")
 RAW_LINE = "struct<kind:string,level:int,description:string,usage:string,amount:decimal(38,10),style:string>"
+_AMOUNT = AMOUNT.simpleString()
 
+# The statement is built as Spark SQL text: the nested folds below are one
+# expression per bill, parsed and analysed once on the JVM.  Lambda variables
+# are named per nesting depth (s service, g global node, r region, p pattern,
+# it item) so an inner lambda never hides an outer one.
 
-def _line(kind: str, level: int, description: Column, usage: Column | None, amount: Column | None, style: str = "body") -> Column:
+
+def _line(kind: str, level: int, description: str, usage: str | None, amount: str | None, style: str = "body") -> str:
     """A raw line; usage and money text are formatted once, after the lines are flattened."""
-    return F.struct(
-        F.lit(kind).alias("kind"),
-        F.lit(level).alias("level"),
-        description.cast("string").alias("description"),
-        (usage if usage is not None else F.lit(None)).cast("string").alias("usage"),
-        (amount if amount is not None else F.lit(None)).cast(AMOUNT).alias("amount"),
-        F.lit(style if amount is not None else None).cast("string").alias("style"),
+    return (
+        f"named_struct('kind', '{kind}', 'level', {level}, "
+        f"'description', CAST({description} AS STRING), "
+        f"'usage', CAST({usage if usage is not None else 'NULL'} AS STRING), "
+        f"'amount', CAST({amount if amount is not None else 'NULL'} AS {_AMOUNT}), "
+        f"'style', CAST({text_literal(style) if amount is not None else 'NULL'} AS STRING))"
     )
 
 
-def _no_lines() -> Column:
-    return F.array().cast(f"array<{RAW_LINE}>")
-
+def _no_lines() -> str:
+    return f"CAST(array() AS array<{RAW_LINE}>)"
 
-def _item_cost(item: Column) -> Column:
-    return F.coalesce(item["line_item_unblended_cost"], item["line_item_blended_cost"])
 
-
-def _item_lines(item: Column, with_label: bool) -> Column:
-    cost = _item_cost(item)
-    body = _line("item", 5, item["line_item_line_item_description"], item["line_item_usage_amount_with_units"], cost)
+def _item_lines(it: str, with_label: bool) -> str:
+    cost = f"coalesce({it}.line_item_unblended_cost, {it}.line_item_blended_cost)"
+    body = _line("item", 5, f"{it}.line_item_line_item_description", f"{it}.line_item_usage_amount_with_units", cost)
     if not with_label:
-        return F.array(body)
-    label = _line("label", 4, item["line_item_usage_type_customized"], None, cost)
-    return F.when(item["line_item_usage_type_customized"].isNotNull(), F.array(label, body)).otherwise(F.array(body))
-
+        return f"array({body})"
+    label = _line("label", 4, f"{it}.line_item_usage_type_customized", None, cost)
+    return f"CASE WHEN {it}.line_item_usage_type_customized IS NOT NULL THEN array({label}, {body}) ELSE array({body}) END"
 
-def _items(items: Column, with_label: bool) -> Column:
-    return F.flatten(F.transform(F.coalesce(items, F.array()), lambda it: _item_lines(it, with_label)))
 
+def _items(items: str, with_label: bool) -> str:
+    return f"flatten(transform(coalesce({items}, array()), it -> {_item_lines('it', with_label)}))"
 
-def _patterns(patterns: Column, with_label: bool, colon: bool) -> Column:
-    def one(p: Column) -> Column:
-        name = F.concat(p["pattern"], F.lit(":")) if colon else p["pattern"]
-        return F.concat(F.array(_line("pattern", 3, name, None, p["pattern_total"])), _items(p["line_items"], with_label))
 
-    return F.flatten(F.transform(F.coalesce(patterns, F.array()), one))
+def _patterns(patterns: str, with_label: bool, colon: bool) -> str:
+    name = "concat(p.pattern, ':')" if colon else "p.pattern"
+    one = f"concat(array({_line('pattern', 3, name, None, 'p.pattern_total')}), {_items('p.line_items', with_label)})"
+    return f"flatten(transform(coalesce({patterns}, array()), p -> {one}))"
 
 
-def _global_patterns(g: Column, first_party: bool) -> Column:
+def _global_patterns(g: str, first_party: bool) -> str:
     if not first_party:
         return _no_lines()
-    return F.transform(
-        F.coalesce(g["patterns"], F.array()),
-        lambda p: _line("pattern", 3, F.concat(p["pattern"], F.lit(":")), None, p["pattern_total"]),
-    )
+    line = _line("pattern", 3, "concat(p.pattern, ':')", None, "p.pattern_total")
+    return f"transform(coalesce({g}.patterns, array()), p -> {line})"
 
 
-def _service_lines(s: Column, first_party: bool) -> Column:
-    head = F.array(_line("service", 1, s["service_name"], None, s["service_total"]))
-    glob = F.flatten(
-        F.transform(
-            F.coalesce(s["Global"], F.array()),
-            lambda g: F.concat(_items(g["line_items"], first_party), _global_patterns(g, first_party)),
-        )
+def _service_lines(s: str, first_party: bool) -> str:
+    head = f"array({_line('service', 1, f'{s}.service_name', None, f'{s}.service_total')})"
+    glob = (
+        f"flatten(transform(coalesce({s}.Global, array()), "
+        f"g -> concat({_items('g.line_items', first_party)}, {_global_patterns('g', first_party)})))"
     )
-
-    def region(r: Column) -> Column:
-        return F.concat(
-            F.array(_line("region", 2, r["region"], None, r["region_total"])),
-            _items(r["line_items"], first_party),
-            _patterns(r["patterns"], first_party, colon=first_party),
-        )
-
-    regions = F.flatten(F.transform(F.coalesce(s["regions"], F.array()), region))
-    return F.concat(head, glob, regions)
+    region = (
+        f"concat(array({_line('region', 2, 'r.region', None, 'r.region_total')}), "
+        f"{_items('r.line_items', first_party)}, {_patterns('r.patterns', first_party, colon=first_party)})"
+    )
+    regions = f"flatten(transform(coalesce({s}.regions, array()), r -> {region}))"
+    return f"concat({head}, {glob}, {regions})"
 
 
-def by_cost_desc(services: Column) -> Column:
+def by_cost_desc_sql(services: str) -> str:
     """Services sorted by total descending, then name ascending."""
-    keyed = F.transform(
-        F.coalesce(services, F.array()),
-        lambda s: F.struct((-s["service_total"]).alias("t"), s["service_name"].alias("n"), s.alias("s")),
-    )
-    return F.transform(F.sort_array(keyed), lambda k: k["s"])
+    keyed = f"transform(coalesce({services}, array()), bs -> named_struct('t', -bs.service_total, 'n', bs.service_name, 's', bs))"
+    return f"transform(sort_array({keyed}), bk -> bk.s)"
 
 
-def _savings_lines(savings: Column) -> Column:
-    def one(s: Column) -> Column:
-        head = F.array(_line("savings", 1, s["service_name"], None, s["service_total"]))
-        pats = F.flatten(
-            F.transform(
-                F.coalesce(s["Global"], F.array()),
-                lambda g: F.transform(
-                    F.coalesce(g["patterns"], F.array()),
-                    lambda p: _line("savings_pattern", 3, F.concat(p["pattern"], F.lit(":")), None, p["pattern_total"], "savings"),
-                ),
-            )
-        )
-        return F.concat(head, pats)
-
-    body = F.flatten(F.transform(F.coalesce(savings, F.array()), one))
-    return F.when(F.size(body) > 0, F.concat(F.array(_line("heading", 0, F.lit("Savings"), None, None)), body)).otherwise(body)
+def _savings_lines(savings: str) -> str:
+    pattern = _line("savings_pattern", 3, "concat(sp.pattern, ':')", None, "sp.pattern_total", "savings")
+    one = (
+        f"concat(array({_line('savings', 1, 'sv.service_name', None, 'sv.service_total')}), "
+        f"flatten(transform(coalesce(sv.Global, array()), sg -> transform(coalesce(sg.patterns, array()), sp -> {pattern}))))"
+    )
+    body = f"flatten(transform(coalesce({savings}, array()), sv -> {one}))"
+    heading = _line("heading", 0, "'Savings'", None, None)
+    return f"CASE WHEN size({body}) > 0 THEN concat(array({heading}), {body}) ELSE {body} END"
 
 
-def raw_line_array(bill: Column) -> Column:
+def raw_line_array_sql(bill: str) -> str:
     """The ordered raw statement lines of one bill struct (current layout)."""
-    charges = bill["Charges_by_service"]
-    mkt = charges["marketplace"]
-    mkt_lines = F.when(
-        F.coalesce(F.size(mkt), F.lit(0)) > 0,
-        F.concat(
-            F.array(_line("heading", 0, F.lit(STATEMENT_MARKETPLACE_PROVIDER), None, None)),
-            F.flatten(F.transform(mkt, lambda s: _service_lines(s, False))),
-        ),
-    ).otherwise(_no_lines())
-    aws_lines = F.concat(
-        F.array(_line("heading", 0, F.lit(FIRST_PARTY_PROVIDER), None, None)),
-        F.flatten(F.transform(by_cost_desc(charges["aws"]), lambda s: _service_lines(s, True))),
+    mkt = f"{bill}.Charges_by_service.marketplace"
+    mkt_heading = _line("heading", 0, text_literal(STATEMENT_MARKETPLACE_PROVIDER), None, None)
+    mkt_lines = (
+        f"CASE WHEN coalesce(size({mkt}), 0) > 0 THEN concat(array({mkt_heading}), "
+        f"flatten(transform({mkt}, s -> {_service_lines('s', False)}))) ELSE {_no_lines()} END"
     )
-    return F.concat(mkt_lines, aws_lines, _savings_lines(bill["Savings"]))
+    aws_heading = _line("heading", 0, text_literal(FIRST_PARTY_PROVIDER), None, None)
+    aws_lines = (
+        f"concat(array({aws_heading}), "
+        f"flatten(transform({by_cost_desc_sql(f'{bill}.Charges_by_service.aws')}, s -> {_service_lines('s', True)})))"
+    )
+    return f"concat({mkt_lines}, {aws_lines}, {_savings_lines(f'{bill}.Savings')})"
 
 
-def formatted_lines(raw: Column) -> Column:
+def formatted_lines_sql(raw: str) -> str:
     """Raw lines with the usage shown to two decimals and the amount in its money style."""
-    return F.transform(
-        raw,
-        lambda ln: F.struct(
-            ln["kind"].alias("kind"),
-            ln["level"].alias("level"),
-            ln["description"].alias("description"),
-            F.when(ln["usage"].isNotNull(), format_usage(ln["usage"])).alias("usage"),
-            ln["amount"].alias("amount"),
-            F.when(ln["style"] == "savings", money_savings(ln["amount"]))
-            .when(ln["style"].isNotNull(), money_body(ln["amount"]))
-            .alias("amount_text"),
-        ),
+    return (
+        f"transform({raw}, ln -> named_struct('kind', ln.kind, 'level', ln.level, 'description', ln.description, "
+        f"'usage', CASE WHEN ln.usage IS NOT NULL THEN {format_usage_sql('ln.usage')} END, "
+        f"'amount', ln.amount, "
+        f"'amount_text', CASE WHEN ln.style = 'savings' THEN {money_savings_sql('ln.amount')} "
+        f"WHEN ln.style IS NOT NULL THEN {money_body_sql('ln.amount')} END))"
     )
 
 
-def line_array(bill: Column) -> Column:
-    """The ordered, formatted statement lines of one bill struct."""
-    return formatted_lines(raw_line_array(bill))
-
-
 def with_lines(docs: DataFrame) -> DataFrame:
     """Adds ``lines``, built once per bill, so later steps refer to the column."""
-    raw = docs.select("*", raw_line_array(F.col("bill")).alias("_raw"))
-    return raw.select(*docs.columns, formatted_lines(F.col("_raw")).alias("lines"))
+    return query(
+        f"SELECT {names(docs.columns)}, {formatted_lines_sql('_raw')} AS lines "
+        f"FROM (SELECT *, {raw_line_array_sql('bill')} AS _raw FROM {{docs}}) d",
+        docs=docs,
+    )
 
 
 def statement_lines(docs: DataFrame) -> DataFrame:
     """One row per statement line: object_key, line_no (from 1), section fields and amount."""
-    exploded = with_lines(docs).select("object_key", F.posexplode("lines").alias("pos", "line"))
-    return exploded.select(
-        "object_key", (F.col("pos") + 1).alias("line_no"), *[F.col("line")[f].alias(f) for f in LINE_FIELDS]
+    fields = ", ".join(f"line.{f} AS {f}" for f in LINE_FIELDS)
+    return query(
+        f"SELECT object_key, pos + 1 AS line_no, {fields} "
+        "FROM (SELECT object_key, posexplode(lines) AS (pos, line) FROM {lines}) x",
+        lines=with_lines(docs),
     )
 
 
-def _sum_totals(services: Column) -> Column:
-    return F.aggregate(
-        F.coalesce(services, F.array()), F.lit(0).cast(AMOUNT), lambda acc, s: (acc + F.coalesce(s["service_total"], F.lit(0))).cast(AMOUNT)
+def _sum_totals_sql(services: str) -> str:
+    return (
+        f"aggregate(coalesce({services}, array()), CAST(0 AS {_AMOUNT}), "
+        f"(acc, x) -> CAST(acc + coalesce(x.service_total, 0) AS {_AMOUNT}))"
     )
 
 
-def grand_total(bill: Column) -> Column:
+def grand_total_sql(bill: str) -> str:
     """First-party plus marketplace service totals of a bill (absent marketplace counts 0)."""
-    charges = bill["Charges_by_service"]
-    return (_sum_totals(charges["aws"]) + _sum_totals(charges["marketplace"])).cast("decimal(28,10)")
-
-
-def header_columns(printed_on: _dt.date | str) -> list[Column]:
-    """Cover facts of a ``bill`` column, recomputed from its service lists."""
-    bill = F.col("bill")
-    details = bill["account_details"]
-    aws = bill["Charges_by_service"]["aws"]
-    mkt = bill["Charges_by_service"]["marketplace"]
-    top = F.get(by_cost_desc(aws), 0)
-    regions = F.flatten(
-        F.transform(
-            F.coalesce(aws, F.array()),
-            lambda s: F.transform(
-                F.coalesce(s["regions"], F.array()),
-                lambda r: F.struct((-r["region_total"]).alias("t"), s["service_name"].alias("s"), r["region"].alias("r")),
-            ),
-        )
-    )
-    top_region = F.get(F.sort_array(regions), 0)
-    top_mkt = F.get(by_cost_desc(mkt), 0)
+    charges = f"{bill}.Charges_by_service"
+    return f"CAST({_sum_totals_sql(charges + '.aws')} + {_sum_totals_sql(charges + '.marketplace')} AS decimal(28,10))"
+
+
+def grand_total(bill: str = "bill") -> Column:
+    """Column form of ``grand_total_sql`` for a bill struct column."""
+    return F.expr(grand_total_sql(bill))
+
+
+def _with_headers(docs: DataFrame, printed_on: _dt.date | str, keep: list[str]) -> DataFrame:
+    """``keep`` columns and the cover facts of a ``bill`` column, recomputed from its service lists."""
     printed = printed_on if isinstance(printed_on, str) else printed_on.isoformat()
     money = "decimal(28,10)"
-    return [
-        F.coalesce(details["Account_id"], F.lit("N/A")).alias("account_id"),
-        F.coalesce(details["billing_period"], F.lit("N/A")).alias("period_label"),
-        F.to_date(F.lit(printed)).alias("printed_on"),
-        grand_total(bill).alias("grand_total"),
-        top["service_name"].alias("top_service"),
-        top["service_total"].cast(money).alias("top_service_amount"),
-        top_region["r"].alias("top_region"),
-        (-top_region["t"]).cast(money).alias("top_region_amount"),
-        top_mkt["service_name"].alias("top_marketplace_product"),
-        top_mkt["service_total"].cast(money).alias("top_marketplace_amount"),
-    ]
+    aws, mkt = "bill.Charges_by_service.aws", "bill.Charges_by_service.marketplace"
+    regions = (
+        f"flatten(transform(coalesce({aws}, array()), hs -> transform(coalesce(hs.regions, array()), "
+        f"hr -> named_struct('t', -hr.region_total, 's', hs.service_name, 'r', hr.region))))"
+    )
+    return query(
+        f"""
+        SELECT {names(keep)},
+               coalesce(bill.account_details.Account_id, 'N/A') AS account_id,
+               coalesce(bill.account_details.billing_period, 'N/A') AS period_label,
+               to_date({text_literal(printed)}) AS printed_on,
+               {grand_total_sql("bill")} AS grand_total,
+               _top.service_name AS top_service,
+               CAST(_top.service_total AS {money}) AS top_service_amount,
+               _top_region.r AS top_region,
+               CAST(-_top_region.t AS {money}) AS top_region_amount,
+               _top_mkt.service_name AS top_marketplace_product,
+               CAST(_top_mkt.service_total AS {money}) AS top_marketplace_amount
+        FROM (SELECT *, get({by_cost_desc_sql(aws)}, 0) AS _top,
+                        get(sort_array({regions}), 0) AS _top_region,
+                        get({by_cost_desc_sql(mkt)}, 0) AS _top_mkt
+              FROM {{docs}}) d
+        """,
+        docs=docs,
+    )
 
 
 def statement_headers(docs: DataFrame, printed_on: _dt.date | str) -> DataFrame:
     """Cover facts of each statement: account, period, print date, grand total and leaders."""
-    return docs.select("object_key", *header_columns(printed_on))
-
-
-def _text_line(line: Column, width: int) -> Column:
-    indent = F.repeat(F.lit(" "), F.greatest(line["level"] - 1, F.lit(0)) * 2)
-    desc = F.concat(indent, F.coalesce(line["description"], F.lit("")))
-    desc_w = width - 44
-    return F.concat(
-        F.rpad(F.substring(desc, 1, desc_w), desc_w, " "),
-        F.lpad(F.coalesce(line["usage"], F.lit("")), 24, " "),
-        F.lpad(F.coalesce(line["amount_text"], F.lit("")), 20, " "),
-    )
+    return _with_headers(docs, printed_on, ["object_key"])
 
 
 COLUMN_HEADINGS = ("Description", "Usage Quantity", "Amount in USD")
@@ -252,41 +218,38 @@ def render_statements(docs: DataFrame, printed_on: _dt.date | str, page_size: in
     Long descriptions are cut to the description column; the full text stays
     in the bill document.
     """
-    heading = F.concat(
-        F.rpad(F.lit(COLUMN_HEADINGS[0]), width - 44, " "),
-        F.lpad(F.lit(COLUMN_HEADINGS[1]), 24, " "),
-        F.lpad(F.lit(COLUMN_HEADINGS[2]), 20, " "),
+    desc_w = width - 44
+    heading = COLUMN_HEADINGS[0].ljust(desc_w)[:desc_w] + COLUMN_HEADINGS[1].rjust(24)[:24] + COLUMN_HEADINGS[2].rjust(20)[:20]
+    rule = "-" * width
+    text_line = (
+        f"concat(rpad(substring(concat(repeat(' ', greatest(ln.level - 1, 0) * 2), coalesce(ln.description, '')), 1, {desc_w}), {desc_w}, ' '), "
+        f"lpad(coalesce(ln.usage, ''), 24, ' '), lpad(coalesce(ln.amount_text, ''), 20, ' '))"
     )
-    rule = F.repeat(F.lit("-"), width)
-    facts = with_lines(docs).select("object_key", "lines", *header_columns(printed_on))
-    body = facts.select("*", F.transform(F.col("lines"), lambda ln: _text_line(ln, width)).alias("_lines")).drop("lines")
-    n_pages = F.greatest(F.ceil(F.size("_lines") / F.lit(page_size)), F.lit(1)).cast("int")
-    pages = F.transform(
-        F.sequence(F.lit(0), n_pages - 1),
-        lambda p: F.array_join(F.concat(F.array(heading, rule), F.slice(F.col("_lines"), p * page_size + 1, page_size)), "\n"),
+    pages = (
+        f"transform(sequence(0, _n - 1), pg -> array_join(concat(array({text_literal(heading)}, {text_literal(rule)}), "
+        f"slice(_lines, pg * {page_size} + 1, {page_size})), {text_literal(chr(10))}))"
     )
 
-    def fact(label: str, name: Column, amount: Column) -> Column:
-        return F.concat(F.lit(label), F.coalesce(name, F.lit("N/A")), F.lit("  "), F.coalesce(money_cover(amount), F.lit("")))
-
-    cover = F.array_join(
-        F.array(
-            F.lit("AWS Estimated Bill Summary"),
-            F.concat(F.lit("Account: "), F.col("account_id")),
-            F.concat(F.lit("Billing period: "), F.col("period_label")),
-            F.concat(F.lit("Date printed: "), F.date_format(F.col("printed_on"), "MMM dd, yyyy")),
-            F.lit(""),
-            F.concat(F.lit("Total: "), money_cover(F.col("grand_total"))),
-            fact("Highest service: ", F.col("top_service"), F.col("top_service_amount")),
-            fact("Highest region: ", F.col("top_region"), F.col("top_region_amount")),
-            fact("Highest marketplace product: ", F.col("top_marketplace_product"), F.col("top_marketplace_amount")),
-        ),
-        "\n",
+    def fact(label: str, name: str, amount: str) -> str:
+        return f"concat({text_literal(label)}, coalesce({name}, 'N/A'), '  ', coalesce({money_cover_sql(amount)}, ''))"
+
+    cover = (
+        "array_join(array('AWS Estimated Bill Summary', concat('Account: ', account_id), "
+        "concat('Billing period: ', period_label), concat('Date printed: ', date_format(printed_on, 'MMM dd, yyyy')), '', "
+        f"concat('Total: ', {money_cover_sql('grand_total')}), "
+        f"{fact('Highest service: ', 'top_service', 'top_service_amount')}, "
+        f"{fact('Highest region: ', 'top_region', 'top_region_amount')}, "
+        f"{fact('Highest marketplace product: ', 'top_marketplace_product', 'top_marketplace_amount')}), "
+        f"{text_literal(chr(10))})"
     )
-    return body.select(
-        "object_key",
-        "account_id",
-        "period_label",
-        (n_pages + 1).alias("pages"),
-        F.concat(cover, F.lit("\n\f\n"), F.array_join(pages, "\n\f\n"), F.lit("\n")).alias("text"),
+    brk = text_literal("\n\f\n")
+    facts = _with_headers(with_lines(docs), printed_on, ["object_key", "lines"])
+    return query(
+        f"""
+        SELECT object_key, account_id, period_label, _n + 1 AS pages,
+               concat({cover}, {brk}, array_join({pages}, {brk}), {text_literal(chr(10))}) AS text
+        FROM (SELECT *, CAST(greatest(ceil(size(_lines) / {page_size}), 1) AS INT) AS _n
+              FROM (SELECT *, transform(lines, ln -> {text_line}) AS _lines FROM {{facts}}) a) b
+        """,
+        facts=facts,
     )
