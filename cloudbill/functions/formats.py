@@ -58,6 +58,13 @@ def money_savings(amount: str | Column) -> Column:
     return F.concat(F.lit("USD ("), two_places(col_(amount)), F.lit(")"))
 
 
+def usage_with_units_sql(amount: str, unit: str) -> str:
+    """Spark SQL text of ``usage_with_units``."""
+    text = f"CAST(CAST({amount} AS {WIDE}) AS STRING)"
+    plain = f"regexp_replace(regexp_replace({text}, '0+$', ''), '\\\\.$', '.0')"
+    return f"concat({plain}, ' ', coalesce({unit}, ''))"
+
+
 def two_places_sql(amount: str) -> str:
     """Spark SQL text of ``two_places``."""
     return f"CAST(CAST(round(CAST({amount} AS {WIDE}), 2) AS decimal(38,2)) AS STRING)"

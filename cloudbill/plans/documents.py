@@ -16,138 +16,83 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.formats import usage_with_units
+from ..functions.formats import usage_with_units_sql
 from ..functions.keys import period_start
 from ..functions.labels import FIRST_PARTY_PROVIDER
 from ..functions.paths import artifact_path
-from ..functions.periods import period_label
+from ..functions.periods import period_label_sql
 from ..operators import breakdowns as B
 from ..operators import rollups as R
 from ..operators import totals as TT
-from ..operators.ledger import BILL_KEY, BILL_ROWS_SQL, COST_COLUMN, VIEW_KEY, money_sum, reduce_rows
+from ..operators.ledger import BILL_KEY, BILL_ROWS_SQL, COST_COLUMN, VIEW_KEY, money_sum, money_sum_sql, reduce_rows
 from ..operators.rollups import TOP_MARKETPLACE_SQL, TOP_REGION_SQL, TOP_SERVICE_SQL
-
-def EMPTY() -> F.Column:
-    return F.array().cast("array<string>")
-
-
-def _sorted_values(entries: F.Column) -> F.Column:
-    """Values of ``struct(pos, v)`` entries in ``pos`` order."""
-    return F.transform(F.sort_array(entries), lambda e: e["v"])
-
+from ..sql import names, query, text_literal
 
 def nest_charges(positioned: DataFrame, cost_name: str = "line_item_unblended_cost") -> DataFrame:
-    """One row per (bill, provider) with its services as nested arrays, in display order."""
-    item = F.struct(
-        F.col("line_item_line_item_description").alias("line_item_line_item_description"),
-        F.col("label").alias("line_item_usage_type_customized"),
-        usage_with_units("usage", "pricing_unit").alias("line_item_usage_amount_with_units"),
-        F.col("cost").alias(cost_name),
-    )
-    node = [*VIEW_KEY, "provider", "service", "scope", "region"]
-    groups = positioned.groupBy(*node, "pattern").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("position").alias("pos"), item.alias("v")))).alias("_items"),
-        money_sum("cost").alias("total"),
-        F.min("position").alias("first"),
-    )
-    items_of = F.transform(F.col("_items"), lambda e: e["v"])
-    regions = groups.groupBy(*node).agg(
-        F.collect_list(
-            F.when(
-                F.col("pattern").isNotNull(),
-                F.struct(
-                    F.col("first").alias("pos"),
-                    F.struct(
-                        F.col("pattern").alias("pattern"),
-                        F.col("total").alias("pattern_total"),
-                        items_of.alias("line_items"),
-                    ).alias("v"),
-                ),
-            )
-        ).alias("_patterns"),
-        F.flatten(F.collect_list(F.when(F.col("pattern").isNull(), items_of))).alias("line_items"),
-        money_sum("total").alias("total"),
-        F.min("first").alias("first"),
-    )
-    patterns = _sorted_values(F.col("_patterns"))
-    services = regions.groupBy(*VIEW_KEY, "provider", "service").agg(
-        F.collect_list(
-            F.when(
-                F.col("scope") == "region",
-                F.struct(
-                    F.col("first").alias("pos"),
-                    F.struct(
-                        F.col("region").alias("region"),
-                        F.col("total").alias("region_total"),
-                        patterns.alias("patterns"),
-                        F.col("line_items").alias("line_items"),
-                    ).alias("v"),
-                ),
-            )
-        ).alias("_regions"),
-        F.collect_list(
-            F.when(
-                F.col("scope") == "global",
-                F.struct(
-                    F.col("total").alias("Global_total"),
-                    patterns.alias("patterns"),
-                    F.col("line_items").alias("line_items"),
-                ),
-            )
-        ).alias("Global"),
-        money_sum("total").alias("service_total"),
-    )
-    service = F.struct(
-        F.col("service").alias("service_name"),
-        F.col("service_total").alias("service_total"),
-        _sorted_values(F.col("_regions")).alias("regions"),
-        F.col("Global").alias("Global"),
+    """One row per (bill, provider) with its services as nested arrays, in display order.
+
+    Each level collects ``(position, value)`` pairs and sorts them, so lists
+    follow the display order whatever order rows arrive in.
+    """
+    node = names([*VIEW_KEY, "provider", "service", "scope", "region"])
+    item = (
+        "named_struct('line_item_line_item_description', line_item_line_item_description, "
+        "'line_item_usage_type_customized', label, "
+        f"'line_item_usage_amount_with_units', {usage_with_units_sql('usage', 'pricing_unit')}, "
+        f"{text_literal(cost_name)}, cost)"
     )
-    return services.groupBy(*VIEW_KEY, "provider").agg(
-        _sorted_values(
-            F.collect_list(
-                F.struct(
-                    F.struct((-F.col("service_total")).alias("t"), F.col("service").alias("name")).alias("pos"),
-                    service.alias("v"),
-                )
-            )
-        ).alias("services")
+    patterns = "transform(sort_array(_patterns), e -> e.v)"
+    return query(
+        f"""
+        WITH groups AS (
+          SELECT {node}, pattern,
+                 sort_array(collect_list(named_struct('pos', position, 'v', {item}))) AS _items,
+                 {money_sum_sql("cost")} AS total, min(position) AS first
+          FROM {{positioned}} GROUP BY {node}, pattern),
+        regions AS (
+          SELECT {node},
+                 collect_list(CASE WHEN pattern IS NOT NULL THEN named_struct('pos', first, 'v',
+                   named_struct('pattern', pattern, 'pattern_total', total, 'line_items', transform(_items, e -> e.v))) END) AS _patterns,
+                 flatten(collect_list(CASE WHEN pattern IS NULL THEN transform(_items, e -> e.v) END)) AS line_items,
+                 {money_sum_sql("total")} AS total, min(first) AS first
+          FROM groups GROUP BY {node}),
+        services AS (
+          SELECT {names(VIEW_KEY)}, provider, service,
+                 collect_list(CASE WHEN scope = 'region' THEN named_struct('pos', first, 'v',
+                   named_struct('region', region, 'region_total', total, 'patterns', {patterns}, 'line_items', line_items)) END) AS _regions,
+                 collect_list(CASE WHEN scope = 'global' THEN
+                   named_struct('Global_total', total, 'patterns', {patterns}, 'line_items', line_items) END) AS Global,
+                 {money_sum_sql("total")} AS service_total
+          FROM regions GROUP BY {names(VIEW_KEY)}, provider, service)
+        SELECT {names(VIEW_KEY)}, provider,
+               transform(sort_array(collect_list(named_struct(
+                 'pos', named_struct('t', -service_total, 'name', service),
+                 'v', named_struct('service_name', service, 'service_total', service_total,
+                                   'regions', transform(sort_array(_regions), e -> e.v), 'Global', Global)))),
+                 e -> e.v) AS services
+        FROM services GROUP BY {names(VIEW_KEY)}, provider
+        """,
+        positioned=positioned,
     )
 
 
 def savings_section(discounts: DataFrame) -> DataFrame:
     """The bill's Savings list: covered usage total with one pattern per product code."""
-    codes = discounts.where(~F.col("is_total")).groupBy(*BILL_KEY).agg(
-        F.sort_array(
-            F.collect_list(
-                F.struct(
-                    F.col("product_code").alias("pos"),
-                    F.struct(
-                        F.col("product_code").alias("pattern"),
-                        F.col("cost").alias("pattern_total"),
-                        EMPTY().alias("line_items"),
-                    ).alias("v"),
-                )
-            )
-        ).alias("_p")
-    )
-    totals = discounts.where(F.col("is_total")).select(*BILL_KEY, F.col("cost").alias("total"))
-    joined = totals.join(codes, BILL_KEY, "left")
-    return joined.select(
-        *BILL_KEY,
-        F.array(
-            F.struct(
-                F.lit("Savings Plans Discounts").alias("service_name"),
-                F.col("total").alias("service_total"),
-                EMPTY().alias("regions"),
-                F.array(
-                    F.struct(
-                        F.col("total").alias("Global_total"),
-                        F.transform(F.col("_p"), lambda e: e["v"]).alias("patterns"),
-                    )
-                ).alias("Global"),
-            )
-        ).alias("Savings"),
+    return query(
+        f"""
+        WITH codes AS (
+          SELECT {names(BILL_KEY)},
+                 sort_array(collect_list(named_struct('pos', product_code, 'v', named_struct(
+                   'pattern', product_code, 'pattern_total', cost, 'line_items', CAST(array() AS array<string>))))) AS _p
+          FROM {{discounts}} WHERE NOT is_total GROUP BY {names(BILL_KEY)}),
+        totals AS (SELECT {names(BILL_KEY)}, cost AS total FROM {{discounts}} WHERE is_total)
+        SELECT t.account_id, t.billing_period,
+               array(named_struct('service_name', 'Savings Plans Discounts', 'service_total', t.total,
+                                  'regions', CAST(array() AS array<string>),
+                                  'Global', array(named_struct('Global_total', t.total, 'patterns', transform(c._p, e -> e.v))))) AS Savings
+        FROM totals t LEFT JOIN codes c ON t.account_id = c.account_id AND t.billing_period = c.billing_period
+        """,
+        discounts=discounts,
     )
 
 
@@ -254,27 +199,21 @@ def bill_structs(bills: BillSet) -> DataFrame:
         .join(top_s, BILL_KEY, "left")
         .join(top_r, BILL_KEY, "left")
     )
-    bill = F.struct(
-        F.struct(
-            F.col("marketplace").alias("marketplace"),
-            F.coalesce(F.col("aws"), F.array()).alias("aws"),
-        ).alias("Charges_by_service"),
-        F.struct(
-            F.col("account_id").alias("Account_id"),
-            period_label("billing_period").alias("billing_period"),
-            F.col("total_cost").alias("total_cost"),
-        ).alias("account_details"),
-        F.coalesce(F.col("Savings"), F.array()).alias("Savings"),
-        F.col("AWS_estimated_bill_summary").alias("AWS_estimated_bill_summary"),
-        F.struct(
-            F.lit(FIRST_PARTY_PROVIDER).alias("service_provider"),
-            F.col("service").alias("service_name"),
-            F.col("service_total").alias("service_total"),
-            F.col("region").alias("region_name"),
-            F.col("region_total").alias("region_total"),
-        ).alias("Highest_estimated_cost_by_service_provider"),
+    return query(
+        f"""
+        SELECT account_id, billing_period, named_struct(
+          'Charges_by_service', named_struct('marketplace', marketplace, 'aws', coalesce(aws, array())),
+          'account_details', named_struct('Account_id', account_id, 'billing_period', {period_label_sql("billing_period")},
+                                          'total_cost', total_cost),
+          'Savings', coalesce(Savings, array()),
+          'AWS_estimated_bill_summary', AWS_estimated_bill_summary,
+          'Highest_estimated_cost_by_service_provider', named_struct(
+            'service_provider', {text_literal(FIRST_PARTY_PROVIDER)}, 'service_name', service,
+            'service_total', service_total, 'region_name', region, 'region_total', region_total)) AS bill
+        FROM {{doc}}
+        """,
+        doc=doc,
     )
-    return doc.select(*BILL_KEY, bill.alias("bill"))
 
 
 def legacy_bill(bill: F.Column) -> F.Column:
