@@ -3,8 +3,8 @@
 A route depends on the other rows of the same service in the same bill (one
 blank location sends a whole service to 'global'), so it is computed per
 (bill, service): as a table with one row per bill and service
-(``route_services``), or, inside the line-item plan, as a window over the
-pre-aggregated rows of each service, which needs no second ledger scan.
+(``route_services``), or, inside the line-item plan, as that table joined
+back to the pre-aggregated rows.
 """
 
 from __future__ import annotations
@@ -86,16 +86,26 @@ def route_of_sql(service: str, blank: str, rules: RouteRules = BY_NAME) -> str:
 def with_routes(reduced_aws: DataFrame, rules: RouteRules = BY_NAME) -> DataFrame:
     """Pre-aggregated first-party rows with the ``route`` of their (bill, service).
 
-    The blank flag is a window maximum over the service's reduced rows, so
-    the ledger is scanned once; a window partition holds one service's
-    distinct items of one bill, not its ledger rows.
+    The blank flag is aggregated per (bill, service), combined map-side
+    before its shuffle, and joined back on that key.  The flag table has one
+    row per bill and service, so the planner broadcasts it while it is small
+    and otherwise splits a hot account's partitions in the skew-join step; a
+    window would sort all of a hot service's rows in one task.  When the
+    rows come straight from the ledger, the flag side is a second scan of
+    only the key, service and location columns; a checkpointed bill set
+    serves both sides from its stored rows.
     """
-    blank = f"max({blank_location_sql()}) OVER (PARTITION BY {names(VIEW_KEY)}, service)"
+    key = [*VIEW_KEY, "service"]
+    on = " AND ".join(f"r.{c} = b.{c}" for c in key)
     return query(
-        f"SELECT *, {route_of_sql('service', 'blank', rules)} AS route "
-        f"FROM (SELECT *, {blank} AS blank FROM {{rows}}) r",
+        f"""
+        SELECT r.*, {route_of_sql('r.service', 'b.blank', rules)} AS route
+        FROM {{rows}} r
+        JOIN (SELECT {names(key)}, max({blank_location_sql()}) AS blank FROM {{rows}} GROUP BY {names(key)}) b
+          ON {on}
+        """,
         rows=reduced_aws,
-    ).drop("blank")
+    )
 
 
 def services_of_routes(routes: set[str], rules: RouteRules = BY_NAME) -> list[str] | None:
