@@ -7,64 +7,62 @@ service, region or product of a bill, never ledger rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from .breakdowns import BILL_LINE_ITEMS_SQL, MARKETPLACE_ITEMS_SQL
-from .ledger import BILL_KEY, BILL_ROWS_SQL, VIEW_KEY, money_sum
+from ..sql import names, query
+from .ledger import BILL_KEY, BILL_ROWS_SQL, VIEW_KEY, money_sum_sql
 from .totals import SERVICE_TOTALS_SQL
 
 
 def hierarchy_subtotals(leaves: DataFrame) -> DataFrame:
     """Service, region (or 'Global') and pattern subtotals of every bill's items, as grouping sets."""
-    keyed = leaves.withColumn(
-        "region_key", F.when(F.col("scope") == "global", F.lit("Global")).otherwise(F.col("region"))
-    )
-    base = [*VIEW_KEY, "provider", "service"]
-    sets = keyed.groupingSets(
-        [base, [*base, "region_key"], [*base, "region_key", "pattern"]], *base, "region_key", "pattern"
-    ).agg(
-        money_sum("cost").alias("cost"),
-        F.grouping("region_key").alias("_gr"),
-        F.grouping("pattern").alias("_gp"),
-    )
-    level = F.when(F.col("_gr") == 1, F.lit("service")).when(F.col("_gp") == 1, F.lit("region")).otherwise(F.lit("pattern"))
-    out = sets.withColumn("level", level).where((F.col("level") != "pattern") | F.col("pattern").isNotNull())
-    return out.select(
-        *VIEW_KEY,
-        "level",
-        "provider",
-        "service",
-        F.col("region_key").alias("region"),
-        "pattern",
-        "cost",
+    base = names([*VIEW_KEY, "provider", "service"])
+    return query(
+        f"""
+        SELECT {names(VIEW_KEY)}, level, provider, service, region_key AS region, pattern, cost FROM (
+          SELECT {base}, region_key, pattern, {money_sum_sql("cost")} AS cost,
+                 CASE WHEN grouping(region_key) = 1 THEN 'service'
+                      WHEN grouping(pattern) = 1 THEN 'region' ELSE 'pattern' END AS level
+          FROM (SELECT *, CASE WHEN scope = 'global' THEN 'Global' ELSE region END AS region_key FROM {{leaves}}) k
+          GROUP BY GROUPING SETS (({base}), ({base}, region_key), ({base}, region_key, pattern))) g
+        WHERE level <> 'pattern' OR pattern IS NOT NULL
+        """,
+        leaves=leaves,
     )
 
 
-def _top1(df: DataFrame, order: list[F.Column], partition: list[str] = VIEW_KEY) -> DataFrame:
-    w = Window.partitionBy(*partition).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+def _top1(df: DataFrame, order: str, partition: list[str] = VIEW_KEY) -> DataFrame:
+    """The first row of each ``partition`` group by ``order`` (SQL ORDER BY text)."""
+    return query(
+        f"SELECT * EXCEPT (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY {names(partition)} ORDER BY {order}) AS _rn "
+        "FROM {df}) t WHERE _rn = 1",
+        df=df,
+    )
 
 
 def top_service(service_totals: DataFrame) -> DataFrame:
     """Costliest first-party service of each bill; ties go to the smallest name."""
-    return _top1(service_totals, [F.col("service_total").desc(), F.col("service").asc()], partition=BILL_KEY)
+    return _top1(service_totals, "service_total DESC, service ASC", partition=BILL_KEY)
 
 
 def rank_services(service_totals: DataFrame) -> DataFrame:
     """Services of each bill numbered from 1 by cost descending, then name."""
-    w = Window.partitionBy(*BILL_KEY).orderBy(F.col("service_total").desc(), F.col("service").asc())
-    return service_totals.withColumn("rank", F.row_number().over(w))
+    return query(
+        f"SELECT *, row_number() OVER (PARTITION BY {names(BILL_KEY)} ORDER BY service_total DESC, service ASC) AS rank "
+        "FROM {totals}",
+        totals=service_totals,
+    )
 
 
 def top_region(subtotals: DataFrame) -> DataFrame:
     """Costliest first-party (service, region) subtotal of each bill, 'Global' nodes left out."""
-    regions = subtotals.where(
-        (F.col("level") == "region") & (F.col("provider") == "aws") & (F.col("region") != "Global")
-    ).select(*BILL_KEY, "service", "region", F.col("cost").alias("region_total"))
-    return _top1(
-        regions, [F.col("region_total").desc(), F.col("service").asc(), F.col("region").asc()], partition=BILL_KEY
+    regions = query(
+        f"SELECT {names(BILL_KEY)}, service, region, cost AS region_total FROM {{subtotals}} "
+        "WHERE level = 'region' AND provider = 'aws' AND region <> 'Global'",
+        subtotals=subtotals,
     )
+    return _top1(regions, "region_total DESC, service ASC, region ASC", partition=BILL_KEY)
 
 
 def top_marketplace(marketplace_items: DataFrame, bills: DataFrame) -> DataFrame:
@@ -73,37 +71,52 @@ def top_marketplace(marketplace_items: DataFrame, bills: DataFrame) -> DataFrame
     ``marketplace_items`` has product, region_name and cost per item;
     ``bills`` lists the bill keys to report on.
     """
-    products = marketplace_items.groupBy(*BILL_KEY, "product").agg(money_sum("cost").alias("product_total"))
-    best_product = _top1(products, [F.col("product_total").desc(), F.col("product").asc_nulls_last()], BILL_KEY)
-    pairs = marketplace_items.groupBy(*BILL_KEY, F.col("product").alias("pair_product"), F.col("region_name").alias("pair_region")).agg(
-        money_sum("cost").alias("pair_total")
+    key = names(BILL_KEY)
+    products = query(
+        f"SELECT {key}, product, {money_sum_sql('cost')} AS product_total FROM {{items}} GROUP BY {key}, product",
+        items=marketplace_items,
     )
-    best_pair = _top1(
-        pairs,
-        [F.col("pair_total").desc(), F.col("pair_product").asc_nulls_last(), F.col("pair_region").asc_nulls_last()],
-        BILL_KEY,
+    pairs = query(
+        f"SELECT {key}, product AS pair_product, region_name AS pair_region, {money_sum_sql('cost')} AS pair_total "
+        f"FROM {{items}} GROUP BY {key}, product, region_name",
+        items=marketplace_items,
     )
-    keys = bills.select(*BILL_KEY).distinct()
-    return (
-        keys.join(best_product, BILL_KEY, "left")
-        .join(best_pair, BILL_KEY, "left")
-        .select(*BILL_KEY, "product", "product_total", "pair_product", "pair_region", "pair_total")
+    best_product = _top1(products, "product_total DESC, product ASC NULLS LAST", BILL_KEY)
+    best_pair = _top1(pairs, "pair_total DESC, pair_product ASC NULLS LAST, pair_region ASC NULLS LAST", BILL_KEY)
+    return query(
+        f"""
+        SELECT k.account_id, k.billing_period, p.product, p.product_total, q.pair_product, q.pair_region, q.pair_total
+        FROM (SELECT DISTINCT {key} FROM {{bills}}) k
+        LEFT JOIN {{best_product}} p ON k.account_id = p.account_id AND k.billing_period = p.billing_period
+        LEFT JOIN {{best_pair}} q ON k.account_id = q.account_id AND k.billing_period = q.billing_period
+        """,
+        bills=bills,
+        best_product=best_product,
+        best_pair=best_pair,
     )
 
 
 def audit_unprocessed(rows: DataFrame, leaves: DataFrame) -> DataFrame:
     """Rows no service claimed (first party, NULL service name), and the account-to-items gap."""
-    unclaimed = (F.col("provider") == "aws") & F.col("product_servicename").isNull()
-    per_bill = rows.groupBy(*BILL_KEY).agg(
-        F.coalesce(F.sum(F.when(unclaimed, F.col("n"))), F.lit(0)).cast("long").alias("unclaimed_rows"),
-        F.coalesce(F.sum(F.when(unclaimed, F.col("cost"))), F.lit(0)).cast("decimal(28,10)").alias("unclaimed_cost"),
-        money_sum("cost").alias("account_total"),
-    )
-    leaf_totals = leaves.groupBy(*BILL_KEY).agg(money_sum("cost").alias("leaf_total"))
-    joined = per_bill.join(leaf_totals, BILL_KEY, "left").withColumn(
-        "leaf_total", F.coalesce(F.col("leaf_total"), F.lit(0)).cast("decimal(28,10)")
+    key = names(BILL_KEY)
+    unclaimed = "provider = 'aws' AND product_servicename IS NULL"
+    return query(
+        f"""
+        WITH per_bill AS (
+          SELECT {key},
+                 CAST(coalesce(sum(CASE WHEN {unclaimed} THEN n END), 0) AS BIGINT) AS unclaimed_rows,
+                 CAST(coalesce(sum(CASE WHEN {unclaimed} THEN cost END), 0) AS decimal(28,10)) AS unclaimed_cost,
+                 {money_sum_sql("cost")} AS account_total
+          FROM {{rows}} GROUP BY {key}),
+        leaf_totals AS (SELECT {key}, {money_sum_sql("cost")} AS leaf_total FROM {{leaves}} GROUP BY {key})
+        SELECT b.account_id, b.billing_period, unclaimed_rows, unclaimed_cost, account_total,
+               CAST(coalesce(leaf_total, 0) AS decimal(28,10)) AS leaf_total,
+               CAST(account_total - coalesce(leaf_total, 0) AS decimal(28,10)) AS gap
+        FROM per_bill b LEFT JOIN leaf_totals l ON b.account_id = l.account_id AND b.billing_period = l.billing_period
+        """,
+        rows=rows,
+        leaves=leaves,
     )
-    return joined.withColumn("gap", (F.col("account_total") - F.col("leaf_total")).cast("decimal(28,10)"))
 
 
 # ---------------------------------------------------------------- reference SQL
