@@ -435,7 +435,8 @@ def artifact_paths(spark: SparkSession, root: str, base_url: str = DEFAULT_BASE_
 
 
 def nest_charges(spark: SparkSession, root: str) -> DataFrame:
-    bills = _bills(spark, root).materialize()
+    """Nested charges of every bill; one read path from ledger to output, so nothing is checkpointed."""
+    bills = _bills(spark, root)
     nested = D.nest_charges(bills.positioned)
     return nested.select("account_id", "billing_period", "provider", "services", F.to_json("services").alias("services_json"))
 
