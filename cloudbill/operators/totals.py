@@ -14,7 +14,8 @@ from ..functions.labels import FIRST_PARTY_PROVIDER, MARKETPLACE_PROVIDER
 from ..functions.locations import is_blank_location
 from ..functions.periods import is_month_boundary, period_label, span_label
 from ..schema import MONEY
-from .ledger import BILL_KEY, BILL_ROWS_SQL, money_sum
+from ..sql import names, query, text_literal
+from .ledger import BILL_KEY, BILL_ROWS_SQL, money_sum, money_sum_sql
 
 def _aws() -> F.Column:
     return F.col("provider") == "aws"
@@ -30,35 +31,39 @@ def _csum(cond: F.Column, c: str = "cost") -> F.Column:
 
 def account_totals(rows: DataFrame) -> DataFrame:
     """Total cost of each bill, marketplace included."""
-    return rows.groupBy(*BILL_KEY).agg(money_sum("cost").alias("total_cost"))
+    key = names(BILL_KEY)
+    return query(f"SELECT {key}, {money_sum_sql('cost')} AS total_cost FROM {{rows}} GROUP BY {key}", rows=rows)
 
 
 def provider_totals(rows: DataFrame) -> DataFrame:
     """The bill summary entries: marketplace first when present, first party always."""
-    per_bill = rows.groupBy(*BILL_KEY).agg(
-        _csum(_mkt()).alias("mkt"), _csum(_aws()).alias("aws"), F.max(_mkt().cast("int")).alias("has_mkt")
+    key = names(BILL_KEY)
+    money = MONEY.simpleString()
+    return query(
+        f"""
+        WITH b AS (
+          SELECT {key},
+                 CAST(coalesce(sum(CASE WHEN provider = 'marketplace' THEN cost END), 0) AS {money}) AS mkt,
+                 CAST(coalesce(sum(CASE WHEN provider = 'aws' THEN cost END), 0) AS {money}) AS aws,
+                 max(CAST(provider = 'marketplace' AS INT)) AS has_mkt
+          FROM {{rows}} GROUP BY {key})
+        SELECT {key}, 1 AS position, {text_literal(MARKETPLACE_PROVIDER)} AS service_provider, mkt AS service_total
+        FROM b WHERE has_mkt = 1
+        UNION ALL
+        SELECT {key}, has_mkt + 1 AS position, {text_literal(FIRST_PARTY_PROVIDER)} AS service_provider, aws AS service_total
+        FROM b
+        """,
+        rows=rows,
     )
-    mkt = per_bill.where(F.col("has_mkt") == 1).select(
-        *BILL_KEY,
-        F.lit(1).alias("position"),
-        F.lit(MARKETPLACE_PROVIDER).alias("service_provider"),
-        F.col("mkt").alias("service_total"),
-    )
-    aws = per_bill.select(
-        *BILL_KEY,
-        (F.col("has_mkt") + 1).alias("position"),
-        F.lit(FIRST_PARTY_PROVIDER).alias("service_provider"),
-        F.col("aws").alias("service_total"),
-    )
-    return mkt.unionByName(aws)
 
 
 def service_totals(rows: DataFrame) -> DataFrame:
     """First-party cost and row count per service, every line-item type included."""
-    return (
-        rows.where(_aws())
-        .groupBy(*BILL_KEY, "service")
-        .agg(money_sum("cost").alias("service_total"), F.sum("n").alias("rows"))
+    key = names([*BILL_KEY, "service"])
+    return query(
+        f"SELECT {key}, {money_sum_sql('cost')} AS service_total, sum(n) AS rows FROM {{rows}} "
+        f"WHERE provider = 'aws' GROUP BY {key}",
+        rows=rows,
     )
 
 
