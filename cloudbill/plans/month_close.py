@@ -92,9 +92,16 @@ def run_month_closes(
     logged = billing_log.where((F.col("status") == "SUCCESS") & F.col("billing_period").isin(recs)).select(
         trimmed_account("account_num").alias("account_id"), F.col("billing_period").alias("record_period")
     )
-    done = logged.unionByName(stored)
-    already = grid.join(done, ["account_id", "record_period"], "semi").checkpoint(eager=True)
-    pending = grid.join(done, ["account_id", "record_period"], "left_anti").checkpoint(eager=True)
+    done = logged.unionByName(stored).distinct().withColumn("_done", F.lit(True))
+    # One checkpoint holds every (account, month) of the run with whether it
+    # was already billed, so both sets come from the same stored snapshot.
+    marked = (
+        grid.join(done, ["account_id", "record_period"], "left")
+        .select("account_id", "record_period", F.coalesce(F.col("_done"), F.lit(False)).alias("_done"))
+        .checkpoint(eager=True)
+    )
+    already = marked.where(F.col("_done")).drop("_done")
+    pending = marked.where(~F.col("_done")).drop("_done")
 
     wanted = pending.select("account_id", F.substring("record_period", 1, 7).alias("billing_period"))
     ledger = scan_billing_group(spark, ledger_path, periods=periods, accounts=pending.select("account_id").distinct())
