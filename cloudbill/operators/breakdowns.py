@@ -207,21 +207,18 @@ def with_positions(leaves: DataFrame) -> DataFrame:
 
 def marketplace_breakdown(leaves: DataFrame) -> DataFrame:
     """Marketplace items with a position within the bill (description, usage type, product, unit, region)."""
-    mkt = leaves.where(F.col("route") == "marketplace")
-    w = Window.partitionBy(*VIEW_KEY).orderBy(
-        *[_asc(F.col(c)) for c in ("line_item_line_item_description", "line_item_usage_type", "service", "pricing_unit", "region")]
+    order = ", ".join(
+        f"{c} ASC NULLS LAST"
+        for c in ("line_item_line_item_description", "line_item_usage_type", "service", "pricing_unit", "region")
     )
-    return mkt.select(
-        *BILL_KEY,
-        F.col("service").alias("product"),
-        F.col("region").alias("region_name"),
-        "pattern",
-        "line_item_line_item_description",
-        "line_item_usage_type",
-        "pricing_unit",
-        "usage",
-        "cost",
-        F.row_number().over(w).alias("position"),
+    return query(
+        f"""
+        SELECT {names(BILL_KEY)}, service AS product, region AS region_name, pattern,
+               line_item_line_item_description, line_item_usage_type, pricing_unit, usage, cost,
+               row_number() OVER (PARTITION BY {names(VIEW_KEY)} ORDER BY {order}) AS position
+        FROM {{leaves}} WHERE route = 'marketplace'
+        """,
+        leaves=leaves,
     )
 
 
