@@ -29,6 +29,8 @@ from cloudbill.sql import query
 PERCENT = 85
 TREES = 12
 DEPTH = 8
+#: Depth at which nodes are counted first.  One token is often part of a passage that many documents share, two seldom are.
+FIRST_DEPTH = 2
 TOKENS = 128
 #: Largest node that is compared exhaustively, in classes.
 NODE_LIMIT = 400
@@ -118,17 +120,20 @@ def _candidate_links(classes: DataFrame, work: w.WorkTables, percent: float, tre
     doubled = round(1000 * (100 / percent - 1))
     frontier = query(f"SELECT doc_id, tokens, explode(transform(sequence(1, {trees}), t -> xxhash64(t))) AS node FROM {{c}}", c=classes)
     found = None
-    for level in range(1, depth + 1):
-        children = query(
-            f"""
-            SELECT doc_id, xxhash64(node, place, substring(tokens, 4 * place + 1, 4)) AS node
-            FROM (SELECT doc_id, tokens, node, explode(
-                    CASE WHEN pmod(xxhash64(node, 'two'), 1000) < {doubled}
-                         THEN array_distinct(array(pmod(xxhash64(node, 'a'), {TOKENS}), pmod(xxhash64(node, 'b'), {TOKENS})))
-                         ELSE array(pmod(xxhash64(node, 'a'), {TOKENS})) END) AS place
-                  FROM {{f}})""",
-            f=frontier,
-        )
+    for level in range(min(FIRST_DEPTH, depth), depth + 1):
+        children = frontier
+        for _ in range(min(FIRST_DEPTH, depth) if found is None else 1):
+            children = query(
+                f"""
+                SELECT doc_id, tokens, xxhash64(node, place, substring(tokens, 4 * place + 1, 4)) AS node
+                FROM (SELECT doc_id, tokens, node, explode(
+                        CASE WHEN pmod(xxhash64(node, 'two'), 1000) < {doubled}
+                             THEN array_distinct(array(pmod(xxhash64(node, 'a'), {TOKENS}), pmod(xxhash64(node, 'b'), {TOKENS})))
+                             ELSE array(pmod(xxhash64(node, 'a'), {TOKENS})) END) AS place
+                      FROM {{f}})""",
+                f=children,
+            )
+        children = children.select("doc_id", "node")
         sizes = children.groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("least")).where("n > 1")
         nodes = work.keep(f"nodes-{level}", children.join(sizes, "node"))
         small = nodes.where(F.col("n") <= node_limit).select("node", "doc_id").join(classes.select("doc_id", "tokens"), "doc_id")
