@@ -21,14 +21,31 @@ def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def _byte_characters() -> list[str]:
+    """The character that a byte-level vocabulary writes for each byte: itself if it is visible, else one from 256 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return [chr(b) if b in visible else chr(256 + hidden.index(b)) for b in range(256)]
+
+
+_CHARACTERS = _byte_characters()
+
+
 class _Pieces(dict):
     """Token ids of pieces of text, as packed integers, encoded when first met."""
 
     def __init__(self, tokenizer: Tokenizer, before: str, limit: int):
-        self.tokenizer, self.before, self.limit = tokenizer, before, limit
+        self.tokenizer, self.model, self.before, self.limit = tokenizer, tokenizer.model, before, limit
+        self._marks = {mark: array("I", tokenizer.encode(mark, add_special_tokens=False).ids).tobytes() for mark in ".,"}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = array("I", self.tokenizer.encode(self.before + piece, add_special_tokens=False).ids).tobytes()
+        if piece.isalpha():  # one word, which the tokenizer would not split further
+            word = "".join(map(_CHARACTERS.__getitem__, (self.before + piece).encode()))
+            ids = array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
+        elif piece[-1:] in (".", ",") and piece[:-1].isalpha():  # a word and its mark are split
+            ids = self[piece[:-1]] + self._marks[piece[-1]]
+        else:
+            ids = array("I", self.tokenizer.encode(self.before + piece, add_special_tokens=False).ids).tobytes()
         if len(piece) < 40:
             if len(self) >= self.limit:
                 self.clear()

@@ -36,8 +36,8 @@ END = 2
 BLOCK_IDS = 1_000_000
 #: A pair must occur this often to become a rule; so many rounds of replacement, and new rules in each.
 LEAST_PAIRS = 16
-ROUNDS = 6
-ROUND_RULES = 2_000
+ROUNDS = 3
+ROUND_RULES = 5_000
 
 BLOCK_SCHEMA = "part int, block int, doc_ids array<bigint>, ends array<bigint>, first bigint, rules binary, lengths binary, width int, symbols binary"
 
