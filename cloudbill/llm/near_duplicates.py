@@ -29,8 +29,8 @@ from cloudbill.sql import query
 PERCENT = 85
 TREES = 12
 DEPTH = 8
-#: Depth at which nodes are counted first.  One token is often part of a passage that many documents share, two seldom are.
-FIRST_DEPTH = 2
+#: Depth at which nodes are counted first.  One token is often part of a passage that many documents share, three seldom are.
+FIRST_DEPTH = 3
 TOKENS = 128
 #: Largest node that is compared exhaustively, in classes.
 NODE_LIMIT = 400
