@@ -279,14 +279,18 @@ def top_service(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rank_services(spark: SparkSession, root: str, period: str | None = None) -> DataFrame:
-    """Service ranking of one month (default: the latest month in the ledger)."""
-    period = period or latest_period(spark, root)
-    rows = LG.bill_rows(TB.scan_billing_group(spark, _path(root, "cost_ledger"), [period]))
+    """Services of each bill by cost, in one month or, without ``period``, in the whole ledger."""
+    rows = LG.bill_rows(TB.scan_billing_group(spark, _path(root, "cost_ledger"), [period])) if period else billing_rows(spark, root)
     return R.rank_services(TT.service_totals(rows)).select(
         "account_id", "billing_period", "service", "service_total", "rank"
     )
 
 
+def rank_latest_services(spark: SparkSession, root: str) -> DataFrame:
+    """Services of each bill of the latest ledger month by cost."""
+    return rank_services(spark, root, latest_period(spark, root))
+
+
 def named_services_only(spark: SparkSession, root: str) -> DataFrame:
     return C.named_services_only(cur_rows(spark, root))
 
@@ -491,7 +495,7 @@ def write_bill_json(spark: SparkSession, root: str, period: str | None = None, o
         docs.select("account_id", "billing_period", F.col("json_path").alias("path"))
         .join(listed, "path")
         .where(F.col("bytes") > 0)
-        .select("account_id", "billing_period", "path", "bytes")
+        .select("account_id", "billing_period", "path")
     )
 
 
@@ -532,7 +536,7 @@ def write_compute_csv(spark: SparkSession, root: str, out: str | None = None) ->
     )
     back = (
         spark.read.schema(schema)
-        .options(header="true", nullValue="\\N", emptyValue="", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+        .options(header="true", multiLine="true", nullValue="\\N", emptyValue="", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
         .csv(out)
     )
     return back.select(
@@ -599,7 +603,13 @@ def backfill_billing(spark: SparkSession, root: str, first: str | None = None, l
 
 
 def record_bill_summaries(spark: SparkSession, root: str, period: str | None = None, store: str | None = None) -> DataFrame:
-    return month_close(spark, root, period, store).summaries.select(
+    """Bill every account with ledger rows in the month, listed on the worklist or not, and store the summaries of new bills."""
+    period = period or latest_period(spark, root)
+    accounts = TB.scan_billing_group(spark, _path(root, "cost_ledger"), [period]).select(F.col("line_item_usage_account_id").alias("account_id"))
+    return MC.run_month_close(
+        spark, _path(root, "cost_ledger"), region_map(spark, root), accounts.where("trim(account_id) <> ''"), billing_log(spark, root), period,
+        RecordStore(store or new_run_dir(spark, "summaries")),
+    ).summaries.select(
         "account_num", "billing_period", "aws_total_amount", "marketplace_total_amount"
     )
 

@@ -126,7 +126,9 @@ def ledger_quality_report(ledger: DataFrame) -> DataFrame:
     counts = per_row.groupBy("billing_period").agg(
         *[F.sum(F.coalesce(F.col(c), F.lit(0))).cast("long").alias(c) for c in per_row.columns if c != "billing_period"]
     )
-    fingerprint = [F.xxhash64(*[F.col(c) for c in cols]).alias("_h1"), F.hash(*[F.col(c) for c in cols]).alias("_h2")]
+    # hashes skip nulls, so a row's null columns are part of its fingerprint
+    nulls = F.concat(*[F.isnull(c).cast("int").cast("string") for c in cols]).alias("_nulls")
+    fingerprint = [F.xxhash64(*[F.col(c) for c in cols]).alias("_h1"), F.hash(*[F.col(c) for c in cols]).alias("_h2"), nulls]
     repeats = (
         ledger.groupBy(F.col("year"), F.col("month"), *fingerprint)
         .agg(F.count("*").alias("_c"))

@@ -164,7 +164,8 @@ def approx_bill_inventory(rows: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """
 
     def estimate(c: str) -> F.Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_config_k))
+        # sketches leave out empty text, which is a value like any other
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_config_k)) + F.coalesce(F.max((F.col(c) == "").cast("long")), F.lit(0))
 
     return rows.groupBy(*BILL_KEY).agg(
         F.sum("n").alias("rows"),

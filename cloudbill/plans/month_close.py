@@ -188,15 +188,20 @@ def run_backfill(
     last: str,
     store: RecordStore,
 ) -> DataFrame:
-    """Month closes from ``first`` to ``last``, oldest first; outcome rows of every handled bill.
+    """Month closes from ``first`` to ``last``, oldest first; one outcome row for each bill or failure that this run recorded.
 
     An interrupted backfill resumes by running again: months already closed
     find no pending accounts, so nothing is billed twice.
     """
     results = run_month_closes(spark, ledger_path, region_map, worklist, billing_log, month_range(first, last), store)
-    out = results[0].outcomes.select("account_num", "billing_period", "outcome")
-    for r in results[1:]:
-        out = out.unionByName(r.outcomes.select("account_num", "billing_period", "outcome"))
+    recorded = [
+        rows.select("account_num", "billing_period", F.lit(outcome).alias("outcome"))
+        for r in results
+        for rows, outcome in ((r.summaries, "billed"), (r.failures, "failed"))
+    ]
+    out = recorded[0]
+    for rows in recorded[1:]:
+        out = out.unionByName(rows)
     return out
 
 

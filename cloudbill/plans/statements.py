@@ -215,15 +215,21 @@ def render_statements(docs: DataFrame, printed_on: _dt.date | str, page_size: in
     """A paged text statement per bill: cover page first, column headings atop each later page.
 
     Pages are separated by form feeds; ``pages`` counts them, cover included.
-    Long descriptions are cut to the description column; the full text stays
-    in the bill document.
+    Text longer than its column goes on in the same column of further lines.
     """
     desc_w = width - 44
     heading = COLUMN_HEADINGS[0].ljust(desc_w)[:desc_w] + COLUMN_HEADINGS[1].rjust(24)[:24] + COLUMN_HEADINGS[2].rjust(20)[:20]
     rule = "-" * width
-    text_line = (
-        f"concat(rpad(substring(concat(repeat(' ', greatest(ln.level - 1, 0) * 2), coalesce(ln.description, '')), 1, {desc_w}), {desc_w}, ' '), "
-        f"lpad(coalesce(ln.usage, ''), 24, ' '), lpad(coalesce(ln.amount_text, ''), 20, ' '))"
+    # right-aligned columns keep a blank before their text
+    more = f"greatest(greatest(length(ln.d) - 1, 0) DIV {desc_w}, greatest(length(ln.u) - 1, 0) DIV 23, greatest(length(ln.a) - 1, 0) DIV 19)"
+    text_lines = (
+        f"transform(sequence(0, CAST({more} AS INT)), k -> "
+        f"concat(rpad(substring(ln.d, k * {desc_w} + 1, {desc_w}), {desc_w}, ' '), "
+        f"lpad(substring(ln.u, k * 23 + 1, 23), 24, ' '), lpad(substring(ln.a, k * 19 + 1, 19), 20, ' ')))"
+    )
+    columns = (
+        "transform(lines, ln -> named_struct('d', concat(repeat(' ', greatest(ln.level - 1, 0) * 2), coalesce(ln.description, '')), "
+        "'u', coalesce(ln.usage, ''), 'a', coalesce(ln.amount_text, '')))"
     )
     pages = (
         f"transform(sequence(0, _n - 1), pg -> array_join(concat(array({text_literal(heading)}, {text_literal(rule)}), "
@@ -249,7 +255,7 @@ def render_statements(docs: DataFrame, printed_on: _dt.date | str, page_size: in
         SELECT object_key, account_id, period_label, _n + 1 AS pages,
                concat({cover}, {brk}, array_join({pages}, {brk}), {text_literal(chr(10))}) AS text
         FROM (SELECT *, CAST(greatest(ceil(size(_lines) / {page_size}), 1) AS INT) AS _n
-              FROM (SELECT *, transform(lines, ln -> {text_line}) AS _lines FROM {{facts}}) a) b
+              FROM (SELECT *, flatten(transform({columns}, ln -> {text_lines})) AS _lines FROM {{facts}}) a) b
         """,
         facts=facts,
     )

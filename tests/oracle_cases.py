@@ -58,7 +58,7 @@ CASES = {
     "format_usage": (jobs.format_usage, breakdowns.FORMAT_USAGE_SQL),
     "usage_label": (jobs.usage_label, breakdowns.USAGE_LABEL_SQL),
     "top_service": (jobs.top_service, rollups.TOP_SERVICE_SQL),
-    "rank_services": (jobs.rank_services, rollups.RANK_LATEST_MONTH_SQL),
+    "rank_services": (jobs.rank_latest_services, rollups.RANK_LATEST_MONTH_SQL),
     "hierarchy_subtotals": (jobs.hierarchy_subtotals, rollups.HIERARCHY_SUBTOTALS_SQL),
     "top_region": (jobs.top_region, rollups.TOP_REGION_SQL),
     "top_marketplace": (jobs.top_marketplace, rollups.TOP_MARKETPLACE_SQL),

@@ -109,7 +109,7 @@ def test_published_files_have_exact_names(spark, tmp_path):
 def test_write_bill_json_files_hold_their_bill(spark, sf001, tmp_path):
     out = str(tmp_path / "bills")
     written = jobs.write_bill_json(spark, sf001, out=out).collect()
-    assert written and all(r.bytes > 0 for r in written)
+    assert written and all(os.path.getsize(os.path.join(out, r.path)) > 0 for r in written)
     for r in written[:5]:
         doc = json.load(open(os.path.join(out, r.path)))
         assert doc["billing_group"]["account_details"]["Account_id"] == r.account_id
