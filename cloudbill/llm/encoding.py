@@ -34,16 +34,21 @@ _CHARACTERS = _byte_characters()
 class _Pieces(dict):
     """Token ids of pieces of text, as packed integers, encoded when first met."""
 
-    def __init__(self, tokenizer: Tokenizer, before: str, limit: int):
+    def __init__(self, tokenizer: Tokenizer, before: str, limit: int, line_starts: "_Pieces | None" = None):
         self.tokenizer, self.model, self.before, self.limit = tokenizer, tokenizer.model, before, limit
-        self._marks = {mark: array("I", tokenizer.encode(mark, add_special_tokens=False).ids).tobytes() for mark in ".,"}
+        self._before = "".join(_CHARACTERS[b] for b in before.encode())
+        self._line_starts = self if line_starts is None else line_starts
+        self._marks = {mark: array("I", tokenizer.encode(mark, add_special_tokens=False).ids).tobytes() for mark in ".,\n"}
 
     def __missing__(self, piece: str) -> bytes:
         if piece.isalpha():  # one word, which the tokenizer would not split further
-            word = "".join(map(_CHARACTERS.__getitem__, (self.before + piece).encode()))
-            ids = array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
+            word = piece if piece.isascii() else "".join(map(_CHARACTERS.__getitem__, piece.encode()))
+            ids = array("I", [token.id for token in self.model.tokenize(self._before + word)]).tobytes()
         elif piece[-1:] in (".", ",") and piece[:-1].isalpha():  # a word and its mark are split
             ids = self[piece[:-1]] + self._marks[piece[-1]]
+        elif "\n" in piece and len(parts := piece.split()) == 2 and len(piece) == len(parts[0]) + len(parts[1]) + 1:
+            # a single line break between two words is a token of its own
+            return self[parts[0]] + self._marks["\n"] + self._line_starts[parts[1]]
         else:
             ids = array("I", self.tokenizer.encode(self.before + piece, add_special_tokens=False).ids).tobytes()
         if len(piece) < 40:
@@ -64,7 +69,8 @@ class Encoder:
 
     def __init__(self, path: str, limit: int = 1_000_000):
         self.tokenizer = Tokenizer.from_file(path)
-        self.first, self.later = _Pieces(self.tokenizer, "", 10_000), _Pieces(self.tokenizer, " ", limit)
+        self.first = _Pieces(self.tokenizer, "", limit // 4)
+        self.later = _Pieces(self.tokenizer, " ", limit, self.first)
 
     def encode(self, text: str) -> np.ndarray:
         if _WIDE_GAP.search(text) or "<|" in text:
