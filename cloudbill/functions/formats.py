@@ -17,7 +17,7 @@ WIDE = "decimal(38,10)"
 
 def plain_decimal(amount: str | Column) -> Column:
     """Plain decimal text, trailing zeros removed but one decimal place kept ('12.5', '3.0')."""
-    text = col_(amount).cast(WIDE).cast("string")
+    text = F.replace(F.format_number(col_(amount).cast(WIDE), 10), F.lit(","), F.lit(""))
     stripped = F.regexp_replace(text, "0+$", "")
     return F.regexp_replace(stripped, r"\.$", ".0")
 
@@ -60,7 +60,7 @@ def money_savings(amount: str | Column) -> Column:
 
 def usage_with_units_sql(amount: str, unit: str) -> str:
     """Spark SQL text of ``usage_with_units``."""
-    text = f"CAST(CAST({amount} AS {WIDE}) AS STRING)"
+    text = f"replace(format_number(CAST({amount} AS {WIDE}), 10), ',', '')"
     plain = f"regexp_replace(regexp_replace({text}, '0+$', ''), '\\\\.$', '.0')"
     return f"concat({plain}, ' ', coalesce({unit}, ''))"
 

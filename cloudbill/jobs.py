@@ -217,9 +217,10 @@ def match_usage_categories(spark: SparkSession, root: str, match: str = "exact")
     )
 
 
-def ingest_ledger_export(spark: SparkSession, root: str) -> DataFrame:
-    export = spark.read.parquet(_path(root, "ledger_export"))
-    good, _ = EX.ingest_ledger_export(export)
+def ingest_ledger_export(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Typed rows of the export; rows that do not convert are stored with their reason in the folder ``quarantine``."""
+    good, bad = EX.ingest_ledger_export(spark.read.parquet(_path(root, "ledger_export")))
+    bad.write.parquet(quarantine or new_run_dir(spark, "rejected-export-rows"))
     return good
 
 
@@ -453,8 +454,11 @@ def bill_summaries(spark: SparkSession, root: str) -> DataFrame:
     return D.bill_summaries(_bills(spark, root).materialize())
 
 
-def read_bill_documents(spark: SparkSession, root: str) -> DataFrame:
-    return SD.read_bill_documents(stored_bills(spark, root))
+def read_bill_documents(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """A header row for each readable stored bill; the others are listed with their reason in the folder ``quarantine``."""
+    bills = stored_bills(spark, root)
+    SD.quarantined_documents(bills).write.parquet(quarantine or new_run_dir(spark, "rejected-bills"))
+    return SD.read_bill_documents(bills)
 
 
 def statement_grand_total(spark: SparkSession, root: str) -> DataFrame:
@@ -528,7 +532,7 @@ def write_compute_csv(spark: SparkSession, root: str, out: str | None = None) ->
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     }
-    rows.write.mode("overwrite").partitionBy("billing_period").options(**options).csv(out)
+    rows.write.partitionBy("billing_period").options(**options).csv(out)
     schema = (
         "account_id string, region string, pattern string, line_item_line_item_description string, "
         "line_item_usage_type string, pricing_unit string, usage_amount decimal(28,10), cost decimal(28,10), "

@@ -11,19 +11,15 @@ marketplace region shows its code.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import labels as L
 from ..functions.locations import cdn_location_sql, transfer_kind_sql, transfer_region_sql
 from ..functions.usage_types import compute_category, compute_category_spark_sql, compute_category_sql, usage_category
-from ..schema import MONEY
 from ..sql import in_list, names, query
-from .ledger import BILL_KEY, BILL_ROWS_SQL, VIEW_KEY, money_sum, money_sum_sql, reduce_rows
-from .routing import BY_NAME, ROUTED_ROWS_SQL, RouteRules, services_of_routes, with_routes
-
-def NULL_S() -> F.Column:
-    return F.lit(None).cast("string")
+from .ledger import BILL_KEY, BILL_ROWS_SQL, MONEY_SQL, VIEW_KEY, money_sum, money_sum_sql, reduce_rows
+from .routing import BY_NAME, NAMED_ROUTES, ROUTED_ROWS_SQL, RouteRules, services_of_routes, with_routes
 
 LEAF_KEYS = [
     "provider",
@@ -62,25 +58,27 @@ def lookup_region_names(rows: DataFrame, region_map: DataFrame) -> DataFrame:
     )
 
 
-def _typed_null(name: str) -> str:
-    return f"CAST(NULL AS STRING) AS {name}"
-
-
-def _first_party_keys(routed: DataFrame, split_os: bool) -> DataFrame:
-    """Keys of every routed first-party row; keys a route does not use are NULL.
+def _item_keys(routed: DataFrame, region_map: DataFrame, split_os: bool) -> DataFrame:
+    """Keys of every routed row; keys a route does not use are NULL.
 
-    The compute category is projected once in the inner query and referenced
-    by name, so the usage-type parsing is evaluated once per row.
+    Marketplace rows take their region from the region map (else the code,
+    else 'Unknown').  That map is a fixed, small table; the planner
+    broadcasts it by its size estimate and falls back to a shuffle join
+    beyond the threshold.  The compute category is projected once in the
+    inner query and referenced by name, so the usage-type parsing is
+    evaluated once per row.
     """
     os_split = f"(route = 'compute' AND category IN {in_list(L.OS_SPLIT_CATEGORIES)})" if split_os else "false"
     return query(
         f"""
         SELECT {names(VIEW_KEY)}, provider, service, route,
                CASE WHEN route IN ('named_global', 'global') THEN 'global' ELSE 'region' END AS scope,
-               CASE WHEN route IN ('compute', 'load_balancer', 'regional') THEN coalesce(product_location, 'Unknown')
+               CASE WHEN route = 'marketplace' THEN coalesce(m.region_name, product_region, 'Unknown')
+                    WHEN route IN ('compute', 'load_balancer', 'regional') THEN coalesce(product_location, 'Unknown')
                     WHEN route = 'transfer' THEN coalesce({transfer_region_sql()}, 'Unknown')
                     WHEN route = 'cdn' THEN coalesce({cdn_location_sql()}, 'Unknown') END AS region,
-               CASE WHEN {os_split} THEN {L.os_heading_sql()}
+               CASE WHEN route = 'marketplace' THEN concat(coalesce(service, ''), ' Usage')
+                    WHEN {os_split} THEN {L.os_heading_sql()}
                     WHEN route = 'compute' THEN category
                     WHEN route = 'transfer' THEN {transfer_kind_sql()}
                     WHEN route = 'cdn' THEN product_product_family END AS pattern,
@@ -93,32 +91,11 @@ def _first_party_keys(routed: DataFrame, split_os: bool) -> DataFrame:
                     ELSE line_item_line_item_description END AS line_item_line_item_description,
                line_item_usage_type, pricing_unit, cost, usage, n
         FROM (SELECT *, CASE WHEN route = 'compute' THEN {compute_category_spark_sql()} END AS category FROM {{routed}}) k
-        """,
-        routed=routed,
-    )
-
-
-def _marketplace_keys(mkt: DataFrame, region_map: DataFrame) -> DataFrame:
-    """Keys of marketplace rows: region by the region map (else the code, else 'Unknown'), pattern by product.
-
-    The region dimension is a fixed, small table; the planner broadcasts it
-    by its size estimate and falls back to a shuffle join beyond the threshold.
-    """
-    return query(
-        f"""
-        SELECT {", ".join("m." + c for c in VIEW_KEY)}, m.provider, m.service,
-               'marketplace' AS route, 'region' AS scope,
-               coalesce(r.region_name, m.product_region, 'Unknown') AS region,
-               concat(coalesce(m.service, ''), ' Usage') AS pattern,
-               {_typed_null("category")}, {_typed_null("os_key")}, {_typed_null("product_product_family")},
-               {_typed_null("line_item_line_item_type")},
-               m.line_item_line_item_description, m.line_item_usage_type, m.pricing_unit, m.cost, m.usage, m.n
-        FROM {{mkt}} m
         LEFT JOIN (SELECT regioncode, max(location) AS region_name FROM {{region_map}}
-                   WHERE regioncode IS NOT NULL GROUP BY regioncode) r
-          ON m.product_region = r.regioncode
+                   WHERE regioncode IS NOT NULL GROUP BY regioncode) m
+          ON k.route = 'marketplace' AND k.product_region = m.regioncode
         """,
-        mkt=mkt,
+        routed=routed,
         region_map=region_map,
     )
 
@@ -141,22 +118,18 @@ def line_items(
     """
     red = rows if reduced else reduce_rows(rows)
     want = set(routes) if routes else set(ALL_ROUTES)
-    parts = []
-    if "marketplace" in want:
-        parts.append(_marketplace_keys(red.where("provider = 'marketplace'"), region_map))
     first_party = want - {"marketplace"}
-    if first_party:
-        aws = red.where("provider = 'aws'")
-        services = services_of_routes(first_party, rules)
-        if services is not None:
-            aws = aws.where(f"service IN {in_list(services)}")
-        routed = with_routes(aws, rules)
-        if first_party != set(ALL_ROUTES) - {"marketplace"}:
-            routed = routed.where(f"route IN {in_list(sorted(first_party))}")
-        parts.append(_first_party_keys(routed, split_os))
-    keyed = parts[0]
-    for p in parts[1:]:
-        keyed = keyed.unionByName(p)
+    services = services_of_routes(first_party, rules)
+    if not first_party:
+        red = red.where("provider = 'marketplace'")
+    elif services is not None:
+        red = red.where(f"(provider = 'aws' AND service IN {in_list(services)})" + (" OR provider = 'marketplace'" if "marketplace" in want else ""))
+    elif "marketplace" not in want:
+        red = red.where("provider = 'aws'")
+    routed = with_routes(red, rules, by_name_alone=first_party <= NAMED_ROUTES)
+    if want != set(ALL_ROUTES):
+        routed = routed.where(f"route IN {in_list(sorted(want))}")
+    keyed = _item_keys(routed, region_map, split_os)
     keys = VIEW_KEY + LEAF_KEYS
     label = L.usage_label_sql("route", "service", "line_item_usage_type", "product_product_family")
     return query(
@@ -308,21 +281,23 @@ def global_fallback_breakdown(leaves: DataFrame) -> DataFrame:
 def densify_transfer_kinds(transfer_leaves: DataFrame) -> DataFrame:
     """Every transfer kind of a bill under every transfer region of that bill, 0 where none.
 
-    A bill has at most two kinds, so the per-bill pairing is bounded by twice
-    its region count; it is an equi-join on the bill key, not a cross join.
+    Costs are summed once per region and kind; the kinds of a bill, two at
+    most, are then listed beside each of its regions.
     """
-    t = transfer_leaves.select(*BILL_KEY, "region", F.col("pattern").alias("kind"), "cost")
-    regions = t.select(*BILL_KEY, "region").distinct()
-    kinds = t.select(*BILL_KEY, "kind").distinct()
-    totals = t.groupBy(*BILL_KEY, "region", "kind").agg(money_sum("cost").alias("cost"), F.count("*").alias("items"))
-    grid = regions.join(kinds, BILL_KEY)
-    dense = grid.join(totals, [*BILL_KEY, "region", "kind"], "left")
-    return dense.select(
-        *BILL_KEY,
-        "region",
-        "kind",
-        F.coalesce(F.col("cost"), F.lit(0)).cast(MONEY).alias("cost"),
-        F.coalesce(F.col("items"), F.lit(0)).cast("long").alias("items"),
+    key = names(BILL_KEY)
+    return query(
+        f"""
+        WITH totals AS (SELECT {key}, region, pattern AS kind, {money_sum_sql("cost")} AS cost, count(*) AS items
+                        FROM {{leaves}} GROUP BY {key}, region, pattern),
+        marked AS (SELECT *, collect_set(kind) OVER (PARTITION BY {key}) AS kinds FROM totals),
+        regions AS (SELECT {key}, region, first(kinds) AS kinds,
+                           map_from_entries(collect_list(struct(kind, struct(cost, items)))) AS found
+                    FROM marked GROUP BY {key}, region)
+        SELECT {key}, region, kind, CAST(coalesce(try_element_at(found, kind).cost, 0) AS {MONEY_SQL}) AS cost,
+               coalesce(try_element_at(found, kind).items, 0L) AS items
+        FROM (SELECT {key}, region, found, explode(kinds) AS kind FROM regions)
+        """,
+        leaves=transfer_leaves,
     )
 
 

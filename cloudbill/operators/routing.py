@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import labels as L
@@ -83,8 +83,12 @@ def route_of_sql(service: str, blank: str, rules: RouteRules = BY_NAME) -> str:
     )
 
 
-def with_routes(reduced_aws: DataFrame, rules: RouteRules = BY_NAME) -> DataFrame:
-    """Pre-aggregated first-party rows with the ``route`` of their (bill, service).
+#: Routes that the service name alone decides.
+NAMED_ROUTES = {"compute", "load_balancer", "cdn"}
+
+
+def with_routes(reduced: DataFrame, rules: RouteRules = BY_NAME, by_name_alone: bool = False) -> DataFrame:
+    """Pre-aggregated rows with the ``route`` of their (bill, service); marketplace rows take 'marketplace'.
 
     The blank flag is aggregated per (bill, service), combined map-side
     before its shuffle, and joined back on that key.  The flag table has one
@@ -94,17 +98,27 @@ def with_routes(reduced_aws: DataFrame, rules: RouteRules = BY_NAME) -> DataFram
     rows come straight from the ledger, the flag side is a second scan of
     only the key, service and location columns; a checkpointed bill set
     serves both sides from its stored rows.
+
+    ``by_name_alone`` leaves the flags out; right for rows whose routes are
+    all in ``NAMED_ROUTES`` or marketplace.
     """
+    if by_name_alone:
+        return query(
+            f"SELECT *, CASE WHEN provider = 'marketplace' THEN 'marketplace' ELSE {route_of_sql('service', 'false', rules)} END AS route FROM {{rows}}",
+            rows=reduced,
+        )
     key = [*VIEW_KEY, "service"]
     on = " AND ".join(f"r.{c} = b.{c}" for c in key)
     return query(
         f"""
-        SELECT r.*, {route_of_sql('r.service', 'b.blank', rules)} AS route
+        SELECT r.*, CASE WHEN r.provider = 'marketplace' THEN 'marketplace'
+                         ELSE {route_of_sql('r.service', 'b.blank', rules)} END AS route
         FROM {{rows}} r
-        JOIN (SELECT {names(key)}, max({blank_location_sql()}) AS blank FROM {{rows}} GROUP BY {names(key)}) b
-          ON {on}
+        LEFT JOIN (SELECT {names(key)}, max({blank_location_sql()}) AS blank FROM {{rows}}
+                   WHERE provider = 'aws' GROUP BY {names(key)}) b
+          ON r.provider = 'aws' AND {on}
         """,
-        rows=reduced_aws,
+        rows=reduced,
     )
 
 

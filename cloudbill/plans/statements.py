@@ -155,9 +155,11 @@ def statement_lines(docs: DataFrame) -> DataFrame:
 
 
 def _sum_totals_sql(services: str) -> str:
+    # one digit less than the widest decimal, so that adding two keeps all ten places
+    summed = "decimal(37,10)"
     return (
-        f"aggregate(coalesce({services}, array()), CAST(0 AS {_AMOUNT}), "
-        f"(acc, x) -> CAST(acc + coalesce(x.service_total, 0) AS {_AMOUNT}))"
+        f"aggregate(coalesce({services}, array()), CAST(0 AS {summed}), "
+        f"(acc, x) -> CAST(acc + CAST(coalesce(x.service_total, 0) AS {summed}) AS {summed}))"
     )
 
 

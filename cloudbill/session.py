@@ -47,6 +47,13 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """``path`` as Spark resolves it: on the cluster's default file system unless it names another."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run's outputs."""
     return f"{shared_dir(spark)}/cloudbill-{label}-{uuid.uuid4().hex[:12]}"
