@@ -58,7 +58,7 @@ def test_backfill_twice_bills_nothing_new(spark, sf001, tmp_path):
     assert first.count() > 0
     assert set(r.billing_period for r in first.collect()) <= {"2025-04-01", "2025-05-01", "2025-06-01"}
     again = jobs.backfill_billing(spark, sf001, first="2025-04", last="2025-06", store=store)
-    assert again.where(F.col("outcome") == "billed").count() == 0
+    assert again.count() == 0
 
 
 def test_one_account_never_changes_another(spark, sf001, tmp_path):
