@@ -163,16 +163,25 @@ def exact_links(sets: list[np.ndarray], percent: int, first: int | None = None)
 
     Sets are compared with all others at once through a table of which set
     holds which shingle.  Pairs already connected need no test of their own,
-    so it is enough to take in turn the sets outside the largest component.
-    ``first``: only compare the first so many sets with all.
+    so it is enough that every set outside the component that is largest in
+    the end has had its turn.
+    ``first``: only the first so many sets take turns; links among the others
+    are not looked for.
     """
     sizes = np.array([len(s) for s in sets])
     codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
     starts = np.concatenate(([0], np.cumsum(sizes)))
     member, component, links = np.zeros(codes.max() + 1, np.int8), np.arange(len(sets)), []
-    turns = np.arange(len(sets) if first is None else first)
-    while len(turns):
-        turn, turns = turns[0], turns[1:]
+    first = len(sets) if first is None else first
+    waiting = np.arange(first)
+    while True:
+        outside = component != np.bincount(component).argmax()
+        # a set that takes no turn is only found by the turns of all others
+        due = waiting if outside[first:].any() else waiting[outside[waiting]]
+        if not len(due):
+            return links
+        turn = due[0]
+        waiting = waiting[waiting != turn]
         own = codes[starts[turn] : starts[turn + 1]]
         member[own] = 1
         shared = np.add.reduceat(member[codes], starts[:-1], dtype=np.int64)
@@ -181,8 +190,6 @@ def exact_links(sets: list[np.ndarray], percent: int, first: int | None = None)
             if component[other] != component[turn]:
                 component[component == component[other]] = component[turn]
                 links.append((int(turn), int(other)))
-        turns = turns[component[turns] != np.bincount(component).argmax()]
-    return links
 
 
 def _settle(percent: int):
