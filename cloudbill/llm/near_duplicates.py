@@ -219,28 +219,41 @@ def _large_component_links(members: DataFrame, degrees: DataFrame, work: w.WorkT
 
     A few hubs, those with most candidate links, are compared with all other
     members; near copies of one original end here, in one pass over the
-    group.  Members that no hub reached are then compared with all members,
-    block by block.
+    group.  Members outside the largest part that the hubs connect are then
+    compared with all members, block by block.
     """
-    open_members, found = members.join(degrees, "doc_id", "left").na.fill(0, ["degree"]), None
+    unreached, found = members.join(degrees, "doc_id", "left").na.fill(0, ["degree"]), None
     for turn in range(rounds):
-        hubs = open_members.groupBy("component").agg(F.max(F.struct("degree", F.col("doc_id").alias("hub"))).alias("top")).select("component", F.col("top.hub").alias("doc_id"))
+        hubs = unreached.groupBy("component").agg(F.max(F.struct("degree", F.col("doc_id").alias("hub"))).alias("top")).select("component", F.col("top.hub").alias("doc_id"))
         hubs = hubs.join(members, ["component", "doc_id"]).select("component", F.col("doc_id").alias("a"), F.col("shingles").alias("hub_shingles"))
         near = members.join(hubs, "component").where("doc_id <> a").mapInArrow(_near_hub(percent), "a bigint, b bigint")
         links = work.keep(f"hubs-{turn}", near)
         found = links if found is None else found.unionByName(links)
         reached = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().unionByName(hubs.select(F.col("a").alias("doc_id"))).distinct()
-        open_members = work.keep(f"open-{turn}", open_members.join(reached, "doc_id", "left_anti"))
-        if open_members.isEmpty():
-            return found
+        unreached = work.keep(f"unreached-{turn}", unreached.join(reached, "doc_id", "left_anti"))
+        if unreached.isEmpty():
+            if turn == 0:
+                # every member hangs on the only hub of its component
+                return found
+            break
+    parts = connected_components(found, work, "hub-parts").withColumnRenamed("component", "part")
+    placed = members.select("component", "doc_id").join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    largest = placed.where("part IS NOT NULL").groupBy("component", "part").agg(F.count("*").alias("n")).groupBy("component").agg(F.max(F.struct("n", "part")).alias("top"))
+    asks = work.keep("asks", query(
+        "SELECT p.doc_id, NOT coalesce(p.part = l.top.part, false) AS asks FROM {p} p LEFT JOIN {l} l ON p.component = l.component", p=placed, l=largest))
+    members = members.join(asks, "doc_id")
     blocks = query(f"SELECT component, max(1 + cast(n / {block} AS int)) AS blocks FROM (SELECT component, count(*) AS n FROM {{m}} GROUP BY component) GROUP BY component", m=members)
     asking = query(
-        f"""SELECT o.component, o.doc_id, o.shingles, true AS asks, pmod(xxhash64(o.doc_id), blocks) AS own, explode(sequence(0, blocks - 1)) AS other
-            FROM {{o}} o JOIN {{b}} b ON o.component = b.component""", o=open_members, b=blocks)
-    asked = query("SELECT DISTINCT component, own FROM {a}", a=asking.select("component", "own"))
+        """SELECT m.component, m.doc_id, m.shingles, true AS asks, pmod(xxhash64(m.doc_id), blocks) AS own, explode(sequence(0, blocks - 1)) AS other
+           FROM {m} m JOIN {b} b ON m.component = b.component WHERE m.asks""", m=members, b=blocks)
+    asked = query(
+        "SELECT DISTINCT m.component, pmod(xxhash64(m.doc_id), blocks) AS own FROM {m} m JOIN {b} b ON m.component = b.component WHERE m.asks",
+        m=members.select("component", "doc_id", "asks"), b=blocks)
+    # two members that both ask meet once: in their own block, or where the one of the lower block asks
     answering = query(
         """SELECT m.component, m.doc_id, m.shingles, false AS asks, a.own, pmod(xxhash64(m.doc_id), blocks) AS other
-           FROM {m} m JOIN {b} b ON m.component = b.component JOIN {a} a ON m.component = a.component""", m=members, b=blocks, a=asked)
+           FROM {m} m JOIN {b} b ON m.component = b.component JOIN {a} a ON m.component = a.component
+           WHERE NOT m.asks OR a.own < pmod(xxhash64(m.doc_id), blocks)""", m=members, b=blocks, a=asked)
     tasks = asking.unionByName(answering).select(F.xxhash64("component", "own", "other").alias("task"), "doc_id", "shingles", "asks")
     return found.unionByName(tasks.repartition("task").sortWithinPartitions("task").mapInArrow(_settle_blocks(percent), "a bigint, b bigint"))
 
