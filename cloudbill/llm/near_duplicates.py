@@ -214,7 +214,7 @@ def _settle_blocks(percent: int):
     return settle
 
 
-def _large_component_links(members: DataFrame, degrees: DataFrame, work: w.WorkTables, percent: int, block: int, rounds: int = 3) -> DataFrame:
+def _large_component_links(members: DataFrame, degrees: DataFrame, work: w.WorkTables, percent: int, classes: int, shingles: int, rounds: int = 3) -> DataFrame:
     """Exact links inside components too large for one task.
 
     A few hubs, those with most candidate links, are compared with all other
@@ -241,21 +241,27 @@ def _large_component_links(members: DataFrame, degrees: DataFrame, work: w.WorkT
     largest = placed.where("part IS NOT NULL").groupBy("component", "part").agg(F.count("*").alias("n")).groupBy("component").agg(F.max(F.struct("n", "part")).alias("top"))
     asks = work.keep("asks", query(
         "SELECT p.doc_id, NOT coalesce(p.part = l.top.part, false) AS asks FROM {p} p LEFT JOIN {l} l ON p.component = l.component", p=placed, l=largest))
-    members = members.join(asks, "doc_id")
-    blocks = query(f"SELECT component, max(1 + cast(n / {block} AS int)) AS blocks FROM (SELECT component, count(*) AS n FROM {{m}} GROUP BY component) GROUP BY component", m=members)
-    asking = query(
-        """SELECT m.component, m.doc_id, m.shingles, true AS asks, pmod(xxhash64(m.doc_id), blocks) AS own, explode(sequence(0, blocks - 1)) AS other
-           FROM {m} m JOIN {b} b ON m.component = b.component WHERE m.asks""", m=members, b=blocks)
-    asked = query(
-        "SELECT DISTINCT m.component, pmod(xxhash64(m.doc_id), blocks) AS own FROM {m} m JOIN {b} b ON m.component = b.component WHERE m.asks",
-        m=members.select("component", "doc_id", "asks"), b=blocks)
+    tasks = block_tasks(members.join(asks, "doc_id"), classes, shingles)
+    return found.unionByName(tasks.repartition("task").sortWithinPartitions("task").mapInArrow(_settle_blocks(percent), "a bigint, b bigint"))
+
+
+def block_tasks(members: DataFrame, classes: int, shingles: int) -> DataFrame:
+    """Deal members out so that each one that ``asks`` meets all members of its component in some ``task``.
+
+    A task joins two blocks of about ``classes`` members each, or fewer where
+    both together would hold more than about ``shingles`` shingles.
+    """
+    blocks = query(
+        f"""SELECT component, CAST(1 + greatest(count(*) / {classes}, 2 * sum(octet_length(shingles) / 8) / {shingles}) AS INT) AS blocks
+            FROM {{m}} GROUP BY component""", m=members)
+    placed = query("SELECT m.*, blocks, pmod(xxhash64(doc_id), blocks) AS block FROM {m} m JOIN {b} b ON m.component = b.component", m=members, b=blocks)
+    asking = query("SELECT component, doc_id, shingles, true AS asks, block AS own, explode(sequence(0, blocks - 1)) AS other FROM {p} WHERE asks", p=placed)
+    asked = query("SELECT DISTINCT component, block AS own FROM {p} WHERE asks", p=placed)
     # two members that both ask meet once: in their own block, or where the one of the lower block asks
     answering = query(
-        """SELECT m.component, m.doc_id, m.shingles, false AS asks, a.own, pmod(xxhash64(m.doc_id), blocks) AS other
-           FROM {m} m JOIN {b} b ON m.component = b.component JOIN {a} a ON m.component = a.component
-           WHERE NOT m.asks OR a.own < pmod(xxhash64(m.doc_id), blocks)""", m=members, b=blocks, a=asked)
-    tasks = asking.unionByName(answering).select(F.xxhash64("component", "own", "other").alias("task"), "doc_id", "shingles", "asks")
-    return found.unionByName(tasks.repartition("task").sortWithinPartitions("task").mapInArrow(_settle_blocks(percent), "a bigint, b bigint"))
+        """SELECT p.component, doc_id, shingles, false AS asks, own, block AS other
+           FROM {p} p JOIN {a} a ON p.component = a.component WHERE NOT asks OR own < block""", p=placed, a=asked)
+    return asking.unionByName(answering).select(F.xxhash64("component", "own", "other").alias("task"), "doc_id", "shingles", "asks")
 
 
 def _near_hub(percent: int):
@@ -310,7 +316,7 @@ def near_duplicates(
     large = members.where("large").select("component", "doc_id", "shingles")
     if not large.isEmpty():
         degrees = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("degree"))
-        confirmed = confirmed.unionByName(_large_component_links(large, degrees, work, percent, component_classes))
+        confirmed = confirmed.unionByName(_large_component_links(large, degrees, work, percent, component_classes, component_shingles))
     components = connected_components(confirmed, work, "components")
     return query(
         """SELECT s.doc_id, s.n_shingles, coalesce(c.component, n.class, s.doc_id) AS component_id,
