@@ -24,9 +24,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return _without(docs, named.where(F.col("lang_pred") == UNKNOWN), "known-languages")
 
 
+def _one_row_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated rows, those of equal doc_id and text, reduced to one; rows without a doc_id all stay."""
+    often = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    often = WorkTables(docs.sparkSession, "repeated").keep("repeated", often)
+    if often.isEmpty():
+        return docs
+    repeated = docs.join(often, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(often, "doc_id", "left_anti").unionByName(repeated).select(docs.columns)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest doc_id, of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs).where("NOT kept"), "distinct")
+    return _one_row_each(_without(docs, near_duplicates(docs).where("NOT kept"), "distinct"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +47,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its target share of all words."""
-    copies = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("_taken"), F.expr("sequence(1, copies)").alias("_copies"))
+    copies = mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_taken")).agg(F.expr("sequence(1, max(copies))").alias("_copies"))
     taken = docs.join(copies, F.col("doc_id") == F.col("_taken")).withColumn("_copy", F.explode("_copies"))
     return taken.select(docs.columns)
 
