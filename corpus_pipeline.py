@@ -12,6 +12,9 @@ from cloudbill.llm.near_duplicates import near_duplicates
 from cloudbill.llm.sharding import add_shard
 from cloudbill.llm.work import WorkTables, documents
 
+#: Documents that share this many percent of their word shingles are near-duplicates in a training corpus.
+SIMILAR = 80
+
 
 def _without(docs: DataFrame, rejected: DataFrame, label: str) -> DataFrame:
     """``docs`` without the rejected doc_ids; these are stored first, so that Spark knows whether they are few enough to send to every task."""
@@ -36,7 +39,7 @@ def _one_row_each(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest doc_id, of each group of near-duplicates."""
-    return _one_row_each(_without(docs, near_duplicates(docs).where("NOT kept"), "distinct"))
+    return _one_row_each(_without(docs, near_duplicates(docs, percent=SIMILAR).where("NOT kept"), "distinct"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
