@@ -43,6 +43,21 @@ def source_targets(sources: DataFrame, weights: Sequence[float], repeats: int, s
     )
 
 
+def even_fraction(df: DataFrame, column: str, pieces: int = 50) -> str:
+    """SQL text that maps a number column to a fraction of 1, in the same order and with rows spread evenly.
+
+    The fraction rises by the same amount between any two neighbouring
+    quantiles, in a straight line.
+    """
+    places = ", ".join(f"{i / pieces!r}D" for i in range(pieces + 1))
+    bounds = df.selectExpr(f"percentile_approx({column}, array({places}), 1000)").first()[0] or []
+    spans = [(low, high - low) for low, high in zip(bounds, bounds[1:]) if high > low]
+    if not spans:
+        return "0D"
+    listed = ", ".join(f"struct({low!r}D AS low, {width!r}D AS width)" for low, width in spans)
+    return f"aggregate(array({listed}), 0D, (sum, s) -> sum + least(greatest(({column} - s.low) / s.width, 0D), 1D)) / {len(spans)}"
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, repeats: int = REPEATS, share: float = 1.0, seed: int = 20240503) -> DataFrame:
     """How often a mix of the sources takes each document; one row per row of ``docs`` (``doc_id``, ``text``, ``source``).
 
@@ -69,7 +84,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, repeats: in
             FROM (SELECT q.*, t.source_size, t.target, explode(sequence(0, {repeats - 1})) AS turn FROM {{q}} q JOIN {{t}} t ON q.source <=> t.source)
             WHERE target > 0 AND size > 0""", q=queued, t=sources))
     # time 1 is when every source has reached its target, and with it the mix its budget
-    lined_up = w.running_total(entries, [], f"least(finish / {repeats + 1}, 1D)", ["finish", "place", "turn"], "size", "mixed")
+    lined_up = w.running_total(entries, [], even_fraction(entries, "finish"), ["finish", "place", "turn"], "size", "mixed")
     budget = sources.agg(F.sum("target").alias("budget"))
     taken = query("SELECT doc_id, bit_count(bit_or(shiftleft(1, turn))) AS copies FROM {e} CROSS JOIN {b} WHERE mixed + size / 2 <= budget GROUP BY doc_id", e=lined_up, b=budget)
     return query(
