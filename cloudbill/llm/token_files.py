@@ -34,42 +34,48 @@ from cloudbill.sql import query
 #: Id that ends each document.
 END = 2
 BLOCK_IDS = 1_000_000
-#: A pair must occur this often to become a rule; so many rounds of replacement, and new rules in each.
+#: A pair must occur this often to become a rule; so many new rules in each round of replacement.
 LEAST_PAIRS = 16
-ROUNDS = 3
 ROUND_RULES = 5_000
 
 BLOCK_SCHEMA = "part int, block int, doc_ids array<bigint>, ends array<bigint>, first bigint, rules binary, lengths binary, width int, symbols binary"
 
 
-def compress(ids: np.ndarray, first: int, rounds: int = ROUNDS, least: int = LEAST_PAIRS, per_round: int = ROUND_RULES) -> tuple[np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray, first: int, least: int = LEAST_PAIRS, per_round: int = ROUND_RULES) -> tuple[np.ndarray, np.ndarray]:
     """Replace frequent pairs of ids by new symbols from ``first`` on; returns the rules and the shorter sequence.
 
     A round replaces the pairs that are most frequent at its start, from left
-    to right where they overlap.
+    to right where they overlap.  Rounds go on until no pair occurs ``least``
+    times.  Only pairs with a symbol of the last round can have become
+    frequent, so the others are counted again only when those are used up.
     """
-    symbols, rules = ids.astype(np.uint32), np.empty((0, 2), np.uint32)
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
+    symbols, rules, recent = ids.astype(np.uint32), np.empty((0, 2), np.uint32), 0
+    while len(symbols) > 1:
+        new = symbols >= recent
+        places = np.flatnonzero(new[:-1] | new[1:])
         # neighbours as one number, as short as the symbols allow: shorter ones sort faster
         narrow = first + len(rules) + per_round <= 1 << 16
         bits, kind = (16, np.uint32) if narrow else (32, np.uint64)
-        pairs = symbols[:-1].astype(kind) << kind(bits) | symbols[1:].astype(kind)
+        pairs = symbols[places].astype(kind) << kind(bits) | symbols[places + 1].astype(kind)
         ordered = np.sort(pairs)
         starts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
         counts = np.diff(np.append(starts, len(ordered)))
         often = np.flatnonzero(counts >= least)
         if not len(often):
-            break
+            if not recent:
+                break
+            recent = 0
+            continue
+        recent = first + len(rules)
         chosen = np.sort(ordered[starts[often[np.argsort(-counts[often], kind="stable")[:per_round]]]])
         rule = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        at = np.flatnonzero(chosen[rule] == pairs)
+        hit = chosen[rule] == pairs
+        at, rule = places[hit], rule[hit]
         # of pairs that overlap, every other one is replaced
         run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
-        at = at[(np.arange(len(at)) - run) % 2 == 0]
-        symbols[at] = first + len(rules) + rule[at]
-        symbols = np.delete(symbols, at + 1)
+        taken = (np.arange(len(at)) - run) % 2 == 0
+        symbols[at[taken]] = recent + rule[taken]
+        symbols = np.delete(symbols, at[taken] + 1)
         rules = np.concatenate((rules, np.stack((chosen >> kind(bits), chosen & kind((1 << bits) - 1)), axis=1).astype(np.uint32)))
     return rules, symbols
 
