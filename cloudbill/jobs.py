@@ -30,13 +30,16 @@ from .functions.usage_types import decompose
 from .operators import breakdowns as B
 from .operators import compare as C
 from .operators import ledger as LG
+from .operators import reconcile as RB
 from .operators import records as RC
 from .operators import rollups as R
 from .operators import totals as TT
 from .operators.routing import route_services as route_services_op
 from .plans import documents as D
+from .plans import export_billing as EB
 from .plans import month_close as MC
 from .plans import statements as ST
+from .plans import two_views as TV
 from .session import new_run_dir
 from .sinks.files import list_files, publish_files
 from .sinks.records import RecordStore
@@ -224,6 +227,18 @@ def ingest_ledger_export(spark: SparkSession, root: str, quarantine: str | None
     return good
 
 
+def quarantine_ledger_export(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Export rows that do not convert, unchanged and with the columns at fault, as stored in the folder ``quarantine``."""
+    folder = quarantine or new_run_dir(spark, "rejected-export-rows")
+    EX.ingest_ledger_export(spark.read.parquet(_path(root, "ledger_export")))[1].write.parquet(folder)
+    return spark.read.parquet(folder).drop("bad_reason")
+
+
+def bill_csv_files(spark: SparkSession, folder: str, region_map: DataFrame, store: str | None = None) -> DataFrame:
+    """Bill every account and month of a ledger delivered as CSV files; one outcome row per bill."""
+    return EB.bill_export(EX.read_export_csv(spark, folder), region_map, RecordStore(store or new_run_dir(spark, "csv-bills")))
+
+
 def ledger_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return RC.ledger_quality_report(ledger(spark, root))
 
@@ -310,6 +325,21 @@ def stack_cost_views(spark: SparkSession, root: str) -> DataFrame:
     return C.stack_cost_views(billing_rows(spark, root), cur_rows(spark, root))
 
 
+def explain_cost_changes(spark: SparkSession, root: str) -> DataFrame:
+    """How each service of each account changed from the month before."""
+    return RB.explain_cost_changes(billing_rows(spark, root))
+
+
+def payer_bills(spark: SparkSession, root: str) -> DataFrame:
+    """One monthly bill per paying account, with the part of each linked account."""
+    return RB.payer_bills(ledger(spark, root))
+
+
+def reconcile_stored_bills(spark: SparkSession, root: str) -> DataFrame:
+    """Every bill with its state across ledger, run records and stored documents."""
+    return RB.reconcile_stored_bills(account_totals(spark, root), billing_log(spark, root), stored_bills(spark, root))
+
+
 # ---------------------------------------------------------------- breakdowns
 
 
@@ -450,6 +480,12 @@ def bill_documents(spark: SparkSession, root: str, layout: str = "current") -> D
     return D.bill_documents(_bills(spark, root).materialize(), layout)
 
 
+def two_view_bill_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents with both cost views under one root; returns the charges they state."""
+    docs = TV.two_view_documents(ledger(spark, root), standard(spark, root), region_map(spark, root)).checkpoint(eager=True)
+    return TV.document_charges(docs)
+
+
 def bill_summaries(spark: SparkSession, root: str) -> DataFrame:
     return D.bill_summaries(_bills(spark, root).materialize())
 
@@ -461,8 +497,15 @@ def read_bill_documents(spark: SparkSession, root: str, quarantine: str | None =
     return SD.read_bill_documents(bills)
 
 
+def quarantine_bill_documents(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Stored bills that cannot be read, whole and with the reason, as stored in the folder ``quarantine``."""
+    folder = quarantine or new_run_dir(spark, "rejected-bills")
+    SD.quarantined_documents(stored_bills(spark, root)).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def statement_grand_total(spark: SparkSession, root: str) -> DataFrame:
-    docs = SD.current_bills(stored_bills(spark, root))
+    docs = SD.charged_bills(stored_bills(spark, root))
     return docs.select(
         "object_key",
         ST.grand_total("bill").alias("grand_total"),
@@ -472,16 +515,16 @@ def statement_grand_total(spark: SparkSession, root: str) -> DataFrame:
 
 def statement_headers(spark: SparkSession, root: str, printed_on: _dt.date | None = None) -> DataFrame:
     printed_on = printed_on or _print_date(spark, root)
-    return ST.statement_headers(SD.current_bills(stored_bills(spark, root)), printed_on)
+    return ST.statement_headers(SD.charged_bills(stored_bills(spark, root)), printed_on)
 
 
 def statement_lines(spark: SparkSession, root: str) -> DataFrame:
-    return ST.statement_lines(SD.current_bills(stored_bills(spark, root)))
+    return ST.statement_lines(SD.charged_bills(stored_bills(spark, root)))
 
 
 def render_statements(spark: SparkSession, root: str, printed_on: _dt.date | None = None) -> DataFrame:
     printed_on = printed_on or _print_date(spark, root)
-    return ST.render_statements(SD.current_bills(stored_bills(spark, root)), printed_on)
+    return ST.render_statements(SD.charged_bills(stored_bills(spark, root)), printed_on)
 
 
 # ---------------------------------------------------------------- sinks
@@ -507,7 +550,7 @@ def write_statements(spark: SparkSession, root: str, out: str | None = None, pri
     """Publish a text statement for every readable stored bill; returns the files written."""
     printed_on = printed_on or _print_date(spark, root)
     out = out or new_run_dir(spark, "statements")
-    rendered = ST.render_statements(SD.current_bills(stored_bills(spark, root)), printed_on)
+    rendered = ST.render_statements(SD.charged_bills(stored_bills(spark, root)), printed_on)
     files = rendered.select("object_key", MC.statement_path(F.col("object_key")).alias("path"), "text")
     publish_files(files.select("path", F.col("text").alias("content")), out)
     listed = list_files(spark, out, "*." + MC.STATEMENT_EXT)
@@ -518,13 +561,16 @@ def write_compute_csv(spark: SparkSession, root: str, out: str | None = None) ->
     """Compute items as CSV with a header, one folder per period, read back with the declared types.
 
     NULL is written as ``\\N`` and '' as a quoted empty field, so they stay apart;
-    surrounding white space is kept exactly.
+    a text that starts with a backslash gets another in front, so it is never
+    taken for NULL.  Surrounding white space is kept exactly.
     """
     out = out or new_run_dir(spark, "compute-csv")
     rows = compute_breakdown(spark, root).select(
         "account_id", "billing_period", "region", "pattern", F.col("description").alias("line_item_line_item_description"),
         "line_item_usage_type", "pricing_unit", F.col("usage").alias("usage_amount"), "cost",
     )
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name != "billing_period"]
+    rows = rows.withColumns({c: F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c in texts})
     options = {
         "header": "true",
         "nullValue": "\\N",
@@ -543,6 +589,7 @@ def write_compute_csv(spark: SparkSession, root: str, out: str | None = None) ->
         .options(header="true", multiLine="true", nullValue="\\N", emptyValue="", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
         .csv(out)
     )
+    back = back.withColumns({c: F.when(F.col(c).startswith("\\"), F.substr(c, F.lit(2))).otherwise(F.col(c)) for c in texts})
     return back.select(
         "account_id", "billing_period", "region", "pattern", "line_item_line_item_description",
         "line_item_usage_type", "pricing_unit", "usage_amount", "cost",

@@ -115,19 +115,45 @@ def money_sum_sql(c: str) -> str:
     return f"CAST(coalesce(sum({ident(c)}), 0) AS {MONEY_SQL})"
 
 
-def reduce_rows(rows: DataFrame) -> DataFrame:
-    """Pre-aggregate bill rows by bill and every billing dimension (cost, usage and n summed)."""
+def reduce_rows(rows: DataFrame, money: str = MONEY_SQL) -> DataFrame:
+    """Pre-aggregate bill rows by bill and every billing dimension (cost, usage and n summed, cost and usage as ``money``)."""
     present = set(rows.columns)
     keys = VIEW_KEY + [d for d in DIMENSIONS if d in present]
     return query(
         f"""
-        SELECT {names(keys)}, {money_sum_sql("cost")} AS cost, {money_sum_sql("usage")} AS usage, sum(n) AS n
+        SELECT {names(keys)}, CAST(coalesce(sum(cost), 0) AS {money}) AS cost, CAST(coalesce(sum(usage), 0) AS {money}) AS usage, sum(n) AS n
         FROM {{rows}} GROUP BY {names(keys)}
         """,
         rows=rows,
     )
 
 
+#: Sums of money before it is known that they fit the money type.
+WIDE_MONEY = "decimal(38,10)"
+INVALID_COST = "Invalid cost"
+INVALID_USAGE = "Invalid usage"
+
+
+def unbillable(reduced: DataFrame) -> DataFrame:
+    """Bills whose amounts don't fit the money type, with the reason in ``remarks``.
+
+    ``reduced`` holds rows reduced to ``WIDE_MONEY``.  Charges and credits are
+    added up apart: when both sums fit, so does every subtotal of the bill.
+    """
+    sums = ", ".join(
+        f"try_cast(try_sum(CASE WHEN {c} {sign} 0 THEN {c} ELSE 0 END) AS {MONEY_SQL}) IS NULL AS {c}_{name}"
+        for c in ("cost", "usage") for sign, name in ((">", "high"), ("<", "low")))
+    return query(
+        f"""
+        SELECT {names(BILL_KEY)}, CASE WHEN cost_high OR cost_low THEN '{INVALID_COST}: the total is too large'
+                                       ELSE '{INVALID_USAGE}: the total is too large' END AS remarks
+        FROM (SELECT {names(BILL_KEY)}, {sums} FROM {{reduced}} GROUP BY {names(BILL_KEY)})
+        WHERE cost_high OR cost_low OR usage_high OR usage_low
+        """,
+        reduced=reduced,
+    )
+
+
 def select_service_key(ledger: DataFrame) -> DataFrame:
     """Both service keys of each distinct (service code, service name) pair."""
     pairs = ledger.select("product_servicecode", "product_servicename").distinct()

@@ -24,7 +24,18 @@ from ..functions.periods import period_label_sql
 from ..operators import breakdowns as B
 from ..operators import rollups as R
 from ..operators import totals as TT
-from ..operators.ledger import BILL_KEY, BILL_ROWS_SQL, COST_COLUMN, VIEW_KEY, money_sum, money_sum_sql, reduce_rows
+from ..operators.ledger import (
+    BILL_KEY,
+    BILL_ROWS_SQL,
+    COST_COLUMN,
+    MONEY_SQL,
+    VIEW_KEY,
+    WIDE_MONEY,
+    money_sum,
+    money_sum_sql,
+    reduce_rows,
+    unbillable,
+)
 from ..operators.rollups import TOP_MARKETPLACE_SQL, TOP_REGION_SQL, TOP_SERVICE_SQL
 from ..sql import names, query, text_literal
 
@@ -32,7 +43,8 @@ def nest_charges(positioned: DataFrame, cost_name: str = "line_item_unblended_co
     """One row per (bill, provider) with its services as nested arrays, in display order.
 
     Each level collects ``(position, value)`` pairs and sorts them, so lists
-    follow the display order whatever order rows arrive in.
+    follow the display order whatever order rows arrive in.  Items without
+    ledger rows only make their pattern appear.
     """
     node = names([*VIEW_KEY, "provider", "service", "scope", "region"])
     item = (
@@ -46,7 +58,7 @@ def nest_charges(positioned: DataFrame, cost_name: str = "line_item_unblended_co
         f"""
         WITH groups AS (
           SELECT {node}, pattern,
-                 sort_array(collect_list(named_struct('pos', position, 'v', {item}))) AS _items,
+                 sort_array(collect_list(CASE WHEN rows > 0 THEN named_struct('pos', position, 'v', {item}) END)) AS _items,
                  {money_sum_sql("cost")} AS total, min(position) AS first
           FROM {{positioned}} GROUP BY {node}, pattern),
         regions AS (
@@ -126,7 +138,8 @@ class BillSet:
         several outputs scans the ledger once; the checkpoint also survives
         lost executors and cuts the lineage.
         """
-        self._cache["reduced"] = self.reduced.checkpoint(eager=True)
+        if "reduced" not in self._cache:
+            self._cache["reduced"] = self.reduced.checkpoint(eager=True)
         self._cache["leaves"] = self.leaves.checkpoint(eager=True)
         return self
 
@@ -169,6 +182,19 @@ class BillSet:
         return self._get("savings", lambda: TT.savings_plan_discounts(self.reduced))
 
 
+def billable_set(rows: DataFrame, region_map: DataFrame) -> tuple[BillSet, DataFrame]:
+    """The bills whose amounts fit the money type, and the others with their reason in ``remarks``.
+
+    Amounts are summed in a wider type and stored once, so one account's
+    impossible total becomes a row of the second table instead of an error
+    that stops every account.
+    """
+    wide = reduce_rows(rows, WIDE_MONEY).checkpoint(eager=True)
+    faults = unbillable(wide).checkpoint(eager=True)
+    fitting = wide.join(faults, BILL_KEY, "left_anti").withColumns({c: F.col(c).try_cast(MONEY_SQL) for c in ("cost", "usage")})
+    return BillSet(rows, region_map, _cache={"reduced": fitting.select(wide.columns)}), faults
+
+
 def bill_structs(bills: BillSet) -> DataFrame:
     """One row per bill with its document as a struct in the current layout."""
     cost_name = COST_COLUMN[bills.view]

@@ -12,9 +12,10 @@ One run, for period P:
 3. Bill documents and their text statements are published together, at
    their fixed paths, by one atomic file write.
 4. Summaries are appended after the files exist; pending accounts without
-   ledger rows get a failure record instead.  Both appends skip records
-   already stored, so a rerun adds nothing and never rewrites finished
-   bills, because finished bills are no longer pending.
+   ledger rows, or with amounts that no bill can state, get a failure record
+   with the reason instead.  Both appends skip records already stored, so a
+   rerun adds nothing and never rewrites finished bills, because finished
+   bills are no longer pending.
 
 Accounts are billed independently: one account's rows never change another
 account's bill or outcome.
@@ -37,7 +38,7 @@ from ..sinks.files import publish_files
 from ..sinks.records import RecordStore
 from ..sources.documents import parse_bill_bodies
 from ..sources.tables import scan_billing_group
-from .documents import BillSet, bill_documents, bill_summaries
+from .documents import bill_documents, bill_summaries, billable_set
 from .statements import render_statements
 
 STATEMENT_EXT = "txt"
@@ -110,10 +111,12 @@ def run_month_closes(
         ["line_item_usage_account_id", "billing_period"],
         "semi",
     )
-    bills = BillSet(bill_rows(ledger), region_map).materialize()
+    bills, faults = billable_set(bill_rows(ledger), region_map)
+    bills.materialize()
     docs = bill_documents(bills).checkpoint(eager=True)
     summaries_all = bill_summaries(bills, statement_ext=STATEMENT_EXT).checkpoint(eager=True)
     billed = docs.select("account_id", period_start("billing_period").alias("record_period"))
+    reasons = faults.select("account_id", period_start("billing_period").alias("record_period"), F.col("remarks").alias("fault"))
 
     results = []
     for period, rec in zip(periods, recs):
@@ -126,26 +129,21 @@ def run_month_closes(
         publish_files(files, store.files_root)
         summaries = store.append_summaries(summaries_all.where(F.col("billing_period") == rec))
 
-        month_pending = pending.where(F.col("record_period") == rec)
-        month_billed = billed.where(F.col("record_period") == rec)
-        failed = month_pending.join(month_billed, ["account_id", "record_period"], "left_anti").select(
-            F.col("account_id").alias("account_num"),
-            F.col("record_period").alias("billing_period"),
-            F.lit(NO_DATA).alias("remarks"),
-        )
-        failures = store.append_failures(failed)
-        outcomes = month_pending.join(month_billed.withColumn("_billed", F.lit(True)), ["account_id", "record_period"], "left").select(
+        month_pending = pending.where(F.col("record_period") == rec).join(reasons, ["account_id", "record_period"], "left")
+        month_billed = billed.where(F.col("record_period") == rec).withColumn("_billed", F.lit(True))
+        judged = month_pending.join(month_billed, ["account_id", "record_period"], "left").select(
             F.col("account_id").alias("account_num"),
             F.col("record_period").alias("billing_period"),
             F.when(F.col("_billed"), F.lit("billed")).otherwise(F.lit("failed")).alias("outcome"),
-            F.when(F.col("_billed"), F.lit(None).cast("string")).otherwise(F.lit(NO_DATA)).alias("remarks"),
+            F.when(F.col("_billed").isNull(), F.coalesce("fault", F.lit(NO_DATA))).alias("remarks"),
             F.when(F.col("_billed"), artifact_path("account_id", F.lit(period), "json")).alias("json_path"),
         )
+        failures = store.append_failures(judged.where("outcome = 'failed'").select("account_num", "billing_period", "remarks"))
         results.append(
             MonthCloseResult(
                 period=period,
                 already_billed=already.where(F.col("record_period") == rec).select(F.col("account_id").alias("account_num")),
-                outcomes=outcomes,
+                outcomes=judged,
                 summaries=summaries,
                 failures=failures,
             )

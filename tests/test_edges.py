@@ -14,17 +14,14 @@ from cloudbill.sources.export import _date
 from cloudbill.sources.documents import parse_bill_bodies
 
 
-def test_long_statement_text_wraps(spark, sf001):
-    """Every character of a description longer than its column is in the statement."""
+def test_long_statement_text_wraps(spark):
+    """Every character of a description longer than its column is in the statement.  The bill is made up for the test."""
     long_text = "".join(chr(65 + i % 26) for i in range(300))
-    stored = spark.read.parquet(f"{sf001}/bill_json.parquet").where("body LIKE '%Charges_by_service%description%'").limit(1).collect()
-    body = stored[0].body if stored else json.dumps({})
-    first = body.split('"description": "', 1)[1].split('"', 1)[0] if '"description": "' in body else None
-    if first is None:
-        return
-    changed = body.replace(f'"description": "{first}"', f'"description": "{long_text}"')
-    docs = spark.createDataFrame([(stored[0].object_key, stored[0].last_modified, changed)], "object_key string, last_modified timestamp, body string")
-    text = render_statements(parse_bill_bodies(docs), "2025-07-05").first().text
+    item = {"line_item_line_item_description": long_text, "line_item_usage_amount_with_units": "1.0 Hrs", "line_item_unblended_cost": 2.5}
+    service = {"service_name": "Compute", "service_total": 2.5, "regions": [{"region": "Here", "region_total": 2.5, "patterns": [], "line_items": [item]}], "Global": []}
+    body = json.dumps({"billing_group": {"Charges_by_service": {"aws": [service]}}})
+    docs = spark.createDataFrame([("a", body)], "object_key string, body string")
+    text = render_statements(parse_bill_bodies(docs, "object_key"), "2025-07-05").first().text
     column = "".join(line[:76].strip() for line in text.split("\n"))
     assert long_text in column
 
