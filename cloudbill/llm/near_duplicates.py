@@ -5,8 +5,10 @@ into one class first, so copies cost nothing afterwards.  Each class then
 walks down several independent random trees: a node picks one of the class's
 minwise tokens (now and then two, so that similar sets stay together on
 average once at every depth) and the token's value names the child.  Small
-nodes are compared exhaustively on their signatures; nodes still large at the
-last depth share so many tokens that all their members count as candidates.
+nodes are compared exhaustively on their signatures.  A large node that mostly
+consists of near copies of one member can't be split by going deeper, so all its
+members count as candidates at once, as do those of nodes still large at the
+last depth.
 Candidate components, a superset of the true ones, are then settled on the
 full shingle sets.
 """
@@ -75,8 +77,13 @@ def _link_batch(pairs: Iterable[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(table[:, 0]), pa.array(table[:, 1])], ["a", "b"])
 
 
+def _least_agreement(percent: float) -> int:
+    """Equal tokens from which two signatures make a candidate pair."""
+    return int(np.floor(TOKENS * (percent / 100 - SLACK * np.sqrt(percent / 100 * (1 - percent / 100) / TOKENS))))
+
+
 def _links_in_nodes(percent: float):
-    bar = int(np.floor(TOKENS * (percent / 100 - SLACK * np.sqrt(percent / 100 * (1 - percent / 100) / TOKENS))))
+    bar = _least_agreement(percent)
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple[int, int]] = []
@@ -115,6 +122,26 @@ def _spanning_stars(tokens: np.ndarray, bar: int) -> Iterator[tuple[int, int]]:
             yield from ((hub, other) for other in found)
 
 
+def _like_hub(percent: float):
+    bar = _least_agreement(percent)
+
+    def like(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, hub = (np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint32).reshape(-1, TOKENS) for name in ("tokens", "hub_tokens"))
+            near = np.count_nonzero(one == hub, axis=1) >= bar
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(near.astype(np.int64))], ["node", "near"])
+
+    return like
+
+
+def _uniform_nodes(large: DataFrame, classes: DataFrame, percent: float) -> DataFrame:
+    """The nodes of which at least half the members look like near copies of the one with the smallest doc_id."""
+    tokens = classes.select("doc_id", "tokens")
+    hubs = large.select("node", F.col("least").alias("doc_id")).distinct().join(tokens, "doc_id").select("node", F.col("tokens").alias("hub_tokens"))
+    compared = large.join(tokens, "doc_id").join(hubs, "node").select("node", "tokens", "hub_tokens")
+    return compared.mapInArrow(_like_hub(percent), "node bigint, near bigint").groupBy("node").agg(F.avg("near").alias("share")).where("share >= 0.5").select("node")
+
+
 def _candidate_links(classes: DataFrame, work: w.WorkTables, percent: float, trees: int, depth: int, node_limit: int) -> DataFrame:
     """Links whose components hold every pair that the trees bring together and that looks similar enough."""
     doubled = round(1000 * (100 / percent - 1))
@@ -144,6 +171,11 @@ def _candidate_links(classes: DataFrame, work: w.WorkTables, percent: float, tre
             return found
         if level == depth:
             return found.unionByName(large.select(F.col("least").alias("a"), F.col("doc_id").alias("b")))
+        uniform = work.keep(f"uniform-{level}", _uniform_nodes(large, classes, percent))
+        found = found.unionByName(large.join(uniform, "node").select(F.col("least").alias("a"), F.col("doc_id").alias("b")))
+        large = large.join(uniform, "node", "left_anti")
+        if large.isEmpty():
+            return found
         frontier = large.select("node", "doc_id").join(classes.select("doc_id", "tokens"), "doc_id")
 
 
@@ -225,7 +257,8 @@ def _large_component_links(members: DataFrame, degrees: DataFrame, work: w.WorkT
     unreached, found = members.join(degrees, "doc_id", "left").na.fill(0, ["degree"]), None
     for turn in range(rounds):
         hubs = unreached.groupBy("component").agg(F.max(F.struct("degree", F.col("doc_id").alias("hub"))).alias("top")).select("component", F.col("top.hub").alias("doc_id"))
-        hubs = hubs.join(members, ["component", "doc_id"]).select("component", F.col("doc_id").alias("a"), F.col("shingles").alias("hub_shingles"))
+        # stored first, so that Spark knows whether the hubs' sets are small enough to send to every task
+        hubs = work.keep(f"hub-sets-{turn}", hubs.join(members, ["component", "doc_id"]).select("component", F.col("doc_id").alias("a"), F.col("shingles").alias("hub_shingles")))
         near = members.join(hubs, "component").where("doc_id <> a").mapInArrow(_near_hub(percent), "a bigint, b bigint")
         links = work.keep(f"hubs-{turn}", near)
         found = links if found is None else found.unionByName(links)
