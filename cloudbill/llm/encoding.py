@@ -6,6 +6,7 @@ import os
 import re
 from array import array
 from functools import cache
+from string import punctuation
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -38,17 +39,25 @@ class _Pieces(dict):
         self.tokenizer, self.model, self.before, self.limit = tokenizer, tokenizer.model, before, limit
         self._before = "".join(_CHARACTERS[b] for b in before.encode())
         self._line_starts = self if line_starts is None else line_starts
-        self._marks = {mark: array("I", tokenizer.encode(mark, add_special_tokens=False).ids).tobytes() for mark in ".,\n"}
+        self._marks: dict[str, bytes] = {}
+
+    def _mark_ids(self, marks: str) -> bytes:
+        if marks not in self._marks:
+            found = array("I", self.tokenizer.encode(marks, add_special_tokens=False).ids).tobytes()
+            if len(marks) > 8:
+                return found
+            self._marks[marks] = found
+        return self._marks[marks]
 
     def __missing__(self, piece: str) -> bytes:
         if piece.isalpha():  # one word, which the tokenizer would not split further
             word = piece if piece.isascii() else "".join(map(_CHARACTERS.__getitem__, piece.encode()))
             ids = array("I", [token.id for token in self.model.tokenize(self._before + word)]).tobytes()
-        elif piece[-1:] in (".", ",") and piece[:-1].isalpha():  # a word and its mark are split
-            ids = self[piece[:-1]] + self._marks[piece[-1]]
+        elif (word := piece.rstrip(punctuation)).isalpha() and piece[len(word)] != "'":  # a word and the marks after it are split
+            ids = self[word] + self._mark_ids(piece[len(word) :])
         elif "\n" in piece and len(parts := piece.split()) == 2 and len(piece) == len(parts[0]) + len(parts[1]) + 1:
             # a single line break between two words is a token of its own
-            return self[parts[0]] + self._marks["\n"] + self._line_starts[parts[1]]
+            return self[parts[0]] + self._mark_ids("\n") + self._line_starts[parts[1]]
         else:
             ids = array("I", self.tokenizer.encode(self.before + piece, add_special_tokens=False).ids).tobytes()
         if len(piece) < 40:

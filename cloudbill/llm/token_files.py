@@ -35,26 +35,36 @@ from cloudbill.sql import query
 END = 2
 BLOCK_IDS = 1_000_000
 #: A pair must occur this often to become a rule; so many new rules in each round of replacement.
-LEAST_PAIRS = 16
-ROUND_RULES = 5_000
+LEAST_PAIRS = 8
+ROUND_RULES = 8_000
 
 BLOCK_SCHEMA = "part int, block int, doc_ids array<bigint>, ends array<bigint>, first bigint, rules binary, lengths binary, width int, symbols binary"
 
 
+_HASH_BITS = 18
+
+
+def _pair_hash(pairs: np.ndarray) -> np.ndarray:
+    """A few bits that depend on both symbols of each pair."""
+    mixed = pairs if pairs.dtype == np.uint32 else (pairs ^ pairs >> np.uint64(29)).astype(np.uint32)
+    return mixed * np.uint32(0x9E3779B1) >> np.uint32(32 - _HASH_BITS)
+
+
 def compress(ids: np.ndarray, first: int, least: int = LEAST_PAIRS, per_round: int = ROUND_RULES) -> tuple[np.ndarray, np.ndarray]:
     """Replace frequent pairs of ids by new symbols from ``first`` on; returns the rules and the shorter sequence.
 
     A round replaces the pairs that are most frequent at its start, from left
     to right where they overlap.  Rounds go on until no pair occurs ``least``
-    times.  Only pairs with a symbol of the last round can have become
+    times or the symbols no longer fit two bytes.  Only pairs with a symbol of the last round can have become
     frequent, so the others are counted again only when those are used up.
     """
     symbols, rules, recent = ids.astype(np.uint32), np.empty((0, 2), np.uint32), 0
-    while len(symbols) > 1:
+    limit = 1 << 16 if first < 1 << 16 else 1 << 32
+    while len(symbols) > 1 and (room := min(per_round, limit - first - len(rules))):
         new = symbols >= recent
         places = np.flatnonzero(new[:-1] | new[1:])
         # neighbours as one number, as short as the symbols allow: shorter ones sort faster
-        narrow = first + len(rules) + per_round <= 1 << 16
+        narrow = limit == 1 << 16
         bits, kind = (16, np.uint32) if narrow else (32, np.uint64)
         pairs = symbols[places].astype(kind) << kind(bits) | symbols[places + 1].astype(kind)
         ordered = np.sort(pairs)
@@ -67,9 +77,15 @@ def compress(ids: np.ndarray, first: int, least: int = LEAST_PAIRS, per_round: i
             recent = 0
             continue
         recent = first + len(rules)
-        chosen = np.sort(ordered[starts[often[np.argsort(-counts[often], kind="stable")[:per_round]]]])
-        rule = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        hit = chosen[rule] == pairs
+        chosen = ordered[starts[often[np.argsort(-counts[often], kind="stable")[:room]]]]
+        # a table finds the rule of a pair by its hash; of chosen pairs with one hash, all but one wait for a later round
+        table = np.full(1 << _HASH_BITS, -1, np.int32)
+        table[_pair_hash(chosen[::-1])] = np.arange(len(chosen) - 1, -1, -1)
+        chosen = chosen[table[_pair_hash(chosen)] == np.arange(len(chosen))]
+        table[_pair_hash(chosen)] = np.arange(len(chosen))
+        rule = table[_pair_hash(pairs)]
+        likely = np.flatnonzero(rule >= 0)
+        hit = likely[chosen[rule[likely]] == pairs[likely]]
         at, rule = places[hit], rule[hit]
         # of pairs that overlap, every other one is replaced
         run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
