@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,8 @@ from cloudbill.sql import query
 WINDOW = 13
 #: A document is contaminated when hit words are at least 1 in so many.
 ONE_IN = 20
-#: Benchmark text searched for in one pass, in bytes; a larger benchmark takes several passes.
-PASS_BYTES = 32_000_000
+#: Benchmark text searched for in one pass, in bytes; a larger benchmark takes several passes.  Search tables take about 150 times as much memory.
+PASS_BYTES = 2_000_000
 #: Bytes in a block of the shift table.
 BLOCK = 6
 
@@ -83,9 +84,15 @@ class PassageSearch:
                 at += 1
 
 
-def _search(items: list[tuple[int, str | None]], window: int):
+@lru_cache(maxsize=1)
+def _finder(items: tuple[tuple[int, str | None], ...], window: int) -> PassageSearch:
+    """The tables of the pass at hand, built once in each worker, whatever its number of tasks."""
+    return PassageSearch(items, window)
+
+
+def _search(items: tuple[tuple[int, str | None], ...], window: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = PassageSearch(items, window)
+        finder = _finder(items, window)
         length = {passage: passage.count(b" ") - 1 for passage in finder.passages}
         for batch in batches:
             counts, hits, found_items = [], [], []
@@ -144,17 +151,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).where("item_id IS NOT NULL AND text IS NOT NULL")
-    # items are dealt to passes by hash; the margin allows for uneven shares
-    passes = 1 + 2 * (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // pass_bytes
+    # items are dealt to passes by hash; beyond one pass, the margin allows for uneven shares
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    passes = 1 if size <= pass_bytes else 1 + 2 * size // pass_bytes
     if passes == 1:
-        found = docs.mapInArrow(_search([tuple(row) for row in items.collect()], window), _FOUND)
+        found = docs.mapInArrow(_search(tuple(tuple(row) for row in items.orderBy("item_id", "text").collect()), window), _FOUND)
     else:
         # a row number tells repeated doc_ids apart when the passes meet again
         work = w.WorkTables(docs.sparkSession, "contamination")
         rows = work.keep("rows", docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"))
         each = None
         for turn in range(passes):
-            part = [tuple(row) for row in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == turn).collect()]
+            part = tuple(tuple(row) for row in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == turn).orderBy("item_id", "text").collect())
             one = rows.selectExpr("row AS doc_id", "text").mapInArrow(_search(part, window), _FOUND)
             each = one if each is None else each.unionByName(one)
         joined = each.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.collect_list("hits").alias("hits"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
