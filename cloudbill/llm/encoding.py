@@ -40,6 +40,8 @@ class _Pieces(dict):
         self._before = "".join(_CHARACTERS[b] for b in before.encode())
         self._line_starts = self if line_starts is None else line_starts
         self._marks: dict[str, bytes] = {}
+        #: What was known before the table was last full: pieces still in use return from here.
+        self._earlier: dict[str, bytes] = {}
 
     def _mark_ids(self, marks: str) -> bytes:
         if marks not in self._marks:
@@ -50,6 +52,9 @@ class _Pieces(dict):
         return self._marks[marks]
 
     def __missing__(self, piece: str) -> bytes:
+        if (ids := self._earlier.pop(piece, None)) is not None:
+            self[piece] = ids
+            return ids
         if piece.isalpha():  # one word, which the tokenizer would not split further
             word = piece if piece.isascii() else "".join(map(_CHARACTERS.__getitem__, piece.encode()))
             ids = array("I", [token.id for token in self.model.tokenize(self._before + word)]).tobytes()
@@ -62,6 +67,7 @@ class _Pieces(dict):
             ids = array("I", self.tokenizer.encode(self.before + piece, add_special_tokens=False).ids).tobytes()
         if len(piece) < 40:
             if len(self) >= self.limit:
+                self._earlier = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
@@ -76,7 +82,7 @@ class Encoder:
     space, where this doesn't hold, are encoded in one piece.
     """
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = 600_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.first = _Pieces(self.tokenizer, "", limit // 4)
         self.later = _Pieces(self.tokenizer, " ", limit, self.first)

@@ -15,7 +15,7 @@ RECORD_BYTES = 16
 
 
 def shard_of(key: str, weights: Sequence[float]) -> str:
-    """SQL text for the shard of bigint column ``key``: the shard whose own hash of the key scores highest.
+    """SQL text for the shard of ``key``, a bigint column or expression: the shard whose own hash of the key scores highest.
 
     A shard's score depends on the key, the shard and its weight alone, so a
     further shard takes over only the keys that it wins and moves no others.
@@ -33,7 +33,7 @@ def add_shard(docs: DataFrame, weights: Sequence[float] = (1.0,) * SHARDS) -> Da
 
     Rows without a doc_id share the shard of key -1.
     """
-    return docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), F.lit(-1))).withColumn("shard", F.expr(shard_of("_key", weights))).drop("_key")
+    return docs.withColumn("shard", F.expr(shard_of("coalesce(CAST(doc_id AS BIGINT), -1L)", weights)))
 
 
 def assign_shards(docs: DataFrame, weights: Sequence[float] = (1.0,) * SHARDS) -> DataFrame:
