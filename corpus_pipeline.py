@@ -22,7 +22,10 @@ def _without(docs: DataFrame, rejected: DataFrame, label: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised: null and blank texts and texts without letters."""
+    """Drop documents in which no language can be recognised: null and blank texts and texts without letters.
+
+    Rows without a doc_id can't be named and stay.
+    """
     named = identify_languages(docs, learn_profiles(labelled_part(docs)))
     return _without(docs, named.where(F.col("lang_pred") == UNKNOWN), "known-languages")
 
@@ -49,10 +52,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its target share of all words."""
-    copies = mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_taken")).agg(F.expr("sequence(1, max(copies))").alias("_copies"))
-    taken = docs.join(copies, F.col("doc_id") == F.col("_taken")).withColumn("_copy", F.explode("_copies"))
-    return taken.select(docs.columns)
+    """Repeat or leave out documents so that each source has its target share of all words; rows without a doc_id are left out."""
+    copies = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.expr("sequence(1, max(copies))").alias("copies"))
+    # each document as one value, so that its columns may have any names
+    taken = docs.select(F.struct("*").alias("document")).join(copies, F.expr("document.doc_id = doc_id"))
+    return taken.select("document", F.explode("copies")).select("document.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
