@@ -42,7 +42,7 @@ def test_addresses_and_cards_equal_patterns():
 
 def test_secrets_equal_patterns(spark):
     rng = random.Random(12)
-    parts = ["password", "Token", "api_key", "apikey", '"', "'", " ", ":", "=", "abcdefgh", "x/+", "AKIA", "ABCD1234", "0123456789abcdef", "0123456789abcdef" * 2, "f", "é", "\n", "𝄞"]
+    parts = ["password", "token=abcdefgh", "Token", "api_key", "apikey", '"', "'", " ", ":", "=", "abcdefgh", "x/+", "AKIA", "AKIAABCD12345678", "ABCD1234", "0123456789abcdef", "0123456789abcdef" * 2, "f", "é", "\n", "𝄞"]
     texts = {i: "".join(rng.choices(parts, k=rng.randint(1, 25))) for i in range(1500)}
     rules = {
         "assign": (r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 1, 8),
