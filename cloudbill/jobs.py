@@ -34,6 +34,7 @@ from .operators import reconcile as RB
 from .operators import records as RC
 from .operators import rollups as R
 from .operators import totals as TT
+from .operators.ranking import numbered
 from .operators.routing import route_services as route_services_op
 from .plans import documents as D
 from .plans import export_billing as EB
@@ -356,7 +357,8 @@ def bill_line_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_line_items(spark: SparkSession, root: str) -> DataFrame:
-    return B.with_positions(_leaves(spark, root)).select(
+    """Every item's place in its service's display order, however many items a service has."""
+    return numbered(_leaves(spark, root), [*LG.VIEW_KEY, "provider", "service"], B.display_order(), "position").select(
         "account_id", "billing_period", "provider", "service", "route", "region", "pattern",
         "line_item_line_item_description", "line_item_usage_type", "pricing_unit", "position",
     )
@@ -411,7 +413,8 @@ def hierarchy_subtotals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_region(spark: SparkSession, root: str) -> DataFrame:
-    return R.top_region(R.hierarchy_subtotals(_leaves(spark, root)))
+    placed = _leaves(spark, root, {"compute", "load_balancer", "transfer", "cdn", "regional"})  # other routes have no regions or are not first party
+    return R.top_region(R.hierarchy_subtotals(placed))
 
 
 def top_marketplace(spark: SparkSession, root: str) -> DataFrame:

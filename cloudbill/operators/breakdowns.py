@@ -146,8 +146,8 @@ def _asc(c: F.Column) -> F.Column:
     return c.asc_nulls_last()
 
 
-def with_positions(leaves: DataFrame) -> DataFrame:
-    """``position`` of each item within its (bill, provider, service), by the route's display order.
+def display_order() -> list[str]:
+    """SQL ORDER BY terms for the items of a service, by its route.
 
     Marketplace: description, usage type, product, unit, region.  Compute:
     region, category, description.  Load balancer and regional: region, then
@@ -170,9 +170,13 @@ def with_positions(leaves: DataFrame) -> DataFrame:
     d2 = pick({"transfer": d})
     ties = ("region", "pattern", "category", "os_key", "product_product_family", "line_item_line_item_type", d, ut, "pricing_unit")
     order = [f"{e} ASC NULLS LAST" for e in (a1, a2, a3, a4, a5)] + [f"{e} DESC NULLS LAST" for e in (d1, d2)]
-    order += [f"{c} ASC NULLS LAST" for c in ties]
+    return order + [f"{c} ASC NULLS LAST" for c in ties]
+
+
+def with_positions(leaves: DataFrame) -> DataFrame:
+    """``position`` of each item within its (bill, provider, service), in display order."""
     return query(
-        f"SELECT *, row_number() OVER (PARTITION BY {names(VIEW_KEY)}, provider, service ORDER BY {', '.join(order)}) AS position "
+        f"SELECT *, row_number() OVER (PARTITION BY {names(VIEW_KEY)}, provider, service ORDER BY {', '.join(display_order())}) AS position "
         "FROM {leaves}",
         leaves=leaves,
     )

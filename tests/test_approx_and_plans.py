@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from cloudbill import jobs
+from cloudbill.operators import breakdowns as B
 from cloudbill.operators import totals
+from cloudbill.operators.ranking import numbered
 
 from .compare import duck, rows_of_duck
 
@@ -45,3 +47,12 @@ def test_month_scan_reads_only_needed_columns(spark, sf001):
     assert "PushedFilters" in plan
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "line_item_usage_start_date" not in scan and "identity_line_item_id" not in scan
+
+
+def test_items_of_a_hot_service_are_numbered_range_by_range(spark, sf001):
+    leaves = jobs._leaves(spark, sf001).checkpoint()
+    key = ["account_id", "billing_period", "cost_view", "provider", "service"]
+    split = numbered(leaves, key, B.display_order(), "position", partitions=40)
+    whole = B.with_positions(leaves)
+    assert split.columns == whole.columns and split.dtypes == whole.dtypes
+    assert split.exceptAll(whole).count() == 0 and split.count() == whole.count()
