@@ -19,6 +19,7 @@ from ..functions.locations import cdn_location_sql, transfer_kind_sql, transfer_
 from ..functions.usage_types import compute_category, compute_category_spark_sql, compute_category_sql, usage_category
 from ..sql import in_list, names, query
 from .ledger import BILL_KEY, BILL_ROWS_SQL, MONEY_SQL, VIEW_KEY, money_sum, money_sum_sql, reduce_rows
+from .ranking import numbered
 from .routing import BY_NAME, NAMED_ROUTES, ROUTED_ROWS_SQL, RouteRules, services_of_routes, with_routes
 
 LEAF_KEYS = [
@@ -182,23 +183,26 @@ def with_positions(leaves: DataFrame) -> DataFrame:
     )
 
 
-def marketplace_breakdown(leaves: DataFrame) -> DataFrame:
-    """Marketplace items with a position within the bill (description, usage type, product, unit, region)."""
-    order = ", ".join(
-        f"{c} ASC NULLS LAST"
-        for c in ("line_item_line_item_description", "line_item_usage_type", "service", "pricing_unit", "region")
-    )
-    return query(
-        f"""
-        SELECT {names(BILL_KEY)}, service AS product, region AS region_name, pattern,
-               line_item_line_item_description, line_item_usage_type, pricing_unit, usage, cost,
-               row_number() OVER (PARTITION BY {names(VIEW_KEY)} ORDER BY {order}) AS position
-        FROM {{leaves}} WHERE route = 'marketplace'
-        """,
-        leaves=leaves,
+#: Display order of a bill's marketplace items.
+MARKETPLACE_ORDER = [
+    f"{c} ASC NULLS LAST"
+    for c in ("line_item_line_item_description", "line_item_usage_type", "product", "pricing_unit", "region_name")
+]
+
+
+def marketplace_items(leaves: DataFrame) -> DataFrame:
+    """Marketplace items by product, region name and pattern."""
+    return leaves.where("route = 'marketplace'").selectExpr(
+        *BILL_KEY, "service AS product", "region AS region_name", "pattern",
+        "line_item_line_item_description", "line_item_usage_type", "pricing_unit", "usage", "cost",
     )
 
 
+def marketplace_breakdown(leaves: DataFrame) -> DataFrame:
+    """Marketplace items with their place in the bill, however many a bill has."""
+    return numbered(marketplace_items(leaves), BILL_KEY, MARKETPLACE_ORDER, "position")
+
+
 def marketplace_flat(rows: DataFrame) -> DataFrame:
     """The older flat marketplace section: one global service, items by description and unit."""
     mkt = rows.where(F.col("provider") == "marketplace")

@@ -169,7 +169,7 @@ class BillSet:
 
     @property
     def marketplace_items(self) -> DataFrame:
-        return self._get("marketplace_items", lambda: B.marketplace_breakdown(self.leaves))
+        return self._get("marketplace_items", lambda: B.marketplace_items(self.leaves))
 
     @property
     def top_marketplace(self) -> DataFrame:
