@@ -29,6 +29,7 @@ from .functions.periods import period_label as period_label_expr
 from .functions.usage_types import decompose
 from .operators import breakdowns as B
 from .operators import compare as C
+from .operators import daily as DC
 from .operators import ledger as LG
 from .operators import reconcile as RB
 from .operators import records as RC
@@ -336,6 +337,21 @@ def payer_bills(spark: SparkSession, root: str) -> DataFrame:
     return RB.payer_bills(ledger(spark, root))
 
 
+def share_savings_plan_fees(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's part of its payer's savings-plan fees, by the usage the plans covered."""
+    return RB.share_savings_plan_fees(ledger(spark, root))
+
+
+def daily_costs(spark: SparkSession, root: str) -> DataFrame:
+    """What each account spent per day on each service."""
+    return DC.daily_costs(billing_rows(spark, root))
+
+
+def unusual_cost_days(spark: SparkSession, root: str, days: int = 28, factor: int = 3) -> DataFrame:
+    """Days on which an account spent far more than in the weeks before, with the service that rose most."""
+    return DC.unusual_cost_days(daily_costs(spark, root), days, factor)
+
+
 def reconcile_stored_bills(spark: SparkSession, root: str) -> DataFrame:
     """Every bill with its state across ledger, run records and stored documents."""
     return RB.reconcile_stored_bills(account_totals(spark, root), billing_log(spark, root), stored_bills(spark, root))

@@ -44,18 +44,18 @@ def explain_cost_changes(rows: DataFrame) -> DataFrame:
     )
 
 
-def payer_bills(ledger: DataFrame) -> DataFrame:
-    """Monthly charges of each account under each paying account, and a total row for the payer."""
+def _named(column: str) -> str:
+    return f"coalesce(nullif(trim({column}), ''), {text_literal(UNASSIGNED)})"
 
-    def named(column: str) -> str:
-        return f"coalesce(nullif(trim({column}), ''), {text_literal(UNASSIGNED)})"
 
+def payer_bills(ledger: DataFrame) -> DataFrame:
+    """Monthly charges of each account under each paying account, and a total row for the payer."""
     return query(
         f"""
         SELECT payer_id, billing_period, account_id, grouping(account_id) = 1 AS is_total,
                CAST(sum(IF(market, 0, cost)) AS {MONEY_SQL}) AS first_party_cost, CAST(sum(IF(market, cost, 0)) AS {MONEY_SQL}) AS marketplace_cost,
                CAST(sum(cost) AS {MONEY_SQL}) AS total_cost
-        FROM (SELECT {named("bill_payer_account_id")} AS payer_id, {named("line_item_usage_account_id")} AS account_id, concat(year, '-', lpad(month, 2, '0')) AS billing_period,
+        FROM (SELECT {_named("bill_payer_account_id")} AS payer_id, {_named("line_item_usage_account_id")} AS account_id, concat(year, '-', lpad(month, 2, '0')) AS billing_period,
                      coalesce(line_item_unblended_cost, 0) AS cost, coalesce(bill_billing_entity = {_MARKET}, false) AS market FROM {{ledger}})
         GROUP BY GROUPING SETS ((payer_id, billing_period, account_id), (payer_id, billing_period))
         """,
@@ -63,6 +63,38 @@ def payer_bills(ledger: DataFrame) -> DataFrame:
     )
 
 
+def share_savings_plan_fees(ledger: DataFrame) -> DataFrame:
+    """Each account's part of its payer's savings-plan fees, by the usage that plans covered in the month.
+
+    Accounts lie side by side on a line as long as their covered usage, and an
+    account pays the fees between its two ends.  Ends are rounded, not parts,
+    so the parts always add up to the fees.  The window sees one row per account.
+    """
+    return query(
+        f"""
+        WITH accounts AS (
+            SELECT {_named("bill_payer_account_id")} AS payer_id, concat(year, '-', lpad(month, 2, '0')) AS billing_period, {_named("line_item_usage_account_id")} AS account_id,
+                   CAST(coalesce(sum(line_item_unblended_cost) FILTER (WHERE line_item_line_item_type = 'SavingsPlanRecurringFee'), 0) AS {MONEY_SQL}) AS booked_fee,
+                   CAST(coalesce(sum(line_item_unblended_cost) FILTER (WHERE line_item_line_item_type = 'SavingsPlanCoveredUsage'), 0) AS {MONEY_SQL}) AS covered_cost
+            FROM {{ledger}} WHERE line_item_line_item_type IN ('SavingsPlanRecurringFee', 'SavingsPlanCoveredUsage') GROUP BY 1, 2, 3),
+        placed AS (
+            SELECT *, sum(greatest(covered_cost, 0)) OVER (PARTITION BY payer_id, billing_period ORDER BY account_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS near,
+                   sum(greatest(covered_cost, 0)) OVER (PARTITION BY payer_id, billing_period ORDER BY account_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS far,
+                   sum(greatest(covered_cost, 0)) OVER payer AS length, CAST(sum(booked_fee) OVER payer AS {MONEY_SQL}) AS fees
+            FROM accounts WINDOW payer AS (PARTITION BY payer_id, billing_period)),
+        shared AS (
+            SELECT *, CAST(CASE WHEN length = 0 THEN booked_fee ELSE {_fees_up_to("far")} - {_fees_up_to("coalesce(near, 0)")} END AS {MONEY_SQL}) AS shared_fee FROM placed)
+        SELECT payer_id, billing_period, account_id, booked_fee, covered_cost, shared_fee, CAST(shared_fee - booked_fee AS {MONEY_SQL}) AS change FROM shared
+        """,
+        ledger=ledger,
+    )
+
+
+def _fees_up_to(point: str) -> str:
+    share = f"CAST(fees AS double) * (CAST({point} AS double) / CAST(length AS double))"
+    return f"CASE WHEN {point} = length THEN fees ELSE CAST({share} AS {MONEY_SQL}) END"
+
+
 def reconcile_stored_bills(account_totals: DataFrame, billing_log: DataFrame, bill_json: DataFrame) -> DataFrame:
     """Every bill known to the ledger, the run records or the document store, and the first thing wrong with it.
 

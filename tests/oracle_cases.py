@@ -2,10 +2,12 @@
 
 from cloudbill import jobs
 from cloudbill.functions import formats, labels, locations, paths, periods, usage_types
-from cloudbill.operators import breakdowns, compare, ledger, reconcile, records, rollups, routing, totals
+from cloudbill.operators import breakdowns, compare, daily, ledger, reconcile, records, rollups, routing, totals
 from cloudbill.plans import documents, month_close
 
 CASES = {
+    "daily_costs": (jobs.daily_costs, daily.DAILY_COSTS_SQL),
+    "unusual_cost_days": (jobs.unusual_cost_days, daily.UNUSUAL_COST_DAYS_SQL),
     "explain_cost_changes": (jobs.explain_cost_changes, reconcile.EXPLAIN_COST_CHANGES_SQL),
     "payer_bills": (jobs.payer_bills, reconcile.PAYER_BILLS_SQL),
     "account_totals": (jobs.account_totals, totals.ACCOUNT_TOTALS_SQL),
