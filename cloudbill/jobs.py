@@ -37,6 +37,7 @@ from .operators import rollups as R
 from .operators import totals as TT
 from .operators.ranking import numbered
 from .operators.routing import route_services as route_services_op
+from .plans import corrections as CL
 from .plans import documents as D
 from .plans import export_billing as EB
 from .plans import month_close as MC
@@ -241,6 +242,12 @@ def bill_csv_files(spark: SparkSession, folder: str, region_map: DataFrame, stor
     return EB.bill_export(EX.read_export_csv(spark, folder), region_map, RecordStore(store or new_run_dir(spark, "csv-bills")))
 
 
+def rebill_corrected_ledger(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Take the export as a correction of the ledger; only bills that it changes are billed anew."""
+    delivery = spark.read.parquet(_path(root, "ledger_export"))
+    return CL.rebill_corrections(ledger(spark, root), delivery, region_map(spark, root), RecordStore(store or new_run_dir(spark, "corrections")))
+
+
 def ledger_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return RC.ledger_quality_report(ledger(spark, root))
 

@@ -53,6 +53,8 @@ BILLING_GROUP_SCHEMA = T.StructType(
     + [T.StructField("year", S), T.StructField("month", S)]
 )
 
+CORRECTION_SCHEMA = T.StructType([*BILLING_GROUP_SCHEMA.fields, T.StructField("correction", T.LongType())])
+
 STANDARD_SCHEMA = T.StructType(
     [T.StructField(ID_COLUMN, S)]
     + [T.StructField(n, t) for n, t in LEDGER_COLUMNS if n not in STANDARD_MISSING]
