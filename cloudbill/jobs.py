@@ -441,16 +441,12 @@ def top_region(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_marketplace(spark: SparkSession, root: str) -> DataFrame:
-    """Leading marketplace product and region of every bill; the ledger is scanned once, into a stored reduced table."""
-    rows = LG.reduce_rows(billing_rows(spark, root)).checkpoint(eager=True)
-    items = B.marketplace_items(B.line_items(rows, region_map(spark, root), routes={"marketplace"}, reduced=True))
-    return R.top_marketplace(items, rows)
+    return R.top_marketplace(billing_rows(spark, root), region_map(spark, root))
 
 
 def audit_unprocessed(spark: SparkSession, root: str) -> DataFrame:
-    """Unclaimed rows and the gap between total and items; the ledger is scanned once, into a stored reduced table."""
-    rows = LG.reduce_rows(billing_rows(spark, root)).checkpoint(eager=True)
-    return R.audit_unprocessed(rows, B.line_items(rows, region_map(spark, root), reduced=True))
+    rows = billing_rows(spark, root)
+    return R.audit_unprocessed(rows, B.line_items(rows, region_map(spark, root)))
 
 
 def usage_with_units(spark: SparkSession, root: str) -> DataFrame:

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from .breakdowns import BILL_LINE_ITEMS_SQL, MARKETPLACE_ITEMS_SQL
+from .breakdowns import BILL_LINE_ITEMS_SQL, MARKETPLACE_ITEMS_SQL, region_names
 from ..sql import names, query
-from .ledger import BILL_KEY, BILL_ROWS_SQL, VIEW_KEY, money_sum_sql
+from .ledger import BILL_KEY, BILL_ROWS_SQL, MONEY_SQL, VIEW_KEY, money_sum_sql
 from .totals import SERVICE_TOTALS_SQL
 
 
@@ -65,34 +65,30 @@ def top_region(subtotals: DataFrame) -> DataFrame:
     return _top1(regions, "region_total DESC, service ASC, region ASC", partition=BILL_KEY)
 
 
-def top_marketplace(marketplace_items: DataFrame, bills: DataFrame) -> DataFrame:
+def top_marketplace(rows: DataFrame, region_map: DataFrame) -> DataFrame:
     """Costliest product and costliest (product, region) of each bill; NULLs without marketplace.
 
-    ``marketplace_items`` has product, region_name and cost per item;
-    ``bills`` lists the bill keys to report on.
+    ``rows`` are bill rows, reduced or not.  First-party rows of a bill
+    shrink to one row that only keeps the bill in the result, so one pass
+    over the rows gives both the bills and their marketplace costs.
     """
     key = names(BILL_KEY)
-    products = query(
-        f"SELECT {key}, product, {money_sum_sql('cost')} AS product_total FROM {{items}} GROUP BY {key}, product",
-        items=marketplace_items,
-    )
-    pairs = query(
-        f"SELECT {key}, product AS pair_product, region_name AS pair_region, {money_sum_sql('cost')} AS pair_total "
-        f"FROM {{items}} GROUP BY {key}, product, region_name",
-        items=marketplace_items,
-    )
-    best_product = _top1(products, "product_total DESC, product ASC NULLS LAST", BILL_KEY)
-    best_pair = _top1(pairs, "pair_total DESC, pair_product ASC NULLS LAST, pair_region ASC NULLS LAST", BILL_KEY)
     return query(
         f"""
-        SELECT k.account_id, k.billing_period, p.product, p.product_total, q.pair_product, q.pair_region, q.pair_total
-        FROM (SELECT DISTINCT {key} FROM {{bills}}) k
-        LEFT JOIN {{best_product}} p ON k.account_id = p.account_id AND k.billing_period = p.billing_period
-        LEFT JOIN {{best_pair}} q ON k.account_id = q.account_id AND k.billing_period = q.billing_period
+        WITH pairs AS (
+          SELECT {key}, provider = 'marketplace' AS market, IF(provider = 'marketplace', service, NULL) AS product,
+                 IF(provider = 'marketplace', coalesce(region_name, product_region, 'Unknown'), NULL) AS region, {money_sum_sql("cost")} AS total
+          FROM {{rows}} LEFT JOIN {{regions}} ON provider = 'marketplace' AND product_region = regioncode GROUP BY ALL),
+        products AS (SELECT *, CAST(sum(total) OVER (PARTITION BY {key}, market, product) AS {MONEY_SQL}) AS product_total FROM pairs),
+        leaders AS (
+          SELECT {key},
+                 min_by(struct(product, product_total), struct(-product_total, product IS NULL, product)) FILTER (WHERE market) AS p,
+                 min_by(struct(product, region, total), struct(-total, product IS NULL, product, region)) FILTER (WHERE market) AS q
+          FROM products GROUP BY {key})
+        SELECT {key}, p.product, p.product_total, q.product AS pair_product, q.region AS pair_region, q.total AS pair_total FROM leaders
         """,
-        bills=bills,
-        best_product=best_product,
-        best_pair=best_pair,
+        rows=rows,
+        regions=region_names(region_map),
     )
 
 

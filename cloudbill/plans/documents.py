@@ -167,15 +167,9 @@ class BillSet:
     def subtotals(self) -> DataFrame:
         return self._get("subtotals", lambda: R.hierarchy_subtotals(self.leaves))
 
-    @property
-    def marketplace_items(self) -> DataFrame:
-        return self._get("marketplace_items", lambda: B.marketplace_items(self.leaves))
-
     @property
     def top_marketplace(self) -> DataFrame:
-        return self._get(
-            "top_marketplace", lambda: R.top_marketplace(self.marketplace_items, self.account_totals)
-        )
+        return self._get("top_marketplace", lambda: R.top_marketplace(self.reduced, self.region_map))
 
     @property
     def savings(self) -> DataFrame:

@@ -56,7 +56,20 @@ def test_paths_with_and_without_a_scheme_mean_the_same(spark):
     assert [tuple(r) for r in list_files(spark, f"file:{plain}").collect()] == [tuple(r) for r in list_files(spark, plain).collect()] == [("a/b.txt", 1)]
 
 
-@pytest.mark.parametrize("name, most", [("bill_line_items", 2), ("hierarchy_subtotals", 2), ("densify_transfer_kinds", 2), ("compute_breakdown", 1), ("cdn_breakdown", 1), ("marketplace_breakdown", 1)])
-def test_ledger_scans(spark, odd, name, most):
-    plan = getattr(jobs, name)(spark, odd)._jdf.queryExecution().executedPlan().toString()
-    assert 1 <= sum("FileScan parquet" in line and "line_item_usage_account_id" in line for line in plan.splitlines()) <= most
+@pytest.mark.parametrize("name, most", [("bill_line_items", 2), ("hierarchy_subtotals", 2), ("densify_transfer_kinds", 2), ("compute_breakdown", 1), ("cdn_breakdown", 1), ("marketplace_breakdown", 1), ("top_marketplace", 1), ("order_line_items", 2)])
+def test_ledger_scans(spark, odd, name, most, monkeypatch):
+    """Scans of the result's plan and of every table that the job stores on the way."""
+    frame = type(spark.range(1))
+    plans, checkpoint = [], frame.checkpoint
+
+    def plan_of(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    def recorded(df, *args, **options):
+        plans.append(plan_of(df))
+        return checkpoint(df, *args, **options)
+
+    monkeypatch.setattr(frame, "checkpoint", recorded)
+    plans.append(plan_of(getattr(jobs, name)(spark, odd)))
+    lines = [line for plan in plans for line in plan.splitlines()]
+    assert 1 <= sum("FileScan parquet" in line and "line_item_usage_account_id" in line for line in lines) <= most
