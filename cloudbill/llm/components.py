@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cloudbill.llm.work import WorkTables
+from cloudbill.sql import query
 
 
 def connected_components(links: DataFrame, work: WorkTables, label: str) -> DataFrame:
@@ -13,16 +14,19 @@ def connected_components(links: DataFrame, work: WorkTables, label: str) -> Data
 
     ``links`` has bigint columns ``a`` and ``b``; repeats, self-links and
     either direction are fine.  Returns ``node`` and ``component``, a row for
-    every node of a link.  Alternates two steps until nothing changes: every
-    node points its larger neighbours, then its smaller ones, at its smallest
-    neighbour.  Both are an aggregation and a join of narrow rows, so a node
+    every node of a link.  Alternates two steps until every node is linked with
+    the smallest one of its component alone: every node points its larger
+    neighbours, then its smaller ones, at its smallest neighbour.  Both are an aggregation and a join of narrow rows, so a node
     with very many links is pre-aggregated and its join can be split.
     """
     edges = work.keep(
         f"{label}-0", links.where("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()
     )
-    state, step = None, 0
-    while True:
+    step = 0
+    # a node with two smaller neighbours, or with a smaller and a larger one, is not yet in place
+    while query(
+            """SELECT node FROM (SELECT hi AS node, 1 AS up, 0 AS down FROM {e} UNION ALL SELECT lo, 0, 1 FROM {e})
+               GROUP BY node HAVING sum(up) + max(down) > 1""", e=edges).count():
         both = edges.unionByName(edges.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
         least = both.groupBy("hi").agg(F.least(F.min("lo"), F.col("hi")).alias("to"))
         large = (
@@ -35,9 +39,5 @@ def connected_components(links: DataFrame, work: WorkTables, label: str) -> Data
         )
         step += 1
         edges = work.keep(f"{label}-{step}", small)
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
     tops = edges.select(F.col("lo").alias("node")).distinct()
     return edges.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(tops.select("node", F.col("node").alias("component")))

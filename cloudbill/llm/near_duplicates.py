@@ -134,49 +134,65 @@ def _like_hub(percent: float):
     return like
 
 
-def _uniform_nodes(large: DataFrame, classes: DataFrame, percent: float) -> DataFrame:
+def _uniform_nodes(large: DataFrame, classes: DataFrame, work: w.WorkTables, percent: float, label: str) -> DataFrame:
     """The nodes of which at least half the members look like near copies of the one with the smallest doc_id."""
     tokens = classes.select("doc_id", "tokens")
     hubs = large.select("node", F.col("least").alias("doc_id")).distinct().join(tokens, "doc_id").select("node", F.col("tokens").alias("hub_tokens"))
-    compared = large.join(tokens, "doc_id").join(hubs, "node").select("node", "tokens", "hub_tokens")
-    return compared.mapInArrow(_like_hub(percent), "node bigint, near bigint").groupBy("node").agg(F.avg("near").alias("share")).where("share >= 0.5").select("node")
+    # stored first, so that Spark knows whether the hubs are small enough to send to every task
+    hubs = work.keep(f"{label}-hubs", hubs)
+    compared = large.join(hubs, "node").join(tokens, "doc_id").select("node", "tokens", "hub_tokens")
+    near = compared.mapInArrow(_like_hub(percent), "node bigint, near bigint").groupBy("node").agg(F.avg("near").alias("share"))
+    return work.keep(label, near.where("share >= 0.5").select("node"))
+
+
+def _children(parent: str) -> str:
+    """SQL text for the array of nodes that a class with ``tokens`` reaches from the node ``parent``."""
+    return f"""transform(
+        CASE WHEN pmod(xxhash64({parent}, 'two'), 1000) < {{doubled}}
+             THEN array_distinct(array(pmod(xxhash64({parent}, 'a'), {TOKENS}), pmod(xxhash64({parent}, 'b'), {TOKENS})))
+             ELSE array(pmod(xxhash64({parent}, 'a'), {TOKENS})) END,
+        place -> xxhash64({parent}, place, substring(tokens, 4 * place + 1, 4)))"""
 
 
 def _candidate_links(classes: DataFrame, work: w.WorkTables, percent: float, trees: int, depth: int, node_limit: int) -> DataFrame:
     """Links whose components hold every pair that the trees bring together and that looks similar enough."""
-    doubled = round(1000 * (100 / percent - 1))
-    frontier = query(f"SELECT doc_id, tokens, explode(transform(sequence(1, {trees}), t -> xxhash64(t))) AS node FROM {{c}}", c=classes)
-    found = None
-    for level in range(min(FIRST_DEPTH, depth), depth + 1):
-        children = frontier
-        for _ in range(min(FIRST_DEPTH, depth) if found is None else 1):
-            children = query(
-                f"""
-                SELECT doc_id, tokens, xxhash64(node, place, substring(tokens, 4 * place + 1, 4)) AS node
-                FROM (SELECT doc_id, tokens, node, explode(
-                        CASE WHEN pmod(xxhash64(node, 'two'), 1000) < {doubled}
-                             THEN array_distinct(array(pmod(xxhash64(node, 'a'), {TOKENS}), pmod(xxhash64(node, 'b'), {TOKENS})))
-                             ELSE array(pmod(xxhash64(node, 'a'), {TOKENS})) END) AS place
-                      FROM {{f}})""",
-                f=children,
-            )
-        children = children.select("doc_id", "node")
-        sizes = children.groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("least")).where("n > 1")
-        nodes = work.keep(f"nodes-{level}", children.join(sizes, "node"))
-        small = nodes.where(F.col("n") <= node_limit).select("node", "doc_id").join(classes.select("doc_id", "tokens"), "doc_id")
-        links = small.repartition("node").sortWithinPartitions("node").mapInArrow(_links_in_nodes(percent), "a bigint, b bigint")
-        found = links if found is None else found.unionByName(links)
-        large = nodes.where(F.col("n") > node_limit)
-        if large.isEmpty():
-            return found
-        if level == depth:
-            return found.unionByName(large.select(F.col("least").alias("a"), F.col("doc_id").alias("b")))
-        uniform = work.keep(f"uniform-{level}", _uniform_nodes(large, classes, percent))
-        found = found.unionByName(large.join(uniform, "node").select(F.col("least").alias("a"), F.col("doc_id").alias("b")))
-        large = large.join(uniform, "node", "left_anti")
-        if large.isEmpty():
-            return found
-        frontier = large.select("node", "doc_id").join(classes.select("doc_id", "tokens"), "doc_id")
+    children = _children("node").format(doubled=round(1000 * (100 / percent - 1)))
+    nodes = query(f"SELECT doc_id, tokens, explode(transform(sequence(1, {trees}), t -> xxhash64(t))) AS node FROM {{c}}", c=classes)
+    first = min(FIRST_DEPTH, depth)
+    for _ in range(first):
+        nodes = query(f"SELECT doc_id, tokens, explode({children}) AS node FROM {{n}}", n=nodes)
+    nodes = _sized(nodes.select("doc_id", "node"), work, "nodes")
+    small, large = nodes.where(F.col("n") <= node_limit).select("node", "doc_id"), nodes.where(F.col("n") > node_limit)
+    whole = None
+    if not large.isEmpty():
+        whole = large
+        if first < depth:
+            uniform = _uniform_nodes(large, classes, work, percent, "uniform")
+            whole, mixed = large.join(uniform, "node"), large.join(uniform, "node", "left_anti")
+            # all further levels at once: a node counts if the one above it is too large to be compared
+            level = mixed.select("doc_id", "node").join(classes.select("doc_id", "tokens"), "doc_id").selectExpr(
+                "doc_id", "tokens", f"array(struct({first} AS level, 0L AS parent, node)) AS found", "array(node) AS last")
+            for at in range(first + 1, depth + 1):
+                level = query(
+                    f"""SELECT doc_id, tokens, concat(found, flatten(transform(steps, s -> transform(s.next, x -> struct({at} AS level, s.node AS parent, x AS node))))) AS found,
+                               flatten(steps.next) AS last
+                        FROM (SELECT doc_id, tokens, found, transform(last, node -> struct(node, {children} AS next)) AS steps FROM {{l}})""", l=level)
+            deeper = _sized(level.select("doc_id", F.inline("found")).where(f"level > {first}"), work, "deeper-nodes")
+            large = deeper.where(F.col("n") > node_limit)
+            uniform = _uniform_nodes(large.where(f"level < {depth}"), classes, work, percent, "deeper-uniform")
+            whole = whole.select("least", "doc_id").unionByName(large.join(uniform, "node").unionByName(large.where(f"level = {depth}")).select("least", "doc_id"))
+            above = large.select("node").distinct().join(uniform, "node", "left_anti").unionByName(mixed.select("node").distinct())
+            below = deeper.where(F.col("n") <= node_limit).join(above.withColumnRenamed("node", "parent"), "parent", "left_semi")
+            small = small.unionByName(below.select("node", "doc_id"))
+    compared = small.join(classes.select("doc_id", "tokens"), "doc_id")
+    links = compared.repartition("node").sortWithinPartitions("node").mapInArrow(_links_in_nodes(percent), "a bigint, b bigint")
+    return links if whole is None else links.unionByName(whole.select(F.col("least").alias("a"), F.col("doc_id").alias("b")))
+
+
+def _sized(nodes: DataFrame, work: w.WorkTables, label: str) -> DataFrame:
+    """Members of nodes that have more than one, with the size ``n`` and the ``least`` doc_id of the node."""
+    sizes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("least")).where("n > 1")
+    return work.keep(label, nodes.join(sizes, "node"))
 
 
 def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,12 +240,26 @@ def exact_links(sets: list[np.ndarray], percent: int, first: int | None = None)
                 links.append((int(turn), int(other)))
 
 
+def _to_least(links: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Links that connect the same nodes, each directly with the smallest one."""
+    groups: dict[int, list[int]] = {}
+    for a, b in links:
+        one, other = sorted((groups.setdefault(a, [a]), groups.setdefault(b, [b])), key=len)
+        if one is not other:
+            other.extend(one)
+            groups.update(dict.fromkeys(one, other))
+    for node, group in groups.items():
+        if node == group[0]:
+            least = min(group)
+            yield from ((least, member) for member in group if member != least)
+
+
 def _settle(percent: int):
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in w.runs(batches, "component"):
             ids = group.column("doc_id").to_pylist()
             sets = [np.frombuffer(s, np.uint64) for s in group.column("shingles").to_pylist()]
-            yield _link_batch((ids[i], ids[j]) for i, j in exact_links(sets, percent))
+            yield _link_batch(_to_least((ids[i], ids[j]) for i, j in exact_links(sets, percent)))
 
     return settle
 
@@ -332,12 +362,7 @@ def near_duplicates(
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sets = work.keep("signatures", docs.mapInArrow(_signatures, "doc_id bigint, n_shingles bigint, print_a bigint, print_b bigint, tokens binary"))
     linkable = sets.where("doc_id IS NOT NULL AND n_shingles > 0")
-    named = linkable.groupBy("print_a", "print_b", "n_shingles").agg(F.min("doc_id").alias("class"))
-    # one row for each class, even when its smallest document is repeated
-    classes = work.keep("classes", query(
-        """SELECT s.doc_id, s.n_shingles, first(s.tokens) AS tokens FROM {s} s
-           JOIN {n} n ON s.doc_id = n.class AND s.print_a = n.print_a AND s.print_b = n.print_b AND s.n_shingles = n.n_shingles
-           GROUP BY s.doc_id, s.n_shingles""", s=linkable, n=named))
+    classes = work.keep("classes", linkable.groupBy("print_a", "print_b", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.first("tokens").alias("tokens")))
     links = work.keep("candidates", _candidate_links(classes, work, percent, trees, depth, node_limit).distinct())
     groups = connected_components(links, work, "candidate-components").withColumnRenamed("node", "doc_id")
     sized = groups.join(classes.select("doc_id", "n_shingles"), "doc_id").groupBy("component").agg(
@@ -357,7 +382,7 @@ def near_duplicates(
            FROM {s} s
            LEFT JOIN {n} n ON s.print_a = n.print_a AND s.print_b = n.print_b AND s.n_shingles = n.n_shingles AND s.doc_id IS NOT NULL
            LEFT JOIN {c} c ON n.class = c.node""",
-        s=sets.select("doc_id", "n_shingles", "print_a", "print_b"), n=named, c=components)
+        s=sets.select("doc_id", "n_shingles", "print_a", "print_b"), n=classes.select("print_a", "print_b", "n_shingles", F.col("doc_id").alias("class")), c=components)
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
