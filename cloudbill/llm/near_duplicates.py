@@ -39,6 +39,8 @@ NODE_LIMIT = 400
 #: Largest candidate component settled in one task, in shingles and classes.
 COMPONENT_SHINGLES = 4_000_000
 COMPONENT_CLASSES = 5_000
+#: Largest bitmap of doc_ids that is sent to every task: 16 MB.
+BITMAP_BITS = 2**27
 #: Estimated similarity from which a pair is a candidate: four standard errors of a signature below the threshold.
 SLACK = 4.0
 
@@ -48,12 +50,15 @@ _OFFSETS = _rng.integers(0, 2**32, TOKENS, dtype=np.uint32)
 
 
 def signature(shingles: np.ndarray, rows: int = 1024) -> np.ndarray:
-    """The minwise token of each of ``TOKENS`` hash functions."""
+    """The minwise token of each of ``TOKENS`` hash functions, as its lower 16 bits.
+
+    Other texts share these by chance in one of 65,536 cases, which only adds candidates.
+    """
     high = (shingles >> np.uint64(32)).astype(np.uint32)
     least = np.full(TOKENS, 2**32 - 1, np.uint32)
     for start in range(0, len(high), rows):
         np.minimum(least, ((high[start : start + rows, None] ^ _OFFSETS) * _FACTORS).min(axis=0), out=least)
-    return least
+    return least.astype(np.uint16)
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +94,7 @@ def _links_in_nodes(percent: float):
         found: list[tuple[int, int]] = []
         for node in w.runs(batches, "node"):
             ids = node.column("doc_id").to_numpy()
-            tokens = np.frombuffer(b"".join(node.column("tokens").to_pylist()), np.uint32).reshape(len(ids), TOKENS)
+            tokens = np.frombuffer(b"".join(node.column("tokens").to_pylist()), np.uint16).reshape(len(ids), TOKENS)
             found.extend((ids[hub], ids[other]) for hub, other in _spanning_stars(tokens, bar))
             if len(found) > 50_000:
                 yield _link_batch(found)
@@ -127,16 +132,15 @@ def _like_hub(percent: float):
 
     def like(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            one, hub = (np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint32).reshape(-1, TOKENS) for name in ("tokens", "hub_tokens"))
+            one, hub = (np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint16).reshape(-1, TOKENS) for name in ("tokens", "hub_tokens"))
             near = np.count_nonzero(one == hub, axis=1) >= bar
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(near.astype(np.int64))], ["node", "near"])
 
     return like
 
 
-def _uniform_nodes(large: DataFrame, classes: DataFrame, work: w.WorkTables, percent: float, label: str) -> DataFrame:
+def _uniform_nodes(large: DataFrame, tokens: DataFrame, work: w.WorkTables, percent: float, label: str) -> DataFrame:
     """The nodes of which at least half the members look like near copies of the one with the smallest doc_id."""
-    tokens = classes.select("doc_id", "tokens")
     hubs = large.select("node", F.col("least").alias("doc_id")).distinct().join(tokens, "doc_id").select("node", F.col("tokens").alias("hub_tokens"))
     # stored first, so that Spark knows whether the hubs are small enough to send to every task
     hubs = work.keep(f"{label}-hubs", hubs)
@@ -151,7 +155,7 @@ def _children(parent: str) -> str:
         CASE WHEN pmod(xxhash64({parent}, 'two'), 1000) < {{doubled}}
              THEN array_distinct(array(pmod(xxhash64({parent}, 'a'), {TOKENS}), pmod(xxhash64({parent}, 'b'), {TOKENS})))
              ELSE array(pmod(xxhash64({parent}, 'a'), {TOKENS})) END,
-        place -> xxhash64({parent}, place, substring(tokens, 4 * place + 1, 4)))"""
+        place -> xxhash64({parent}, place, substring(tokens, 2 * place + 1, 2)))"""
 
 
 def _candidate_links(classes: DataFrame, work: w.WorkTables, percent: float, trees: int, depth: int, node_limit: int) -> DataFrame:
@@ -167,10 +171,12 @@ def _candidate_links(classes: DataFrame, work: w.WorkTables, percent: float, tre
     if not large.isEmpty():
         whole = large
         if first < depth:
-            uniform = _uniform_nodes(large, classes, work, percent, "uniform")
+            # all that follows is about these classes alone, often a small part, so the signatures of all are joined only once
+            tokens = work.keep("large-tokens", classes.select("doc_id", "tokens").join(large.select("doc_id").distinct(), "doc_id", "left_semi"))
+            uniform = _uniform_nodes(large, tokens, work, percent, "uniform")
             whole, mixed = large.join(uniform, "node"), large.join(uniform, "node", "left_anti")
             # all further levels at once: a node counts if the one above it is too large to be compared
-            level = mixed.select("doc_id", "node").join(classes.select("doc_id", "tokens"), "doc_id").selectExpr(
+            level = mixed.select("doc_id", "node").join(tokens, "doc_id").selectExpr(
                 "doc_id", "tokens", f"array(struct({first} AS level, 0L AS parent, node)) AS found", "array(node) AS last")
             for at in range(first + 1, depth + 1):
                 level = query(
@@ -179,7 +185,7 @@ def _candidate_links(classes: DataFrame, work: w.WorkTables, percent: float, tre
                         FROM (SELECT doc_id, tokens, found, transform(last, node -> struct(node, {children} AS next)) AS steps FROM {{l}})""", l=level)
             deeper = _sized(level.select("doc_id", F.inline("found")).where(f"level > {first}"), work, "deeper-nodes")
             large = deeper.where(F.col("n") > node_limit)
-            uniform = _uniform_nodes(large.where(f"level < {depth}"), classes, work, percent, "deeper-uniform")
+            uniform = _uniform_nodes(large.where(f"level < {depth}"), tokens, work, percent, "deeper-uniform")
             whole = whole.select("least", "doc_id").unionByName(large.join(uniform, "node").unionByName(large.where(f"level = {depth}")).select("least", "doc_id"))
             above = large.select("node").distinct().join(uniform, "node", "left_anti").unionByName(mixed.select("node").distinct())
             below = deeper.where(F.col("n") <= node_limit).join(above.withColumnRenamed("node", "parent"), "parent", "left_semi")
@@ -195,6 +201,23 @@ def _sized(nodes: DataFrame, work: w.WorkTables, label: str) -> DataFrame:
     return work.keep(label, nodes.join(sizes, "node"))
 
 
+def possible_members(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``ids``, and few others, found without moving any text.
+
+    Every task gets a bitmap of hashed ids, some 100 bits for each up to
+    ``BITMAP_BITS`` in all.  The more ids there are beyond that, the more other
+    rows pass; a join must follow.
+    """
+    bits = min(BITMAP_BITS, 100 * ids.count() + 1)
+    place = f"pmod(xxhash64(doc_id), {bits}) + 1"
+    bitmaps = query(
+        f"""SELECT bitmap_bucket_number({place}) AS bucket, bitmap_construct_agg(bitmap_bit_position({place})) AS bitmap
+            FROM {{i}} GROUP BY bitmap_bucket_number({place})""", i=ids)
+    byte = f"conv(hex(substring(bitmap, CAST(bitmap_bit_position({place}) DIV 8 AS INT) + 1, 1)), 16, 10)"
+    marked = F.expr(f"bitmap_bucket_number({place}) = bucket AND getbit(CAST({byte} AS BIGINT), CAST(bitmap_bit_position({place}) % 8 AS INT)) = 1")
+    return docs.join(F.broadcast(bitmaps), marked, "left_semi")
+
+
 def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = pa.array([shingle_set(text.as_py()).tobytes() for text in batch.column("text")], pa.binary())
@@ -367,7 +390,7 @@ def near_duplicates(
     groups = connected_components(links, work, "candidate-components").withColumnRenamed("node", "doc_id")
     sized = groups.join(classes.select("doc_id", "n_shingles"), "doc_id").groupBy("component").agg(
         ((F.sum("n_shingles") > component_shingles) | (F.count("*") > component_classes)).alias("large"))
-    members = docs.join(groups.join(sized, "component"), "doc_id").dropDuplicates(["doc_id"])
+    members = possible_members(docs, groups).join(groups.join(sized, "component"), "doc_id").dropDuplicates(["doc_id"])
     members = work.keep("members", members.select("component", "doc_id", "large", "text").mapInArrow(_with_sets, "component bigint, doc_id bigint, large boolean, shingles binary"))
     small = members.where("NOT large").select("component", "doc_id", "shingles")
     confirmed = small.repartition("component").sortWithinPartitions("component").mapInArrow(_settle(percent), "a bigint, b bigint")
